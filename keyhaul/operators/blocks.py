@@ -21,6 +21,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyhaul.functions.keys import floor_div
+
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
@@ -43,7 +45,7 @@ def time_block(ts: str | Column, unit: str = "hour") -> Column:
 def key_block(key: str | Column, size: int) -> Column:
     """Bucket of an integer key holding at most ``size`` distinct keys."""
     key = F.col(key) if isinstance(key, str) else key
-    return F.floor(key.cast("decimal(20,0)") / F.lit(size)).cast("bigint")
+    return floor_div(key, F.lit(int(size)))
 
 
 def prior_max(df: DataFrame, by: list[str], order: str, value: str, block: str,

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyhaul.functions.keys import floor_div
 from keyhaul.functions.letters import h_count
 from keyhaul.operators.blocks import global_row_number, key_block, next_row
 from keyhaul.sources.key_range import key_bounds
@@ -47,7 +48,7 @@ def with_bucket(df: DataFrame, key: str = "id", width: int | None = 1_000_000,
     w = _width_column(df, key, width, fraction)
     offset = F.col(key).cast(_DEC) - origin
     return (df.withColumn("_origin", origin).withColumn("_width", w)
-            .withColumn(out, F.floor(offset / F.col("_width")).cast("bigint")))
+            .withColumn(out, floor_div(offset, F.col("_width"))))
 
 
 def key_range_buckets(df: DataFrame, key: str = "id", width: int | None = 1_000_000,
@@ -111,8 +112,8 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
             .withColumn("_block", key_block("k", block_size)))
     total = keys.agg(F.count(F.lit(1))).scalar()
     numbered = global_row_number(keys, order="k", block="_block", out="r")
-    rng = ((F.col("r") + 1) * F.lit(int(n)) + total - 1).cast(_DEC) / total
-    numbered = numbered.withColumn("range_no", (F.floor(rng) - 1).cast("int"))
+    rng = floor_div((F.col("r") + 1).cast(_DEC) * F.lit(int(n)) + total - 1, total)
+    numbered = numbered.withColumn("range_no", (rng - 1).cast("int"))
     return (numbered.groupBy("range_no")
             .agg(F.min("k").alias("first_key"), F.max("k").alias("last_key"),
                  F.count(F.lit(1)).alias("n_rows")))
