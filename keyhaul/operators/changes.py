@@ -83,11 +83,19 @@ def late_changes(changes: DataFrame, block_unit: str = "hour") -> DataFrame:
     earlier is a running maximum in arrival order; it is computed per arrival
     block (``block_unit`` of ``received_at``) and carried across blocks.
     Lateness is that maximum minus this change's ``changed_at``.
+
+    The feed is shuffled once, by (id, block): repeated deliveries are
+    identical, so they meet in the same partition and are collapsed there,
+    keeping the first arrival, without a separate shuffle by change id.
     """
-    d = (first_deliveries(changes).where(F.col("id").isNotNull())
+    d = (changes.where(F.col("id").isNotNull())
+         .withColumn("_block", time_block("received_at", block_unit))
+         .repartition("id", "_block")
+         .groupBy("id", "_block", "change_id")
+         .agg(F.min(F.struct("received_at", "changed_at")).alias("_d"))
+         .select("id", "_block", "change_id", "_d.received_at", "_d.changed_at")
          .withColumn("_recv_us", ntz_micros("received_at"))
-         .withColumn("_chg_us", ntz_micros("changed_at"))
-         .withColumn("_block", time_block("received_at", block_unit)))
+         .withColumn("_chg_us", ntz_micros("changed_at")))
     d = prior_max(d, by=["id"], order="_recv_us", value="_chg_us", block="_block", out="_prior_us")
     return (d.where(F.col("_prior_us") > F.col("_chg_us"))
             .select("change_id", "id", "changed_at", "received_at",
@@ -109,9 +117,13 @@ def name_history_versions(changes: DataFrame, block_unit: str = "hour") -> DataF
 
     ``valid_to`` is the ``changed_at`` of the next valid change of the id
     (deletes included) in (changed_at, change_id) order, NULL for the last.
+    Identical repeated deliveries share their block, so one shuffle by
+    (id, block) both collapses them and feeds the ordered pass.
     """
-    v = (distinct_changes(valid_changes(changes))
-         .withColumn("_block", time_block("changed_at", block_unit)))
+    v = (valid_changes(changes)
+         .withColumn("_block", time_block("changed_at", block_unit))
+         .repartition("id", "_block")
+         .dropDuplicates(["id", "_block", "change_id"]))
     v = next_row(v, by=["id"], order=["changed_at", "change_id"], carry=[], block="_block", out="_next")
     return (v.where(F.col("op_norm").isin("insert", "update"))
             .select("change_id", "id", "first_name",
@@ -201,13 +213,15 @@ def merge_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
 
     A delete removes every target row of its id; an insert or update
     replaces all rows of its id by one row. Rows of other ids, NULL-id rows
-    and their repeats stay as they are.
+    and their repeats stay as they are. NULL-id rows never match a change,
+    so they bypass the join instead of all hashing to one partition.
     """
-    untouched = target.join(winners.select(F.col("id").cast("bigint").alias("_wid")),
-                            on=F.col("id").cast("bigint") == F.col("_wid"), how="left_anti")
+    rows = target.select(F.col("id").cast("int").alias("id"), "first_name")
+    keyed = rows.where(F.col("id").isNotNull())
+    untouched = keyed.join(winners.select(F.col("id").cast("int").alias("id")), on="id", how="left_anti")
     kept = (winners.where(F.col("op_norm") != "delete")
             .select(F.col("id").cast("int").alias("id"), "first_name"))
-    return untouched.select(F.col("id").cast("int").alias("id"), "first_name").unionByName(kept)
+    return untouched.unionByName(rows.where(F.col("id").isNull())).unionByName(kept)
 
 
 def change_winners(changes: DataFrame, max_name_length: int = 1000) -> DataFrame:

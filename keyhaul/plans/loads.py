@@ -226,13 +226,13 @@ def append_twice(source: DataFrame, out_path: str) -> DataFrame:
 def export_key_ranges(source: DataFrame, out_path: str, width: int = 1_000_000) -> DataFrame:
     """Write the source laid out in folders by equal-width key range and read it back.
 
-    Each task writes only the ranges its rows fall in; rows are sorted by
-    bucket within each task, so no shuffle is needed and a range holding
-    many rows is still written by many tasks.
+    Rows are range-partitioned on (bucket, id) before the write, so each
+    task writes one or two range folders whatever the input order, and a
+    range holding many rows is split over several tasks rather than one.
     """
     spark = source.sparkSession
     b = with_bucket(source, "id", width).select(*source.columns, "bucket")
-    write_new(b.sortWithinPartitions("bucket"), out_path, partition_by=["bucket"])
+    write_new(b.repartitionByRange("bucket", "id"), out_path, partition_by=["bucket"])
     back = spark.read.option("basePath", out_path).parquet(out_path)
     return back.select(*source.columns, F.col("bucket").cast("bigint"))
 

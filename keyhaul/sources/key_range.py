@@ -17,6 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Default number of ranges for a file source (see scan_key_ranges).
+FILE_RANGES = 4
+
 
 def key_bounds(df: DataFrame, key: str = "id") -> DataFrame:
     """One row: ``min_key`` and ``max_key`` of ``key``, NULLs ignored.
@@ -61,14 +64,17 @@ def scan_key_ranges(df: DataFrame, key: str = "id", n_ranges: int | None = None,
     the driver). An empty table, or one whose keys are all NULL, gives an
     empty result with the table's schema. NULL keys are dropped unless
     ``keep_null_keys`` is set, in which case they are read as one more range.
+
+    Over files every range scan plans a task per file split and skips the
+    row groups outside its range, so a few ranges (``FILE_RANGES`` by
+    default) are enough: parallelism already comes from the splits.
     """
-    spark = df.sparkSession
     bounds = key_bounds(df, key).first()
     if bounds is None or bounds.min_key is None:
         empty = df.where(F.lit(False))
         return df.where(F.col(key).isNull()) if keep_null_keys else empty
     if n_ranges is None and width is None:
-        n_ranges = spark.sparkContext.defaultParallelism
+        n_ranges = FILE_RANGES
     k = F.col(key)
     parts = [df.where(range_condition(k, s, e)) for s, e in plan_ranges(bounds.min_key, bounds.max_key, n_ranges, width)]
     if keep_null_keys:
