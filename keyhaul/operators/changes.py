@@ -102,6 +102,14 @@ def late_changes(changes: DataFrame, block_unit: str = "hour") -> DataFrame:
                     (F.col("_prior_us") - F.col("_chg_us")).cast("bigint").alias("lateness_us")))
 
 
+def op_mix_by_day(changes: DataFrame) -> DataFrame:
+    """Per arrival day and normalised op, the distinct changes; other ops count as 'invalid'."""
+    op = normalized_op("op")
+    label = F.when(is_valid_op(op), op).otherwise(F.lit("invalid"))
+    return (changes.groupBy(F.to_date("received_at").alias("day"), label.alias("op"))
+            .agg(F.count_distinct("change_id").alias("n_changes")))
+
+
 def change_lag_by_day(changes: DataFrame) -> DataFrame:
     """Per arrival day: distinct changes, mean and greatest lag in seconds."""
     d = first_deliveries(changes)

@@ -83,3 +83,15 @@ def run_duration_stats(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (stats.join(picked, on=keys, how="left")
             .select("job", "status", F.col("n_runs").cast("bigint"), F.col("avg_s").cast("double"),
                     F.col("max_s").cast("double"), F.col("median_s").cast("double")))
+
+
+def copy_run_throughput(runs: DataFrame) -> DataFrame:
+    """Per job, over finished runs with status done: runs, rows, seconds and rows per second."""
+    st = normalized_status()
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / F.lit(1e6)
+    done = runs.where((st == "done") & F.col("finished_at").isNotNull())
+    return (done.groupBy("job")
+            .agg(F.count(F.lit(1)).alias("n_runs"),
+                 F.coalesce(F.sum("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
+                 F.sum(seconds).cast("double").alias("seconds"))
+            .withColumn("rows_per_s", (F.col("rows_written") / F.col("seconds")).cast("double")))

@@ -70,6 +70,11 @@ def late_change_report(spark, folder):
     return ch.late_changes(_t(spark, folder, "name_changes"))
 
 
+def change_op_mix_by_day(spark, folder):
+    """Per arrival day, distinct changes per normalised op, invalid ops together."""
+    return ch.op_mix_by_day(_t(spark, folder, "name_changes"))
+
+
 def change_lag_by_day(spark, folder):
     """Per arrival day: changes and their lag."""
     return ch.change_lag_by_day(_t(spark, folder, "name_changes"))
@@ -406,6 +411,26 @@ def stopped_runs(spark, folder):
     return runlog.stopped_runs(_t(spark, folder, "copy_runs"))
 
 
+def copy_run_throughput(spark, folder):
+    """Rows per second of finished copy runs per job."""
+    return runlog.copy_run_throughput(_t(spark, folder, "copy_runs"))
+
+
+def copy_backlog(spark, folder):
+    """What the next incremental copy would take: rows above the watermark, fitting or not."""
+    runs = _t(spark, folder, "copy_runs")
+    watermark = runlog.copy_watermark(runs)
+    source = _t(spark, folder, "name_source")
+    pending = source.where(F.col("id").isNotNull() & (watermark.isNull() | (F.col("id") > watermark)))
+    checked = loads.checked_rows(pending, _declared(spark, folder))
+    return checked.agg(
+        F.count(F.lit(1)).alias("n_pending"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_fitting"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"),
+        F.min("id").alias("first_key"), F.max("id").alias("last_key"),
+    ).select(watermark.alias("watermark"), "n_pending", "n_fitting", "n_rejected", "first_key", "last_key")
+
+
 def run_duration_stats(spark, folder):
     """Duration statistics of finished runs per job and status."""
     return runlog.run_duration_stats(_t(spark, folder, "copy_runs"))
