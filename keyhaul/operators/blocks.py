@@ -16,30 +16,57 @@ the block size, not with the number of rows.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaul.functions.keys import floor_div
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
 
+    Built from the value's own date and clock fields, which Spark reads
+    without any time zone. (Differences of such timestamps are taken in the
+    session time zone, where a daylight-saving gap can move 02:30 past
+    03:10.)
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return (days * F.lit(86_400_000_000)
+            + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint"))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in microseconds for timestamps without time zone, zone-free."""
+    return ntz_micros(end) - ntz_micros(start)
 
-def ntz_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone.
 
-    Computed as a difference of wall-clock values, so no session time zone
-    (and no daylight-saving jump) can reorder the result.
+def ntz_floor(ts: str | Column, step_micros: int) -> Column:
+    """``ts`` rounded down to a multiple of ``step_micros`` since 1970-01-01.
+
+    The remainder is subtracted as a day-time interval, which Spark applies
+    to a timestamp without time zone as plain wall-clock arithmetic.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    rest = F.pmod(ntz_micros(ts), F.lit(int(step_micros)))
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (rest / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+# Microseconds in each unit a time block or window can be counted in.
+UNIT_MICROS = {"second": 10 ** 6, "minute": 60 * 10 ** 6, "hour": 3600 * 10 ** 6, "day": 86400 * 10 ** 6}
+
+
+def duration_micros(duration: str) -> int:
+    """Microseconds in a duration such as 'hour', '10 minutes' or '1 day'."""
+    parts = duration.split()
+    amount, unit = (1, parts[0]) if len(parts) == 1 else (int(parts[0]), parts[1])
+    return amount * UNIT_MICROS[unit.lower().rstrip("s")]
 
 
 def time_block(ts: str | Column, unit: str = "hour") -> Column:
-    """Clock-aligned time bucket of ``ts`` (``hour``, ``minute``, ``day``...)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc(unit, ts).cast("timestamp_ntz")
+    """Clock-aligned time bucket of a timestamp without time zone (``hour``, ``10 minutes``...)."""
+    return ntz_floor(ts, duration_micros(unit))
 
 
 def key_block(key: str | Column, size: int) -> Column:

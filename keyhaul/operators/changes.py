@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaul.functions.rules import (INT32_MAX, INT32_MIN, is_valid_op, normalized_op)
-from keyhaul.operators.blocks import next_row, ntz_micros, prior_max, time_block
+from keyhaul.operators.blocks import micros_between, next_row, ntz_micros, prior_max, time_block
 
 CHANGE_COLUMNS = ("change_id", "id", "op", "first_name", "changed_at", "received_at")
 
@@ -113,7 +113,7 @@ def op_mix_by_day(changes: DataFrame) -> DataFrame:
 def change_lag_by_day(changes: DataFrame) -> DataFrame:
     """Per arrival day: distinct changes, mean and greatest lag in seconds."""
     d = first_deliveries(changes)
-    lag_s = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at")) / F.lit(1e6)
+    lag_s = micros_between("changed_at", "received_at") / F.lit(1e6)
     return (d.groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_changes"),
                  F.avg(lag_s).alias("avg_lag_s"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyhaul.operators.blocks import ntz_micros, prior_max, time_block
+from keyhaul.operators.blocks import micros_between, ntz_micros, prior_max, time_block
 
 # Jobs that move the copy watermark when they finish.
 COPY_JOBS = ("copy_all", "copy_after_key")
@@ -62,7 +62,7 @@ def run_duration_stats(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     st = normalized_status()
     fin = (runs.where(F.col("finished_at").isNotNull())
            .select("job", st.alias("status"),
-                   (F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / F.lit(1e6))
+                   (micros_between("started_at", "finished_at") / F.lit(1e6))
                    .alias("dur")))
     keys = ["job", "status"]
     eps = 2.0 / accuracy
@@ -88,7 +88,7 @@ def run_duration_stats(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def copy_run_throughput(runs: DataFrame) -> DataFrame:
     """Per job, over finished runs with status done: runs, rows, seconds and rows per second."""
     st = normalized_status()
-    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / F.lit(1e6)
+    seconds = micros_between("started_at", "finished_at") / F.lit(1e6)
     done = runs.where((st == "done") & F.col("finished_at").isNotNull())
     return (done.groupBy("job")
             .agg(F.count(F.lit(1)).alias("n_runs"),

@@ -9,6 +9,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyhaul.operators import changes as ch
 from keyhaul.operators import runlog, sketches
@@ -182,3 +183,20 @@ def test_duration_median_is_the_lower_median(spark):
     got = {(r.job, r.status): (r.n_runs, r.median_s) for r in runlog.run_duration_stats(df, accuracy=200).collect()}
     expected = {k: (len(v), sorted(v)[(len(v) + 1) // 2 - 1]) for k, v in groups.items()}
     assert got == expected
+
+
+def test_wall_clock_arithmetic_ignores_the_session_time_zone(spark):
+    from keyhaul.operators.blocks import ntz_floor, ntz_micros
+
+    values = ["2026-03-08 02:01:47.666", "2026-03-08 02:30:00", "2026-03-08 03:10:00", "2026-11-01 01:30:00"]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+        got = df.select(ntz_micros("t").alias("us"), ntz_floor("t", 3_600_000_000).alias("hour")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    for value, row in zip(values, got):
+        wall = dt.datetime.fromisoformat(value)
+        assert row.us == (wall - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        assert row.hour == wall.replace(minute=0, second=0, microsecond=0)
