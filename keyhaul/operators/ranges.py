@@ -119,22 +119,33 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def _halving_counts(lo: int, span: int, max_depth: int):
+def _halving_counts(lo: int, span: int, max_depth: int, stop_width: int,
+                    below: tuple[list[int], list[int], list[int]] | None = None):
     """A mapInPandas function: per batch, the row count of every node of the
     halving tree below [lo, lo + span) that the batch's rows pass through.
 
     Keys are sorted once; because the tree preserves key order, the rows of
     one node are a contiguous run at every depth, so each level is counted
-    with array comparisons instead of a group-by. Bounds are offsets from
-    ``lo``.
+    with array comparisons instead of a group-by. A row stops descending in
+    a node no wider than ``stop_width``. With ``below`` (sorted starts, ends
+    and depths of chosen nodes, as offsets), only rows inside those nodes
+    are walked, and only levels deeper than their node are emitted. Bounds
+    are offsets from ``lo``.
     """
+    starts_b = ends_b = depth_b = None
+    if below is not None:
+        starts_b, ends_b, depth_b = (np.asarray(a, dtype=np.int64) for a in below)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = batch["k"].to_numpy(dtype=np.int64)
-            if keys.size == 0:
+            off = np.sort(batch["k"].to_numpy(dtype=np.int64) - np.int64(lo))
+            min_depth = np.full(off.size, -1, dtype=np.int64)
+            if starts_b is not None:
+                at = np.searchsorted(starts_b, off, side="right") - 1
+                inside = (at >= 0) & (off < ends_b[np.maximum(at, 0)])
+                off, min_depth = off[inside], depth_b[at[inside]]
+            if off.size == 0:
                 continue
-            off = np.sort(keys - np.int64(lo))
             node_lo = np.zeros(off.size, dtype=np.int64)
             node_hi = np.full(off.size, span, dtype=np.int64)
             parent_lo, parent_hi = node_lo.copy(), node_hi.copy()
@@ -142,14 +153,16 @@ def _halving_counts(lo: int, span: int, max_depth: int):
             for depth in range(max_depth + 1):
                 starts = np.flatnonzero(np.r_[True, node_lo[1:] != node_lo[:-1]])
                 counts = np.diff(np.r_[starts, off.size])
+                keep = min_depth[starts] < depth
                 frames.append(pd.DataFrame({
-                    "depth": np.full(starts.size, depth, dtype=np.int32),
-                    "lo": node_lo[starts], "hi": node_hi[starts],
-                    "plo": parent_lo[starts], "phi": parent_hi[starts], "n": counts.astype(np.int64)}))
-                wide = (node_hi - node_lo) > 1
+                    "depth": np.full(int(keep.sum()), depth, dtype=np.int32),
+                    "lo": node_lo[starts][keep], "hi": node_hi[starts][keep],
+                    "plo": parent_lo[starts][keep], "phi": parent_hi[starts][keep],
+                    "n": counts[keep].astype(np.int64)}))
+                wide = (node_hi - node_lo) > max(1, stop_width)
                 if not wide.any():
                     break
-                off, node_lo, node_hi = off[wide], node_lo[wide], node_hi[wide]
+                off, node_lo, node_hi, min_depth = off[wide], node_lo[wide], node_hi[wide], min_depth[wide]
                 parent_lo, parent_hi = node_lo, node_hi
                 mid = node_lo + (node_hi - node_lo) // 2
                 left = off < mid
@@ -159,33 +172,55 @@ def _halving_counts(lo: int, span: int, max_depth: int):
     return run
 
 
+_NODE_SCHEMA = "depth int, lo bigint, hi bigint, plo bigint, phi bigint, n bigint"
+
+
+def _node_counts(keys: DataFrame, fn) -> DataFrame:
+    return (keys.mapInPandas(fn, _NODE_SCHEMA)
+            .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")))
+
+
 def adaptive_key_ranges(df: DataFrame, max_rows: int = 50_000, key: str = "id") -> DataFrame:
     """Halve key ranges until none holds more than ``max_rows`` rows (or is one key wide).
 
     The tree starts at [min_key, max_key + 1) and splits [lo, hi) at
     floor((lo + hi) / 2). Each partition walks its rows down the tree with
     vectorised numpy and emits, per batch, the row count of every node
-    visited; Spark sums the counts per node. Because a node can only need
-    splitting when its parent did, the final ranges are the nodes that need
-    no split and whose parent did (or the root), found with one join on the
-    node table. Only non-empty ranges are returned.
+    visited; Spark sums the counts per node. A node can only need splitting
+    when its parent did, so the final ranges are the nodes that need no
+    split and whose parent did (or the root), found with one join on the
+    node table.
+
+    Rows stop descending in nodes no wider than ``max_rows``: with distinct
+    keys such a node cannot hold more rows than that, so the walk ends about
+    log2(max_rows) levels above the leaves and emits few nodes. Repeated
+    keys can still overfill such a node; those nodes are found in the counts
+    and only their rows are walked further in a second pass. Only non-empty
+    ranges are returned.
     """
     if int(max_rows) < 1:
         raise ValueError("max_rows must be at least 1")
+    spark = df.sparkSession
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
     bounds = key_bounds(keys, "k").first()
     schema = "range_start bigint, range_end bigint, n_rows bigint"
     if bounds is None or bounds.min_key is None:
-        return df.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     lo, span = int(bounds.min_key), int(bounds.max_key) - int(bounds.min_key) + 1
     if span >= 1 << 63:
         raise ValueError("the key span must be below 2**63")
     depth = max(0, (span - 1).bit_length())
-    nodes = (keys.mapInPandas(_halving_counts(lo, span, depth),
-                              "depth int, lo bigint, hi bigint, plo bigint, phi bigint, n bigint")
-             .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")))
     wide = (F.col("hi") - F.col("lo")) > 1
-    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide)
+    nodes = _node_counts(keys, _halving_counts(lo, span, depth, int(max_rows)))
+    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide).checkpoint()
+    # Nodes that need splitting but whose rows stopped at them (repeated keys).
+    overfull = (nodes.where(F.col("split") & ((F.col("hi") - F.col("lo")) <= F.lit(int(max_rows))))
+                .select("lo", "hi", "depth").orderBy("lo").collect())
+    if overfull:
+        below = ([r.lo for r in overfull], [r.hi for r in overfull], [r.depth for r in overfull])
+        deeper = _node_counts(keys, _halving_counts(lo, span, depth, 1, below))
+        deeper = deeper.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide)
+        nodes = nodes.unionByName(deeper)
     parents = nodes.where("split").select(
         (F.col("depth") + 1).alias("depth"), F.col("lo").alias("plo"), F.col("hi").alias("phi"))
     under_split = nodes.where(~F.col("split") & (F.col("depth") > 0)).join(

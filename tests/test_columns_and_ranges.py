@@ -180,3 +180,10 @@ def test_random_names_are_repeatable_and_uniform(spark):
     assert sorted(i for i, _ in a) == list(range(1, 20001))
     other = {n for _, n in random_names(spark, 200, seed=8).collect()}
     assert other != {n for i, n in a if i <= 200}
+
+
+@pytest.mark.parametrize("keys,max_rows", [([5] * 100, 10), ([1, 2, 3] * 40 + [10 ** 6], 30), (list(range(200)), 7)])
+def test_adaptive_ranges_edge_keys(spark, keys, max_rows):
+    df = spark.createDataFrame([(k, None) for k in keys], SCHEMA).repartition(2)
+    got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=max_rows).collect())
+    assert got == _halving(keys, max_rows)
