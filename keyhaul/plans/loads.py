@@ -25,6 +25,7 @@ from keyhaul.operators.profile import letter_report
 from keyhaul.operators.ranges import with_bucket
 from keyhaul.operators.runlog import COPY_JOBS, normalized_status
 from keyhaul.sinks.files import append, ensure_declared_table, write_lines, write_new
+from keyhaul.sinks.jdbc import append_jdbc, ensure_jdbc_table
 from keyhaul.sources.key_range import scan_key_ranges
 from keyhaul.sources.synthetic import random_names
 from keyhaul.sources.tables import table_exists
@@ -172,6 +173,23 @@ def load_declared(spark: SparkSession, source: DataFrame, declared: list[Declare
     return cast_to_declared(fitting.select(*ROW_COLUMNS), declared)
 
 
+def load_declared_jdbc(spark: SparkSession, source: DataFrame, declared: list[DeclaredColumn], url: str,
+                       table: str, rejects_path: str, properties: dict[str, str] | None = None,
+                       batch_size: int = 10_000) -> DataFrame:
+    """Load source rows into a database table created from the declared columns if absent.
+
+    Rows are checked against the declared types and lengths first; fitting
+    rows are appended in batches, the others are written to
+    ``rejects_path`` with their failing column. Returns the appended rows.
+    """
+    ensure_jdbc_table(spark, url, table, declared, properties)
+    read = checked_rows(source.select(*ROW_COLUMNS), declared).checkpoint()
+    fitting = cast_to_declared(read.where(F.col("reason").isNull()).select(*ROW_COLUMNS), declared)
+    append_jdbc(fitting, url, table, properties, batch_size)
+    write_new(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"), rejects_path)
+    return fitting
+
+
 def validate_against_declared(source: DataFrame, declared: list[DeclaredColumn], quarantine_path: str) -> DataFrame:
     """Rows that a declared table would reject, with the first failing column and reason.
 
