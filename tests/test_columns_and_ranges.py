@@ -187,3 +187,13 @@ def test_adaptive_ranges_edge_keys(spark, keys, max_rows):
     df = spark.createDataFrame([(k, None) for k in keys], SCHEMA).repartition(2)
     got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=max_rows).collect())
     assert got == _halving(keys, max_rows)
+
+
+@settings(max_examples=5, deadline=None)
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(exclude_categories=("Cs",)), max_size=30)),
+                      min_size=1, max_size=60),
+       letter=st.sampled_from(["h", "H", ".", "😀", "́", " ", "\t", "ß"]))
+def test_letter_count_equals_python_count(spark, texts, letter):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.id: r.c for r in df.select("id", count_char("first_name", letter).alias("c")).collect()}
+    assert got == {i: (None if t is None else t.count(letter)) for i, t in enumerate(texts)}
