@@ -115,22 +115,6 @@ def next_row(df: DataFrame, by: list[str], order: list[str], carry: list[str], b
             .drop("_next_inside", "_next_block_first"))
 
 
-def previous_row(df: DataFrame, by: list[str], order: list[str], carry: list[str], block: str,
-                 out: str = "previous") -> DataFrame:
-    """Add struct ``out`` holding ``carry`` of the previous row per ``by`` in ``order``."""
-    fields = list(dict.fromkeys([*order, *carry]))
-    packed = F.struct(*[F.col(c) for c in fields])
-    inside = Window.partitionBy(*by, block).orderBy(*order)
-    with_inside = df.withColumn("_prev_inside", F.lag(packed).over(inside))
-    lasts = (df.groupBy(*by, block).agg(F.max(packed).alias("_last"))
-             .withColumn("_prev_block_last", F.lag("_last").over(
-                 Window.partitionBy(*by).orderBy(block)))
-             .drop("_last"))
-    joined = with_inside.join(lasts, on=[*by, block], how="left")
-    return (joined.withColumn(out, F.coalesce("_prev_inside", "_prev_block_last"))
-            .drop("_prev_inside", "_prev_block_last"))
-
-
 def global_row_number(df: DataFrame, order: str, block: str, out: str = "row_no") -> DataFrame:
     """Add ``out``: the 0-based position of each row in ascending ``order``.
 

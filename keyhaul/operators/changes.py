@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from keyhaul.functions.rules import (INT32_MAX, INT32_MIN, is_valid_op, normalized_op)
 from keyhaul.operators.blocks import micros_between, next_row, ntz_micros, prior_max, time_block
 
-CHANGE_COLUMNS = ("change_id", "id", "op", "first_name", "changed_at", "received_at")
-
-
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``, every column unchanged."""
     return changes.dropDuplicates(["change_id"])

@@ -30,8 +30,7 @@ def _per_key(source: DataFrame, target: DataFrame) -> DataFrame:
         F.sum("in_s").alias("n_source"),
         F.sum("in_t").alias("n_target"),
         F.max(F.when(F.col("in_s") == 1, F.struct("first_name"))).alias("s_name"),
-        F.max(F.when(F.col("in_t") == 1, F.struct("first_name"))).alias("t_name"),
-        F.min(F.when(F.col("in_t") == 1, F.struct("first_name"))).alias("t_name_min"))
+        F.max(F.when(F.col("in_t") == 1, F.struct("first_name"))).alias("t_name"))
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keyhaul.functions.letters import h_count
 from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, first_failure
 from keyhaul.operators.changes import apply_changes, bad_changes, rejected_changes
+from keyhaul.operators.compare import distinct_rows
 from keyhaul.operators.profile import letter_report
 from keyhaul.operators.ranges import with_bucket
 from keyhaul.operators.runlog import COPY_JOBS, normalized_status
@@ -263,5 +264,5 @@ def ensure_and_count(spark: SparkSession, table_path: str, declared: list[Declar
 
 def dedupe_target(target: DataFrame, out_dir: str) -> DataFrame:
     """Write a target version holding each distinct row once."""
-    write_new(target.distinct(), f"{out_dir}/name_target")
+    write_new(distinct_rows(target), f"{out_dir}/name_target")
     return target.sparkSession.read.parquet(f"{out_dir}/name_target")
