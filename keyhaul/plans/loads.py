@@ -88,9 +88,11 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
 
     The watermark is the greatest ``high_key`` of done ``copy_all`` or
     ``copy_after_key`` runs; failed and stopped runs never move it. The
-    append is one job commit, so a stopped run leaves no rows and its rerun
-    starts from the same watermark. The run is logged after the commit with
-    its threshold, times, status, high key and row count.
+    target is partitioned by ``run_id``: a run writes its rows to its own
+    partition in one job commit and logs itself afterwards with threshold,
+    times, status, high key and row count. A run stopped at any point has no
+    log row, so its rerun gets the same run id and the same watermark and
+    rewrites that partition: rows are neither lost nor repeated.
     """
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     runs = spark.read.parquet(runs_path)
@@ -99,24 +101,35 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
         .alias("wm"),
         F.max("run_id").alias("last_run")).first()
     watermark, run_id = marks.wm, (marks.last_run or 0) + 1
+    job = COPY_JOBS[1] if watermark is not None else COPY_JOBS[0]
     picked = source if watermark is None else source.where(F.col("id") > F.lit(int(watermark)))
     read = checked_rows(picked, declared).checkpoint()
     log_schema = runs.schema
+
+    def log(status: str, high_key, rows_written) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row = [(run_id, job, watermark, started, now, status, high_key, rows_written)]
+        append(spark.createDataFrame(row, log_schema), runs_path)
+
+    fitting = read.where(F.col("reason").isNull())
     try:
-        fitting = _split_and_load(read, declared, target_path, f"{out_dir}/rejects")
+        (cast_to_declared(fitting.select(*ROW_COLUMNS), declared)
+         .write.mode("overwrite").parquet(f"{target_path}/run_id={run_id}"))
+        (read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason")
+         .write.mode("overwrite").parquet(f"{out_dir}/rejects/run_id={run_id}"))
     except Exception:
-        failed = [(run_id, COPY_JOBS[1] if watermark is not None else COPY_JOBS[0], watermark, started,
-                   _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), "failed", None, None)]
-        append(spark.createDataFrame(failed, log_schema), runs_path)
+        log("failed", None, None)
         raise
     done = fitting.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high")).first()
-    high_key = done.high if done.high is not None else watermark
-    row = [(run_id, COPY_JOBS[1] if watermark is not None else COPY_JOBS[0], watermark, started,
-            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), "done", high_key, int(done.n))]
-    append(spark.createDataFrame(row, log_schema), runs_path)
+    log("done", done.high if done.high is not None else watermark, int(done.n))
     return fitting.select(F.col("id").cast("int").alias("id"), "first_name")
 
 
+def read_run_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A target written by ``incremental_copy``: its rows without the ``run_id`` partition column."""
+    return spark.read.parquet(path).drop("run_id")
+
+
 def letter_report_lines(source: DataFrame, out_path: str) -> DataFrame:
     """Write the positive 'h' counts as text lines and return the lines read back."""
     write_lines(letter_report(source), out_path)

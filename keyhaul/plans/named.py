@@ -130,7 +130,8 @@ def copy_after_key(spark, folder, after: int = 299000):
 def incremental_copy_resume(spark, folder):
     """Copy rows above the last finished run's high key into a staged target and log the run."""
     run = new_run_dir(spark, "incremental_copy_resume")
-    target = _stage_target(spark, folder, run)
+    target = f"{run}/{TARGET}"
+    stage_copy(spark, table_path(folder, TARGET), f"{target}/run_id=0")
     runs = _stage_target(spark, folder, run, "copy_runs")
     return loads.incremental_copy(spark, _t(spark, folder, "name_source"), _declared(spark, folder),
                                   target, runs, run)

@@ -44,19 +44,40 @@ def test_copy_with_letter_report_appends_sets_aside_and_reports(spark, scratch):
 def test_incremental_copy_resumes_and_never_repeats(spark, scratch):
     source = spark.createDataFrame(SOURCE, "id bigint, first_name string")
     target, log = f"{scratch}/target", f"{scratch}/runs"
-    spark.createDataFrame([(1, "hhh")], "id int, first_name string").write.parquet(target)
+    spark.createDataFrame([(1, "hhh")], "id int, first_name string").write.parquet(f"{target}/run_id=0")
     spark.createDataFrame(RUNS, RUN_SCHEMA).write.parquet(log)
     first = rows(loads.incremental_copy(spark, source, TARGET_COLUMNS, target, log, f"{scratch}/a"))
     assert first == Counter([(2, "Hh"), (3, None), (6, "ok")])
     second = rows(loads.incremental_copy(spark, source, TARGET_COLUMNS, target, log, f"{scratch}/b"))
     assert second == Counter()
-    assert rows(spark.read.parquet(target)) == Counter([(1, "hhh"), (2, "Hh"), (3, None), (6, "ok")])
+    assert rows(loads.read_run_partitioned(spark, target)) == Counter([(1, "hhh"), (2, "Hh"), (3, None), (6, "ok")])
     logged = spark.read.parquet(log).orderBy("run_id").collect()
     assert [r.run_id for r in logged] == [1, 2, 3, 4]
     assert (logged[2].status, logged[2].threshold, logged[2].high_key, logged[2].rows_written) == ("done", 1, 6, 3)
     assert (logged[3].threshold, logged[3].high_key, logged[3].rows_written) == (6, 6, 0)
 
 
+def test_incremental_copy_stopped_before_logging_reruns_without_repeats(spark, scratch, monkeypatch):
+    source = spark.createDataFrame(SOURCE, "id bigint, first_name string")
+    target, log = f"{scratch}/target", f"{scratch}/runs"
+    spark.createDataFrame([(1, "hhh")], "id int, first_name string").write.parquet(f"{target}/run_id=0")
+    spark.createDataFrame(RUNS, RUN_SCHEMA).write.parquet(log)
+    real_append = loads.append
+
+    def stop_before_logging(df, path):
+        raise RuntimeError("stopped after the data commit")
+
+    monkeypatch.setattr(loads, "append", stop_before_logging)
+    with pytest.raises(RuntimeError):
+        loads.incremental_copy(spark, source, TARGET_COLUMNS, target, log, f"{scratch}/a")
+    assert loads.read_run_partitioned(spark, target).count() == 4
+    monkeypatch.setattr(loads, "append", real_append)
+    rerun = rows(loads.incremental_copy(spark, source, TARGET_COLUMNS, target, log, f"{scratch}/b"))
+    assert rerun == Counter([(2, "Hh"), (3, None), (6, "ok")])
+    assert rows(loads.read_run_partitioned(spark, target)) == Counter([(1, "hhh"), (2, "Hh"), (3, None), (6, "ok")])
+    assert [r.run_id for r in spark.read.parquet(log).orderBy("run_id").collect()] == [1, 2, 3]
+
+
 def test_declared_table_is_created_once_and_loads_by_position(spark, scratch):
     path = f"{scratch}/scratch_table"
     assert ensure_declared_table(spark, path, SCRATCH_COLUMNS)
