@@ -113,22 +113,3 @@ def next_row(df: DataFrame, by: list[str], order: list[str], carry: list[str], b
     joined = with_inside.join(firsts, on=[*by, block], how="left")
     return (joined.withColumn(out, F.coalesce("_next_inside", "_next_block_first"))
             .drop("_next_inside", "_next_block_first"))
-
-
-def global_row_number(df: DataFrame, order: str, block: str, out: str = "row_no") -> DataFrame:
-    """Add ``out``: the 0-based position of each row in ascending ``order``.
-
-    Each block is numbered by its own window; the offset of a block is the
-    sum of the counts of all earlier blocks, taken over the small per-block
-    count table. ``block`` must never decrease as ``order`` increases, and
-    ``order`` must be unique.
-    """
-    inside = Window.partitionBy(block).orderBy(order)
-    numbered = df.withColumn("_inside_no", F.row_number().over(inside) - 1)
-    offsets = (df.groupBy(block).agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(
-                   Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("_n"))
-    return (numbered.join(offsets, on=[block], how="left")
-            .withColumn(out, (F.col("_offset") + F.col("_inside_no")).cast("bigint"))
-            .drop("_offset", "_inside_no"))

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaul.functions.keys import floor_div
 from keyhaul.functions.letters import h_count
-from keyhaul.operators.blocks import global_row_number, key_block, next_row
+from keyhaul.operators.blocks import key_block, next_row
 from keyhaul.sources.key_range import key_bounds
 
 # Keys per block for ordered passes over a key column; a block never holds
@@ -102,21 +102,43 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
     """Cut the ascending keys into ``n`` ranges of equal row counts.
 
     With N keys numbered 0..N-1 in order, range k holds numbers
-    floor(k*N/n) .. floor((k+1)*N/n) - 1; a key numbered r therefore lies in
-    range ceil((r+1)*n/N) - 1. The numbering is computed block by block (see
-    ``global_row_number``), so no single task sorts the table.
+    floor(k*N/n) .. floor((k+1)*N/n) - 1, so a number r lies in range
+    ceil((r+1)*n/N) - 1. Rows are first counted per distinct key (combined
+    map-side, so a repeated key costs one row per partition), each key gets
+    the interval of numbers its rows take, from a window over the distinct
+    keys of its block plus the counts of all earlier blocks, and each key
+    then counts toward every range its interval overlaps.
     """
     if int(n) < 1:
         raise ValueError("n must be at least 1")
-    keys = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
-            .withColumn("_block", key_block("k", block_size)))
-    total = keys.agg(F.count(F.lit(1))).scalar()
-    numbered = global_row_number(keys, order="k", block="_block", out="r")
-    rng = floor_div((F.col("r") + 1).cast(_DEC) * F.lit(int(n)) + total - 1, total)
-    numbered = numbered.withColumn("range_no", (rng - 1).cast("int"))
-    return (numbered.groupBy("range_no")
+    parts = F.lit(int(n))
+    keyed = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
+             .withColumn("_block", key_block("k", block_size))
+             .groupBy("_block", "k").agg(F.count(F.lit(1)).alias("c")))
+    total = keyed.agg(F.sum("c")).scalar()
+    inside = Window.partitionBy("_block").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("_before", F.coalesce(F.sum("c").over(inside), F.lit(0)))
+    offsets = (keyed.groupBy("_block").agg(F.sum("c").alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                   Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .drop("_n"))
+    ranked = (keyed.join(offsets, on="_block")
+              .withColumn("_start", F.col("_offset") + F.col("_before"))
+              .withColumn("_end", F.col("_start") + F.col("c")))
+
+    def range_of(rank: Column) -> Column:
+        return floor_div((rank + 1).cast(_DEC) * parts + total - 1, total) - 1
+
+    def range_start(k: Column) -> Column:
+        return floor_div(k.cast(_DEC) * total, parts)
+
+    spans = ranked.withColumn("range_no", F.explode(F.sequence(range_of(F.col("_start")),
+                                                             range_of(F.col("_end") - 1))))
+    k_col = F.col("range_no")
+    overlap = (F.least(F.col("_end"), range_start(k_col + 1)) - F.greatest(F.col("_start"), range_start(k_col)))
+    return (spans.groupBy(k_col.cast("int").alias("range_no"))
             .agg(F.min("k").alias("first_key"), F.max("k").alias("last_key"),
-                 F.count(F.lit(1)).alias("n_rows")))
+                 F.sum(overlap).cast("bigint").alias("n_rows")))
 
 
 def _halving_counts(lo: int, span: int, max_depth: int, stop_width: int,

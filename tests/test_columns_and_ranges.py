@@ -197,3 +197,13 @@ def test_letter_count_equals_python_count(spark, texts, letter):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], SCHEMA)
     got = {r.id: r.c for r in df.select("id", count_char("first_name", letter).alias("c")).collect()}
     assert got == {i: (None if t is None else t.count(letter)) for i, t in enumerate(texts)}
+
+
+def test_equal_count_ranges_with_repeated_keys(spark):
+    keys = [7] * 500 + list(range(100)) + [10 ** 12] * 3
+    df = spark.createDataFrame([(k, None) for k in keys], SCHEMA).repartition(3)
+    got = sorted(tuple(r) for r in ranges.equal_count_ranges(df, n=10).collect())
+    ordered, total = sorted(keys), len(keys)
+    expected = [(k, ordered[k * total // 10], ordered[(k + 1) * total // 10 - 1],
+                 (k + 1) * total // 10 - k * total // 10) for k in range(10)]
+    assert got == expected
