@@ -152,3 +152,22 @@ def test_streaming_copy_survives_restart_without_repeats(spark, scratch):
     assert rows(target) == Counter([(1, "hhh"), (2, "Hh"), (3, None), (6, "ok"), (7, "new")])
     rejects = jobs.read_batches(spark, f"{scratch}/out/rejects", "id bigint, first_name string, column_name string, reason string")
     assert rejects.count() == 2
+
+
+def test_flat_map_emits_zero_one_or_many_rows_and_flushes(spark):
+    from keyhaul.operators.rows import flat_map
+
+    df = spark.createDataFrame([(1, "a b c"), (2, ""), (3, None), (4, "one")], "id bigint, first_name string").repartition(2)
+
+    def words(row, state):
+        state["seen"] += 1
+        for i, w in enumerate((row["first_name"] or "").split()):
+            yield {"id": row["id"], "word_no": i + 1, "word": w}
+
+    out = flat_map(df, words, "id bigint, word_no int, word string",
+                   setup=lambda: {"seen": 0},
+                   finish=lambda state: [{"id": -1, "word_no": state["seen"], "word": None}])
+    got = Counter(tuple(r) for r in out.collect())
+    assert sum(r[1] * n for r, n in got.items() if r[0] == -1) == 4
+    assert Counter({r: c for r, c in got.items() if r[0] != -1}) == Counter(
+        [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (4, 1, "one")])
