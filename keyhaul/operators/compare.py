@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyhaul.functions.keys import floor_div
+from keyhaul.functions.keys import floor_div_diff
 
 _DEC = "decimal(38,0)"
 
@@ -78,7 +78,7 @@ def range_diff_counts(source: DataFrame, target: DataFrame, width: int = 1_000_0
     rows = (_tagged(source, target).groupBy("id", "first_name")
             .agg(F.sum("in_s").alias("s"), F.sum("in_t").alias("t")))
     shared = F.least("s", "t")
-    bucket = floor_div(F.col("id").cast(_DEC) - origin, F.lit(int(width)))
+    bucket = floor_div_diff(F.col("id"), origin, F.lit(int(width)))
     return (rows.groupBy(bucket.alias("bucket"))
             .agg(F.sum("s").cast("bigint").alias("n_source"),
                  F.sum("t").cast("bigint").alias("n_target"),

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyhaul.functions.keys import floor_div
+from keyhaul.functions.keys import floor_div, floor_div_diff
 from keyhaul.functions.letters import h_count
 from keyhaul.operators.blocks import key_block, next_row
 from keyhaul.sources.key_range import key_bounds
@@ -46,9 +46,8 @@ def with_bucket(df: DataFrame, key: str = "id", width: int | None = 1_000_000,
         width = None
     origin = df.agg(F.min(F.col(key)).cast(_DEC)).scalar()
     w = _width_column(df, key, width, fraction)
-    offset = F.col(key).cast(_DEC) - origin
     return (df.withColumn("_origin", origin).withColumn("_width", w)
-            .withColumn(out, floor_div(offset, F.col("_width"))))
+            .withColumn(out, floor_div_diff(F.col(key), F.col("_origin"), F.col("_width"))))
 
 
 def key_range_buckets(df: DataFrame, key: str = "id", width: int | None = 1_000_000,
@@ -127,10 +126,13 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
               .withColumn("_end", F.col("_start") + F.col("c")))
 
     def range_of(rank: Column) -> Column:
-        return floor_div((rank + 1).cast(_DEC) * parts + total - 1, total) - 1
+        fast = F.try_add(F.try_multiply(rank + 1, parts), total - 1)
+        exact = (rank + 1).cast(_DEC) * parts + total - 1
+        return F.when(fast.isNotNull(), floor_div(fast, total)).otherwise(floor_div(exact, total)) - 1
 
     def range_start(k: Column) -> Column:
-        return floor_div(k.cast(_DEC) * total, parts)
+        fast = F.try_multiply(k.cast("bigint"), total)
+        return F.when(fast.isNotNull(), floor_div(fast, parts)).otherwise(floor_div(k.cast(_DEC) * total, parts))
 
     spans = ranked.withColumn("range_no", F.explode(F.sequence(range_of(F.col("_start")),
                                                              range_of(F.col("_end") - 1))))
