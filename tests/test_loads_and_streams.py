@@ -171,3 +171,49 @@ def test_flat_map_emits_zero_one_or_many_rows_and_flushes(spark):
     assert sum(r[1] * n for r, n in got.items() if r[0] == -1) == 4
     assert Counter({r: c for r, c in got.items() if r[0] != -1}) == Counter(
         [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (4, 1, "one")])
+
+
+CHANGE_SCHEMA = ("change_id bigint, id bigint, op string, first_name string, "
+                 "changed_at timestamp_ntz, received_at timestamp_ntz")
+
+
+def _changes_feed():
+    # A made-up feed: a late update, a repeated delivery, an invalid op and a delete.
+    t = dt.datetime(2026, 1, 1)
+    m = dt.timedelta(minutes=1)
+    first = [(1, 1, "insert", "a", t, t + m), (2, 2, "update", "B", t + m, t + 2 * m),
+             (3, 3, "merge", "x", t, t + m), (4, 1, "update", "a2", t + 5 * m, t + 6 * m)]
+    second = [(4, 1, "update", "a2", t + 5 * m, t + 6 * m), (5, 1, "update", "late", t + 2 * m, t + 9 * m),
+              (6, 9, "delete", None, t + 3 * m, t + 9 * m), (7, None, "insert", "n", t, t + 9 * m)]
+    return first, second
+
+
+def _write_changes(spark, folder, name, part):
+    spark.createDataFrame(part, CHANGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def test_streaming_apply_and_dedupe_survive_restart(spark, scratch):
+    from keyhaul.operators.changes import apply_changes, distinct_changes
+
+    first, second = _changes_feed()
+    src = f"{scratch}/feed"
+    _write_changes(spark, src, "part-0", first)
+    base = spark.createDataFrame([(2, "b"), (2, "b"), (9, "z"), (None, "n")], "id int, first_name string")
+    apply_run = jobs.StreamRun(checkpoint=f"{scratch}/apply_cp", out_dir=f"{scratch}/apply")
+    dedupe_run = jobs.StreamRun(checkpoint=f"{scratch}/dedupe_cp", out_dir=f"{scratch}/dedupe")
+    schema = CHANGE_SCHEMA
+
+    def run_once():
+        for q in jobs.apply_changes_stream(jobs.read_stream(spark, f"{src}/*", schema), base, apply_run):
+            q.awaitTermination()
+        jobs.dedupe_changes_stream(jobs.read_stream(spark, f"{src}/*", schema), dedupe_run).awaitTermination()
+
+    run_once()
+    _write_changes(spark, src, "part-1", second)
+    run_once()
+    run_once()
+    everything = spark.createDataFrame(first + second, CHANGE_SCHEMA)
+    expected = rows(apply_changes(base, everything))
+    assert rows(jobs.latest_target(spark, apply_run.out_dir, apply_run.last_batch)) == expected
+    deduped = spark.read.schema(schema).parquet(f"{scratch}/dedupe/changes")
+    assert rows(deduped) == rows(distinct_changes(everything))
