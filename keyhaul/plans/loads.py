@@ -25,7 +25,7 @@ from keyhaul.operators.compare import distinct_rows
 from keyhaul.operators.profile import letter_report
 from keyhaul.operators.ranges import with_bucket
 from keyhaul.operators.runlog import COPY_JOBS, normalized_status
-from keyhaul.sinks.files import append, ensure_declared_table, write_lines, write_new
+from keyhaul.sinks.files import append, ensure_declared_table, write_lines, write_new, write_once
 from keyhaul.sinks.jdbc import append_jdbc, ensure_jdbc_table
 from keyhaul.sources.key_range import scan_key_ranges
 from keyhaul.sources.synthetic import random_names
@@ -91,8 +91,9 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
     target is partitioned by ``run_id``: a run writes its rows to its own
     partition in one job commit and logs itself afterwards with threshold,
     times, status, high key and row count. A run stopped at any point has no
-    log row, so its rerun gets the same run id and the same watermark and
-    rewrites that partition: rows are neither lost nor repeated.
+    log row, so its rerun gets the same run id and the same watermark; if
+    the stopped attempt had committed its partition, the rerun adopts it
+    instead of writing the rows again, so rows are neither lost nor repeated.
     """
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     runs = spark.read.parquet(runs_path)
@@ -113,10 +114,9 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
 
     fitting = read.where(F.col("reason").isNull())
     try:
-        (cast_to_declared(fitting.select(*ROW_COLUMNS), declared)
-         .write.mode("overwrite").parquet(f"{target_path}/run_id={run_id}"))
-        (read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason")
-         .write.mode("overwrite").parquet(f"{out_dir}/rejects/run_id={run_id}"))
+        write_once(cast_to_declared(fitting.select(*ROW_COLUMNS), declared), f"{target_path}/run_id={run_id}")
+        write_once(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"),
+                   f"{out_dir}/rejects/run_id={run_id}")
     except Exception:
         log("failed", None, None)
         raise

@@ -3,7 +3,7 @@
 Appends go through Spark's file commit protocol: task output is promoted
 only when the job commits, so a failed or stopped job adds no rows and a
 retried task never adds its rows twice. Rewrites always go to a new path and
-never to the folder being read.
+never to the folder being read, and nothing here deletes existing output.
 """
 
 from __future__ import annotations
@@ -27,6 +27,21 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a complete earlier write is already there.
+
+    For outputs named after a unit of work (a run, a micro-batch) that may
+    be replayed after a stop: the replay adopts what the earlier attempt
+    committed instead of deleting it. Files of an attempt that never
+    committed are invisible (Spark promotes them only at job commit), so an
+    append over them is safe. Returns whether anything was written.
+    """
+    if table_exists(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def write_lines(df: DataFrame, path: str) -> None:
     """Write a one-string-column DataFrame as text, one line per row."""
     if len(df.columns) != 1:
