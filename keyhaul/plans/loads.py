@@ -1,10 +1,10 @@
 """Copy and load jobs: they write tables and return what they wrote.
 
 Every job that feeds more than one output from one read cuts the lineage
-with a reliable ``checkpoint()`` (in the session's ``spark.checkpoint.dir``):
-the source is read once, and every branch, including the returned
-DataFrame, reads the checkpoint. A lost executor then costs a re-read of
-checkpoint files, never a second read of the source that could see
+by writing that read once as a Parquet table in its output folder (shared
+storage): every branch, including the returned DataFrame, reads the staged
+table, with column pruning and pushed filters. A lost executor then costs a
+re-read of staged files, never a second read of the source that could see
 different rows.
 
 Rows that do not fit a declared target are set aside with the first failing
@@ -34,6 +34,12 @@ from keyhaul.sources.tables import table_exists
 ROW_COLUMNS = ("id", "first_name")
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return the written table."""
+    write_new(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checked_rows(rows: DataFrame, declared: list[DeclaredColumn], with_h: bool = False) -> DataFrame:
     """``rows`` (id, first_name) with the first failing declared column and reason."""
     values = [F.col(c) for c in ROW_COLUMNS]
@@ -62,7 +68,7 @@ def copy_with_letter_report(source: DataFrame, declared: list[DeclaredColumn], t
     goes to ``out_dir/report``. Returns the appended rows with ``h_count``
     (NULL when the name is NULL or holds no 'h').
     """
-    read = checked_rows(scan_key_ranges(source, "id", n_ranges), declared, with_h=True).checkpoint()
+    read = stage(checked_rows(scan_key_ranges(source, "id", n_ranges), declared, with_h=True), f"{out_dir}/read")
     fitting = _split_and_load(read, declared, target_path, f"{out_dir}/rejects")
     write_lines(read.where(F.col("h") > 0).select(F.col("h").cast("string").alias("value")),
                 f"{out_dir}/report")
@@ -77,7 +83,7 @@ def copy_after_key(source: DataFrame, declared: list[DeclaredColumn], target_pat
     No progress is stored, so a rerun appends the same rows again.
     """
     picked = source.where(F.col("id") > F.lit(int(after)))
-    read = checked_rows(picked, declared).checkpoint()
+    read = stage(checked_rows(picked, declared), f"{out_dir}/read")
     fitting = _split_and_load(read, declared, target_path, f"{out_dir}/rejects")
     return fitting.select(F.col("id").cast("int").alias("id"), "first_name")
 
@@ -104,7 +110,9 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
     watermark, run_id = marks.wm, (marks.last_run or 0) + 1
     job = COPY_JOBS[1] if watermark is not None else COPY_JOBS[0]
     picked = source if watermark is None else source.where(F.col("id") > F.lit(int(watermark)))
-    read = checked_rows(picked, declared).checkpoint()
+    read_path = f"{out_dir}/read/run_id={run_id}"
+    write_once(checked_rows(picked, declared), read_path)
+    read = spark.read.parquet(read_path)
     log_schema = runs.schema
 
     def log(status: str, high_key, rows_written) -> None:
@@ -143,7 +151,7 @@ def fan_out_copy_and_report(source: DataFrame, out_dir: str) -> DataFrame:
     the report every positive 'h' count of those rows.
     """
     spark = source.sparkSession
-    read = source.where(F.col("id").isNotNull()).checkpoint()
+    read = stage(source.where(F.col("id").isNotNull()), f"{out_dir}/read")
     write_new(read, f"{out_dir}/copy")
     write_lines(letter_report(read), f"{out_dir}/report")
     copy_n = spark.read.parquet(f"{out_dir}/copy").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -167,7 +175,7 @@ def apply_name_changes(target: DataFrame, changes: DataFrame, out_dir: str) -> D
 def sync_target_to_source(source: DataFrame, declared: list[DeclaredColumn], out_dir: str) -> DataFrame:
     """Write a target version holding exactly the fitting source rows, each once."""
     spark = source.sparkSession
-    read = checked_rows(source.where(F.col("id").isNotNull()), declared).checkpoint()
+    read = stage(checked_rows(source.where(F.col("id").isNotNull()), declared), f"{out_dir}/read")
     write_new(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"),
               f"{out_dir}/rejects")
     write_new(cast_to_declared(read.where(F.col("reason").isNull()).select(*ROW_COLUMNS), declared),
@@ -182,25 +190,26 @@ def load_declared(spark: SparkSession, source: DataFrame, declared: list[Declare
     Columns bind by position. Returns the appended rows.
     """
     ensure_declared_table(spark, table_path, declared)
-    read = checked_rows(source.select(*ROW_COLUMNS), declared).checkpoint()
+    read = stage(checked_rows(source.select(*ROW_COLUMNS), declared), f"{out_dir}/read")
     fitting = _split_and_load(read, declared, table_path, f"{out_dir}/rejects")
     return cast_to_declared(fitting.select(*ROW_COLUMNS), declared)
 
 
 def load_declared_jdbc(spark: SparkSession, source: DataFrame, declared: list[DeclaredColumn], url: str,
-                       table: str, rejects_path: str, properties: dict[str, str] | None = None,
+                       table: str, out_dir: str, properties: dict[str, str] | None = None,
                        batch_size: int = 10_000) -> DataFrame:
     """Load source rows into a database table created from the declared columns if absent.
 
     Rows are checked against the declared types and lengths first; fitting
     rows are appended in batches, the others are written to
-    ``rejects_path`` with their failing column. Returns the appended rows.
+    ``out_dir/rejects`` with their failing column. Returns the appended rows.
     """
     ensure_jdbc_table(spark, url, table, declared, properties)
-    read = checked_rows(source.select(*ROW_COLUMNS), declared).checkpoint()
+    read = stage(checked_rows(source.select(*ROW_COLUMNS), declared), f"{out_dir}/read")
     fitting = cast_to_declared(read.where(F.col("reason").isNull()).select(*ROW_COLUMNS), declared)
     append_jdbc(fitting, url, table, properties, batch_size)
-    write_new(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"), rejects_path)
+    write_new(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"),
+              f"{out_dir}/rejects")
     return fitting
 
 
