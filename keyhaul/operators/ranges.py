@@ -143,55 +143,47 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
                  F.sum(overlap).cast("bigint").alias("n_rows")))
 
 
-def _halving_counts(lo: int, span: int, max_depth: int, stop_width: int,
-                    below: tuple[list[int], list[int], list[int]] | None = None):
+def _halving_counts(span: int, max_depth: int, stop_width: int, emit_start: bool):
     """A mapInPandas function: per batch, the row count of every node of the
-    halving tree below [lo, lo + span) that the batch's rows pass through.
-
-    Keys are sorted once; because the tree preserves key order, the rows of
-    one node are a contiguous run at every depth, so each level is counted
-    with array comparisons instead of a group-by. A row stops descending in
-    a node no wider than ``stop_width``. With ``below`` (sorted starts, ends
-    and depths of chosen nodes, as offsets), only rows inside those nodes
-    are walked, and only levels deeper than their node are emitted. Bounds
-    are offsets from ``lo``.
+    halving tree that the batch's rows pass through.
+
+    Each row carries its key offset ``k`` and the node it starts in
+    (``lo``, ``hi``, ``depth``, as offsets from the least key; the root is
+    [0, ``span``) at depth 0). Keys are sorted once; because the tree
+    preserves key order, the rows of one node are a contiguous run at every
+    level, so each level is counted with array comparisons instead of a
+    group-by. A row stops descending in a node no wider than
+    ``stop_width``; the start node itself is emitted only if ``emit_start``.
     """
-    starts_b = ends_b = depth_b = None
-    if below is not None:
-        starts_b, ends_b, depth_b = (np.asarray(a, dtype=np.int64) for a in below)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            off = np.sort(batch["k"].to_numpy(dtype=np.int64) - np.int64(lo))
-            min_depth = np.full(off.size, -1, dtype=np.int64)
-            if starts_b is not None:
-                at = np.searchsorted(starts_b, off, side="right") - 1
-                inside = (at >= 0) & (off < ends_b[np.maximum(at, 0)])
-                off, min_depth = off[inside], depth_b[at[inside]]
-            if off.size == 0:
+            if batch.empty:
                 continue
-            node_lo = np.zeros(off.size, dtype=np.int64)
-            node_hi = np.full(off.size, span, dtype=np.int64)
+            batch = batch.sort_values("k", kind="stable")
+            off = batch["k"].to_numpy(dtype=np.int64)
+            node_lo = batch["lo"].to_numpy(dtype=np.int64)
+            node_hi = batch["hi"].to_numpy(dtype=np.int64)
+            depth = batch["depth"].to_numpy(dtype=np.int64)
             parent_lo, parent_hi = node_lo.copy(), node_hi.copy()
             frames = []
-            for depth in range(max_depth + 1):
-                starts = np.flatnonzero(np.r_[True, node_lo[1:] != node_lo[:-1]])
-                counts = np.diff(np.r_[starts, off.size])
-                keep = min_depth[starts] < depth
-                frames.append(pd.DataFrame({
-                    "depth": np.full(int(keep.sum()), depth, dtype=np.int32),
-                    "lo": node_lo[starts][keep], "hi": node_hi[starts][keep],
-                    "plo": parent_lo[starts][keep], "phi": parent_hi[starts][keep],
-                    "n": counts[keep].astype(np.int64)}))
+            for level in range(max_depth + 1):
+                if level or emit_start:
+                    starts = np.flatnonzero(np.r_[True, node_lo[1:] != node_lo[:-1]])
+                    counts = np.diff(np.r_[starts, off.size])
+                    frames.append(pd.DataFrame({
+                        "depth": depth[starts].astype(np.int32), "lo": node_lo[starts], "hi": node_hi[starts],
+                        "plo": parent_lo[starts], "phi": parent_hi[starts], "n": counts.astype(np.int64)}))
                 wide = (node_hi - node_lo) > max(1, stop_width)
                 if not wide.any():
                     break
-                off, node_lo, node_hi, min_depth = off[wide], node_lo[wide], node_hi[wide], min_depth[wide]
+                off, node_lo, node_hi, depth = off[wide], node_lo[wide], node_hi[wide], depth[wide] + 1
                 parent_lo, parent_hi = node_lo, node_hi
                 mid = node_lo + (node_hi - node_lo) // 2
                 left = off < mid
                 node_lo, node_hi = np.where(left, node_lo, mid), np.where(left, mid, node_hi)
-            yield pd.concat(frames, ignore_index=True)
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
 
     return run
 
@@ -199,8 +191,8 @@ def _halving_counts(lo: int, span: int, max_depth: int, stop_width: int,
 _NODE_SCHEMA = "depth int, lo bigint, hi bigint, plo bigint, phi bigint, n bigint"
 
 
-def _node_counts(keys: DataFrame, fn) -> DataFrame:
-    return (keys.mapInPandas(fn, _NODE_SCHEMA)
+def _node_counts(rows: DataFrame, fn) -> DataFrame:
+    return (rows.mapInPandas(fn, _NODE_SCHEMA)
             .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")))
 
 
@@ -218,13 +210,15 @@ def adaptive_key_ranges(df: DataFrame, max_rows: int = 50_000, key: str = "id")
     Rows stop descending in nodes no wider than ``max_rows``: with distinct
     keys such a node cannot hold more rows than that, so the walk ends about
     log2(max_rows) levels above the leaves and emits few nodes. Repeated
-    keys can still overfill such a node; those nodes are found in the counts
-    and only their rows are walked further in a second pass. Only non-empty
-    ranges are returned.
+    keys can still overfill such a node; its rows are found with an
+    equi-join on ``max_rows``-wide key blocks (a node spans at most two)
+    and walked on from that node in a second pass. Only non-empty ranges are
+    returned.
     """
     if int(max_rows) < 1:
         raise ValueError("max_rows must be at least 1")
     spark = df.sparkSession
+    width = int(max_rows)
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
     bounds = key_bounds(keys, "k").first()
     schema = "range_start bigint, range_end bigint, n_rows bigint"
@@ -234,17 +228,23 @@ def adaptive_key_ranges(df: DataFrame, max_rows: int = 50_000, key: str = "id")
     if span >= 1 << 63:
         raise ValueError("the key span must be below 2**63")
     depth = max(0, (span - 1).bit_length())
+    offsets = keys.select((F.col("k") - F.lit(lo)).alias("k"))
+    roots = offsets.select("k", F.lit(0).cast("bigint").alias("lo"), F.lit(span).cast("bigint").alias("hi"),
+                           F.lit(0).alias("depth"))
     wide = (F.col("hi") - F.col("lo")) > 1
-    nodes = _node_counts(keys, _halving_counts(lo, span, depth, int(max_rows)))
-    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide).checkpoint()
-    # Nodes that need splitting but whose rows stopped at them (repeated keys).
-    overfull = (nodes.where(F.col("split") & ((F.col("hi") - F.col("lo")) <= F.lit(int(max_rows))))
-                .select("lo", "hi", "depth").orderBy("lo").collect())
-    if overfull:
-        below = ([r.lo for r in overfull], [r.hi for r in overfull], [r.depth for r in overfull])
-        deeper = _node_counts(keys, _halving_counts(lo, span, depth, 1, below))
-        deeper = deeper.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide)
-        nodes = nodes.unionByName(deeper)
+    nodes = _node_counts(roots, _halving_counts(span, depth, width, emit_start=True))
+    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(width)) & wide).checkpoint()
+    overfull = nodes.where(F.col("split") & ((F.col("hi") - F.col("lo")) <= F.lit(width)))
+    if not overfull.isEmpty():
+        blocks = F.array_distinct(F.array(floor_div(F.col("lo"), F.lit(width)),
+                                          floor_div(F.col("hi") - 1, F.lit(width))))
+        spans = overfull.select("lo", "hi", "depth", F.explode(blocks).alias("_b"))
+        inside = (offsets.withColumn("_b", floor_div(F.col("k"), F.lit(width)))
+                  .join(spans, on="_b")
+                  .where((F.col("k") >= F.col("lo")) & (F.col("k") < F.col("hi")))
+                  .select("k", "lo", "hi", "depth"))
+        deeper = _node_counts(inside, _halving_counts(span, depth, 1, emit_start=False))
+        nodes = nodes.unionByName(deeper.withColumn("split", (F.col("n_rows") > F.lit(width)) & wide))
     parents = nodes.where("split").select(
         (F.col("depth") + 1).alias("depth"), F.col("lo").alias("plo"), F.col("hi").alias("phi"))
     under_split = nodes.where(~F.col("split") & (F.col("depth") > 0)).join(
