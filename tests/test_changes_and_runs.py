@@ -200,3 +200,18 @@ def test_wall_clock_arithmetic_ignores_the_session_time_zone(spark):
         wall = dt.datetime.fromisoformat(value)
         assert row.us == (wall - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
         assert row.hour == wall.replace(minute=0, second=0, microsecond=0)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_merging_a_random_feed_twice_equals_once(spark, seed):
+    rows = make_feed(seed=seed, n=600)
+    feed = spark.createDataFrame(rows, CHANGE_SCHEMA).repartition(3)
+    rnd = random.Random(seed)
+    target = spark.createDataFrame([(rnd.choice([None, 1, 2, 3, 4, 5, 6]), rnd.choice(["a", "b", None]))
+                                    for _ in range(40)], "id int, first_name string")
+    once = ch.apply_changes(target, feed)
+    twice = ch.apply_changes(once, feed)
+    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
+    shuffled = spark.createDataFrame(list(reversed(rows)), CHANGE_SCHEMA).repartition(7)
+    assert Counter(tuple(r) for r in ch.apply_changes(target, shuffled).collect()) == \
+        Counter(tuple(r) for r in once.collect())
