@@ -34,6 +34,13 @@ from keyhaul.sources.tables import table_exists
 ROW_COLUMNS = ("id", "first_name")
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """Bind a two-column table's columns by position to (id, first_name), whatever their names."""
+    if len(rows.columns) != len(ROW_COLUMNS):
+        raise ValueError(f"expected {len(ROW_COLUMNS)} columns, got {rows.columns}")
+    return rows.toDF(*ROW_COLUMNS)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and return the written table."""
     write_new(df, path)
@@ -190,7 +197,7 @@ def load_declared(spark: SparkSession, source: DataFrame, declared: list[Declare
     Columns bind by position. Returns the appended rows.
     """
     ensure_declared_table(spark, table_path, declared)
-    read = stage(checked_rows(source.select(*ROW_COLUMNS), declared), f"{out_dir}/read")
+    read = stage(checked_rows(by_position(source), declared), f"{out_dir}/read")
     fitting = _split_and_load(read, declared, table_path, f"{out_dir}/rejects")
     return cast_to_declared(fitting.select(*ROW_COLUMNS), declared)
 
@@ -205,7 +212,7 @@ def load_declared_jdbc(spark: SparkSession, source: DataFrame, declared: list[De
     ``out_dir/rejects`` with their failing column. Returns the appended rows.
     """
     ensure_jdbc_table(spark, url, table, declared, properties)
-    read = stage(checked_rows(source.select(*ROW_COLUMNS), declared), f"{out_dir}/read")
+    read = stage(checked_rows(by_position(source), declared), f"{out_dir}/read")
     fitting = cast_to_declared(read.where(F.col("reason").isNull()).select(*ROW_COLUMNS), declared)
     append_jdbc(fitting, url, table, properties, batch_size)
     write_new(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"),
@@ -220,7 +227,7 @@ def validate_against_declared(source: DataFrame, declared: list[DeclaredColumn],
     ``quarantine_path``, and the report is read back from there.
     """
     spark = source.sparkSession
-    failing = checked_rows(source.select(*ROW_COLUMNS), declared).where(F.col("reason").isNotNull())
+    failing = checked_rows(by_position(source), declared).where(F.col("reason").isNotNull())
     write_new(failing, quarantine_path)
     return spark.read.parquet(quarantine_path).select("id", "column_name", "reason")
 

@@ -84,7 +84,7 @@ def test_declared_table_is_created_once_and_loads_by_position(spark, scratch):
     assert not ensure_declared_table(spark, path, SCRATCH_COLUMNS)
     assert spark.read.parquet(path).count() == 0
     source = spark.createDataFrame([(1, "a" * 100), (2, "a" * 101), (None, "n")], "x bigint, y string")
-    loaded = loads.load_declared(spark, source.toDF("id", "first_name"), SCRATCH_COLUMNS, path, scratch)
+    loaded = loads.load_declared(spark, source, SCRATCH_COLUMNS, path, scratch)
     assert rows(loaded) == Counter([(1, "a" * 100)])
     assert spark.read.parquet(path).schema.simpleString() == "struct<id:int,first_name:string>"
     rejects = {r.id: (r.column_name, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()}
