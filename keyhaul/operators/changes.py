@@ -240,3 +240,23 @@ def change_winners(changes: DataFrame, max_name_length: int = 1000) -> DataFrame
 def apply_changes(target: DataFrame, changes: DataFrame, max_name_length: int = 1000) -> DataFrame:
     """The target after merging the change feed; applying it twice equals once."""
     return merge_winners(target, change_winners(changes, max_name_length))
+
+
+def merge_preview(target: DataFrame, changes: DataFrame, max_name_length: int = 1000) -> DataFrame:
+    """What merging the feed would do, before anything is written.
+
+    Per action, the keys and the target rows it touches: 'insert' (a winning
+    insert or update for a key the target lacks), 'replace' (for a key it
+    holds), 'delete' (a winning delete for a held key) and 'noop_delete' (a
+    winning delete for a key it lacks).
+    """
+    held = (target.where(F.col("id").isNotNull())
+            .groupBy(F.col("id").cast("bigint").alias("id")).agg(F.count(F.lit(1)).alias("n_target")))
+    joined = change_winners(changes, max_name_length).join(held, on="id", how="left")
+    n_target = F.coalesce(F.col("n_target"), F.lit(0))
+    action = (F.when((F.col("op_norm") == "delete") & (n_target > 0), F.lit("delete"))
+              .when(F.col("op_norm") == "delete", F.lit("noop_delete"))
+              .when(n_target > 0, F.lit("replace"))
+              .otherwise(F.lit("insert")))
+    return (joined.groupBy(action.alias("action"))
+            .agg(F.count(F.lit(1)).alias("n_keys"), F.sum(n_target).cast("bigint").alias("n_target_rows")))

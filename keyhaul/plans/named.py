@@ -100,6 +100,11 @@ def orphan_changes(spark, folder):
     return ch.orphan_changes(_t(spark, folder, "name_changes"), _t(spark, folder, TARGET))
 
 
+def merge_preview(spark, folder):
+    """Keys and target rows per action that merging the change feed would take."""
+    return ch.merge_preview(_t(spark, folder, TARGET), _t(spark, folder, "name_changes"))
+
+
 def snapshot_diff_changes(spark, folder):
     """Keyed changes turning the target into the fitting source rows."""
     target = _t(spark, folder, TARGET).where(F.col("id").isNotNull())
