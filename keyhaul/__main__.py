@@ -1,7 +1,7 @@
 """Run one named job over a folder of tables and write its result as Parquet.
 
-    spark-submit --master <master> -m keyhaul JOB FOLDER OUTPUT [--param NAME=VALUE ...]
-    python -m keyhaul JOB FOLDER OUTPUT
+    spark-submit --py-files keyhaul.zip keyhaul/__main__.py JOB FOLDER OUTPUT [--param NAME=VALUE ...]
+    python -m keyhaul JOB FOLDER OUTPUT [--param NAME=VALUE ...]
 
 Parameters are passed as ``name=value`` and parsed as integers or floats
 where possible. The output folder must not exist yet.
