@@ -217,3 +217,13 @@ def test_streaming_apply_and_dedupe_survive_restart(spark, scratch):
     assert rows(jobs.latest_target(spark, apply_run.out_dir, apply_run.last_batch)) == expected
     deduped = spark.read.schema(schema).parquet(f"{scratch}/dedupe/changes")
     assert rows(deduped) == rows(distinct_changes(everything))
+
+
+def test_command_line_runs_a_job_into_a_new_folder(spark, data_dir, scratch):
+    from keyhaul.__main__ import main
+
+    main(["top_changed_keys", os.path.join(data_dir, "sf0.001"), f"{scratch}/top", "--param", "k=3"])
+    got = spark.read.parquet(f"{scratch}/top").orderBy("rank").collect()
+    assert [r.rank for r in got] == [1, 2, 3]
+    with pytest.raises(Exception):
+        main(["top_changed_keys", os.path.join(data_dir, "sf0.001"), f"{scratch}/top"])
