@@ -42,14 +42,15 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     return ntz_micros(end) - ntz_micros(start)
 
 
-def ntz_floor(ts: str | Column, step_micros: int) -> Column:
+def ntz_floor(ts: str | Column, step_micros: int | Column) -> Column:
     """``ts`` rounded down to a multiple of ``step_micros`` since 1970-01-01.
 
     The remainder is subtracted as a day-time interval, which Spark applies
     to a timestamp without time zone as plain wall-clock arithmetic.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    rest = F.pmod(ntz_micros(ts), F.lit(int(step_micros)))
+    step = step_micros if isinstance(step_micros, Column) else F.lit(int(step_micros))
+    rest = F.pmod(ntz_micros(ts), step)
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (rest / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
@@ -69,6 +70,27 @@ def time_block(ts: str | Column, unit: str = "hour") -> Column:
     return ntz_floor(ts, duration_micros(unit))
 
 
+def with_time_blocks(df: DataFrame, by: list[str], ts: str, unit: str = "hour",
+                     max_block_rows: int = 1_000_000, out: str = "_block") -> DataFrame:
+    """Add ``out``: a clock-aligned time bucket of ``ts`` whose width depends on the key.
+
+    Keys (``by``) with at most ``max_block_rows`` rows use ``unit``. A key
+    with n more rows uses a bucket ``max_block_rows / n`` times as wide
+    (at least a millisecond), so a key holding a large share of the table
+    is cut into proportionally more buckets. Such keys are found with one
+    map-side-combined count; there are at most N / ``max_block_rows`` of
+    them, a bound that makes the list safe to broadcast.
+    """
+    base = duration_micros(unit)
+    hot = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(int(max_block_rows)))
+           .select(*by, F.greatest(F.lit(1000), F.floor(F.lit(base * int(max_block_rows)) / F.col("_n")))
+                   .cast("bigint").alias("_step")))
+    joined = df.join(F.broadcast(hot), on=by, how="left")
+    return (joined.withColumn(out, ntz_floor(ts, F.coalesce(F.col("_step"), F.lit(base))))
+            .drop("_step"))
+
+
 def key_block(key: str | Column, size: int) -> Column:
     """Bucket of an integer key holding at most ``size`` distinct keys."""
     key = F.col(key) if isinstance(key, str) else key

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaul.functions.rules import (INT32_MAX, INT32_MIN, is_valid_op, normalized_op)
-from keyhaul.operators.blocks import micros_between, next_row, ntz_micros, prior_max, time_block
+from keyhaul.operators.blocks import micros_between, next_row, ntz_micros, prior_max, with_time_blocks
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``, every column unchanged."""
@@ -73,20 +73,20 @@ def first_deliveries(changes: DataFrame, cols=("id", "changed_at")) -> DataFrame
                         F.col("d.received_at").alias("received_at"))
 
 
-def late_changes(changes: DataFrame, block_unit: str = "hour") -> DataFrame:
+def late_changes(changes: DataFrame, block_unit: str = "hour", max_block_rows: int = 1_000_000) -> DataFrame:
     """Changes that arrived after a newer change to the same id had already arrived.
 
     Per id, the greatest ``changed_at`` over changes received strictly
     earlier is a running maximum in arrival order; it is computed per arrival
-    block (``block_unit`` of ``received_at``) and carried across blocks.
-    Lateness is that maximum minus this change's ``changed_at``.
+    block (``block_unit`` of ``received_at``, finer for ids with more than
+    ``max_block_rows`` changes) and carried across blocks. Lateness is that
+    maximum minus this change's ``changed_at``.
 
     The feed is shuffled once, by (id, block): repeated deliveries are
     identical, so they meet in the same partition and are collapsed there,
     keeping the first arrival, without a separate shuffle by change id.
     """
-    d = (changes.where(F.col("id").isNotNull())
-         .withColumn("_block", time_block("received_at", block_unit))
+    d = (with_time_blocks(changes.where(F.col("id").isNotNull()), ["id"], "received_at", block_unit, max_block_rows)
          .repartition("id", "_block")
          .groupBy("id", "_block", "change_id")
          .agg(F.min(F.struct("received_at", "changed_at")).alias("_d"))
@@ -117,7 +117,8 @@ def change_lag_by_day(changes: DataFrame) -> DataFrame:
                  F.max(lag_s).cast("double").alias("max_lag_s")))
 
 
-def name_history_versions(changes: DataFrame, block_unit: str = "hour") -> DataFrame:
+def name_history_versions(changes: DataFrame, block_unit: str = "hour",
+                          max_block_rows: int = 1_000_000) -> DataFrame:
     """Each insert or update as a version of its id's name with a validity interval.
 
     ``valid_to`` is the ``changed_at`` of the next valid change of the id
@@ -125,8 +126,7 @@ def name_history_versions(changes: DataFrame, block_unit: str = "hour") -> DataF
     Identical repeated deliveries share their block, so one shuffle by
     (id, block) both collapses them and feeds the ordered pass.
     """
-    v = (valid_changes(changes)
-         .withColumn("_block", time_block("changed_at", block_unit))
+    v = (with_time_blocks(valid_changes(changes), ["id"], "changed_at", block_unit, max_block_rows)
          .repartition("id", "_block")
          .dropDuplicates(["id", "_block", "change_id"]))
     v = next_row(v, by=["id"], order=["changed_at", "change_id"], carry=[], block="_block", out="_next")

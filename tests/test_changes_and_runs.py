@@ -80,6 +80,8 @@ def test_late_changes_match_pairwise_definition(feed):
                 expected[a[0]] = int((max(prior) - a[4]).total_seconds() * 1_000_000)
     got = {r.change_id: r.lateness_us for r in ch.late_changes(df, block_unit="hour").collect()}
     assert got == expected and expected
+    finer = {r.change_id: r.lateness_us for r in ch.late_changes(df, block_unit="day", max_block_rows=40).collect()}
+    assert finer == expected
 
 
 def test_name_history_versions(feed):
@@ -96,6 +98,9 @@ def test_name_history_versions(feed):
     got = {r.change_id: (r.id, r.first_name, r.valid_from, r.valid_to)
            for r in ch.name_history_versions(df, block_unit="hour").collect()}
     assert got == expected
+    finer = {r.change_id: (r.id, r.first_name, r.valid_from, r.valid_to)
+             for r in ch.name_history_versions(df, block_unit="day", max_block_rows=40).collect()}
+    assert finer == expected
 
 
 def test_state_as_of(feed):
