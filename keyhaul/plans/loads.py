@@ -129,9 +129,10 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
 
     fitting = read.where(F.col("reason").isNull())
     try:
-        write_once(cast_to_declared(fitting.select(*ROW_COLUMNS), declared), f"{target_path}/run_id={run_id}")
+        # Rejects first: a failure is then logged only while no target rows exist.
         write_once(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"),
                    f"{out_dir}/rejects/run_id={run_id}")
+        write_once(cast_to_declared(fitting.select(*ROW_COLUMNS), declared), f"{target_path}/run_id={run_id}")
     except Exception:
         log("failed", None, None)
         raise
