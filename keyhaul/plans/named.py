@@ -44,68 +44,68 @@ def _fitting_source(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- change feed -----------------------------------------------------------
 
-def dedupe_change_deliveries(spark, folder):
+def dedupe_change_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per change, repeated deliveries collapsed."""
     return ch.distinct_changes(_t(spark, folder, "name_changes"))
 
 
-def quarantine_bad_changes(spark, folder):
+def quarantine_bad_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that cannot be applied, once each, with the first rule they break."""
     run = new_run_dir(spark, "quarantine_bad_changes")
     return loads.quarantine_bad_changes(_t(spark, folder, "name_changes"), f"{run}/quarantine")
 
 
-def latest_change_per_key(spark, folder):
+def latest_change_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the winning valid change."""
     return ch.latest_change_per_key(_t(spark, folder, "name_changes"))
 
 
-def ambiguous_change_keys(spark, folder):
+def ambiguous_change_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose latest changes share one event time."""
     return ch.ambiguous_change_keys(_t(spark, folder, "name_changes"))
 
 
-def late_change_report(spark, folder):
+def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that arrived after a newer change to the same key."""
     return ch.late_changes(_t(spark, folder, "name_changes"))
 
 
-def change_op_mix_by_day(spark, folder):
+def change_op_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day, distinct changes per normalised op, invalid ops together."""
     return ch.op_mix_by_day(_t(spark, folder, "name_changes"))
 
 
-def change_lag_by_day(spark, folder):
+def change_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: changes and their lag."""
     return ch.change_lag_by_day(_t(spark, folder, "name_changes"))
 
 
-def name_history_versions(spark, folder):
+def name_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's name history as validity intervals."""
     return ch.name_history_versions(_t(spark, folder, "name_changes"))
 
 
-def state_as_of(spark, folder, as_of: str | _dt.datetime = "2026-02-15 00:00:00"):
+def state_as_of(spark: SparkSession, folder: str, as_of: str | _dt.datetime = "2026-02-15 00:00:00") -> DataFrame:
     """Every key's name as of an instant, rebuilt from the change feed."""
     return ch.state_as_of(_t(spark, folder, "name_changes"), as_of)
 
 
-def top_changed_keys(spark, folder, k: int = 20):
+def top_changed_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k keys with most distinct changes."""
     return ch.top_changed_keys(_t(spark, folder, "name_changes"), k)
 
 
-def orphan_changes(spark, folder):
+def orphan_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Updates and deletes aimed at keys the target does not hold."""
     return ch.orphan_changes(_t(spark, folder, "name_changes"), _t(spark, folder, TARGET))
 
 
-def merge_preview(spark, folder):
+def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Keys and target rows per action that merging the change feed would take."""
     return ch.merge_preview(_t(spark, folder, TARGET), _t(spark, folder, "name_changes"))
 
 
-def snapshot_diff_changes(spark, folder):
+def snapshot_diff_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed changes turning the target into the fitting source rows."""
     target = _t(spark, folder, TARGET).where(F.col("id").isNotNull())
     return compare.snapshot_diff(_fitting_source(spark, folder), target)
@@ -113,11 +113,11 @@ def snapshot_diff_changes(spark, folder):
 
 # ---- copies and loads ------------------------------------------------------
 
-def _stage_target(spark, folder, run, name=TARGET):
+def _stage_target(spark: SparkSession, folder: str, run: str, name: str = TARGET) -> str:
     return stage_copy(spark, table_path(folder, name), f"{run}/{name}")
 
 
-def copy_with_letter_report(spark, folder):
+def copy_with_letter_report(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the source into a staged target and report 'h' counts from the same read."""
     run = new_run_dir(spark, "copy_with_letter_report")
     target = _stage_target(spark, folder, run)
@@ -125,14 +125,14 @@ def copy_with_letter_report(spark, folder):
                                          target, run)
 
 
-def copy_after_key(spark, folder, after: int = 299000):
+def copy_after_key(spark: SparkSession, folder: str, after: int = 299000) -> DataFrame:
     """Append source rows above a key threshold to a staged target."""
     run = new_run_dir(spark, "copy_after_key")
     target = _stage_target(spark, folder, run)
     return loads.copy_after_key(_t(spark, folder, "name_source"), _declared(spark, folder), target, run, after)
 
 
-def incremental_copy_resume(spark, folder):
+def incremental_copy_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Copy rows above the last finished run's high key into a staged target and log the run."""
     run = new_run_dir(spark, "incremental_copy_resume")
     target = f"{run}/{TARGET}"
@@ -142,14 +142,14 @@ def incremental_copy_resume(spark, folder):
                                   target, runs, run)
 
 
-def seed_source_names(spark, folder, num: int = 100_000, seed: int = 42):
+def seed_source_names(spark: SparkSession, folder: str, num: int = 100_000, seed: int = 42) -> DataFrame:
     """Append random five-letter names with new keys to a staged source."""
     run = new_run_dir(spark, "seed_source_names")
     source = _stage_target(spark, folder, run, "name_source")
     return loads.seed_names(spark, source, num, seed)
 
 
-def ensure_table_and_count(spark, folder, table: str = TARGET):
+def ensure_table_and_count(spark: SparkSession, folder: str, table: str = TARGET) -> DataFrame:
     """Count the rows of a declared table, creating it (empty) in the run folder if absent."""
     declared = _declared(spark, folder, table)
     path = table_path(folder, table)
@@ -158,31 +158,31 @@ def ensure_table_and_count(spark, folder, table: str = TARGET):
     return loads.ensure_and_count(spark, path, declared)
 
 
-def letter_report_lines(spark, folder):
+def letter_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write one text line per positive 'h' count."""
     run = new_run_dir(spark, "letter_report_lines")
     return loads.letter_report_lines(_t(spark, folder, "name_source"), f"{run}/report")
 
 
-def fan_out_copy_and_report(spark, folder):
+def fan_out_copy_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """One read feeding the full copy and the letter report; their row counts."""
     run = new_run_dir(spark, "fan_out_copy_and_report")
     return loads.fan_out_copy_and_report(_t(spark, folder, "name_source"), run)
 
 
-def apply_name_changes(spark, folder):
+def apply_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The target after merging the change feed, written as a new version."""
     run = new_run_dir(spark, "apply_name_changes")
     return loads.apply_name_changes(_t(spark, folder, TARGET), _t(spark, folder, "name_changes"), run)
 
 
-def sync_target_to_source(spark, folder):
+def sync_target_to_source(spark: SparkSession, folder: str) -> DataFrame:
     """A target version holding exactly the fitting source rows."""
     run = new_run_dir(spark, "sync_target_to_source")
     return loads.sync_target_to_source(_t(spark, folder, "name_source"), _declared(spark, folder), run)
 
 
-def load_declared_target(spark, folder, table: str = "name_scratch"):
+def load_declared_target(spark: SparkSession, folder: str, table: str = "name_scratch") -> DataFrame:
     """Load source rows into a declared table, rejecting values that do not fit."""
     run = new_run_dir(spark, "load_declared_target")
     declared = _declared(spark, folder, table)
@@ -191,32 +191,32 @@ def load_declared_target(spark, folder, table: str = "name_scratch"):
     return loads.load_declared(spark, _t(spark, folder, "name_source"), declared, path, run)
 
 
-def append_batched_twice(spark, folder):
+def append_batched_twice(spark: SparkSession, folder: str) -> DataFrame:
     """The source appended twice to an empty output, read back."""
     run = new_run_dir(spark, "append_batched_twice")
     return loads.append_twice(_t(spark, folder, "name_source"), f"{run}/output")
 
 
-def append_generated_key(spark, folder):
+def append_generated_key(spark: SparkSession, folder: str) -> DataFrame:
     """Names appended with keys the output assigns; rows and distinct keys."""
     run = new_run_dir(spark, "append_generated_key")
     return loads.append_generated_key(_t(spark, folder, "name_source"), f"{run}/output")
 
 
-def validate_against_declared(spark, folder, table: str = TARGET):
+def validate_against_declared(spark: SparkSession, folder: str, table: str = TARGET) -> DataFrame:
     """Source rows a declared table would reject, quarantined with the reason."""
     run = new_run_dir(spark, "validate_against_declared")
     return loads.validate_against_declared(_t(spark, folder, "name_source"), _declared(spark, folder, table),
                                            f"{run}/quarantine")
 
 
-def export_key_ranges(spark, folder, width: int = 1_000_000):
+def export_key_ranges(spark: SparkSession, folder: str, width: int = 1_000_000) -> DataFrame:
     """The source written in folders by equal-width key range, read back."""
     run = new_run_dir(spark, "export_key_ranges")
     return loads.export_key_ranges(_t(spark, folder, "name_source"), f"{run}/by_range", width)
 
 
-def dedupe_target(spark, folder):
+def dedupe_target(spark: SparkSession, folder: str) -> DataFrame:
     """A target version holding each distinct row once."""
     run = new_run_dir(spark, "dedupe_target")
     return loads.dedupe_target(_t(spark, folder, TARGET), run)
@@ -224,30 +224,30 @@ def dedupe_target(spark, folder):
 
 # ---- comparisons -----------------------------------------------------------
 
-def reconcile_source_target(spark, folder):
+def reconcile_source_target(spark: SparkSession, folder: str) -> DataFrame:
     """Every key that differs between source and target, classified."""
     return compare.reconcile(_t(spark, folder, "name_source"), _t(spark, folder, TARGET))
 
 
-def range_diff_counts(spark, folder, width: int = 1_000_000):
+def range_diff_counts(spark: SparkSession, folder: str, width: int = 1_000_000) -> DataFrame:
     """Per key range: rows only in the source, only in the target, and shared."""
     return compare.range_diff_counts(_t(spark, folder, "name_source"), _t(spark, folder, TARGET), width)
 
 
-def target_duplicate_rows(spark, folder):
+def target_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Target rows present more than once."""
     return compare.duplicate_rows(_t(spark, folder, TARGET))
 
 
 # ---- key ranges and scans --------------------------------------------------
 
-def filter_key_range(spark, folder, lo: int = 1000, hi: int = 200000):
+def filter_key_range(spark: SparkSession, folder: str, lo: int = 1000, hi: int = 200000) -> DataFrame:
     """Source rows with lo <= id < hi."""
     src = _t(spark, folder, "name_source")
     return src.where(key_range.range_condition(F.col("id"), int(lo), int(hi)))
 
 
-def project_name_column(spark, folder, position: int = 2):
+def project_name_column(spark: SparkSession, folder: str, position: int = 2) -> DataFrame:
     """One source column chosen by its position (from 1)."""
     src = _t(spark, folder, "name_source")
     if not 1 <= int(position) <= len(src.columns):
@@ -255,27 +255,27 @@ def project_name_column(spark, folder, position: int = 2):
     return src.select(src.columns[int(position) - 1])
 
 
-def adaptive_key_ranges(spark, folder, max_rows: int = 50_000):
+def adaptive_key_ranges(spark: SparkSession, folder: str, max_rows: int = 50_000) -> DataFrame:
     """Key ranges halved until each holds at most max_rows rows."""
     return ranges.adaptive_key_ranges(_t(spark, folder, "name_source"), max_rows)
 
 
-def equal_count_ranges(spark, folder, n: int = 16):
+def equal_count_ranges(spark: SparkSession, folder: str, n: int = 16) -> DataFrame:
     """n key ranges holding equal row counts."""
     return ranges.equal_count_ranges(_t(spark, folder, "name_source"), n)
 
 
-def approx_key_quantiles(spark, folder):
+def approx_key_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of the source key."""
     return ranges.approx_key_quantiles(_t(spark, folder, "name_source"))
 
 
-def key_range_scan(spark, folder, table: str = TARGET, n_ranges: int | None = None):
+def key_range_scan(spark: SparkSession, folder: str, table: str = TARGET, n_ranges: int | None = None) -> DataFrame:
     """A table read as disjoint key ranges; rows with a NULL key dropped."""
     return key_range.scan_key_ranges(_t(spark, folder, table), "id", n_ranges)
 
 
-def parameterized_scan(spark, folder, after: int = 299000, op: str = "update"):
+def parameterized_scan(spark: SparkSession, folder: str, after: int = 299000, op: str = "update") -> DataFrame:
     """Change-feed rows above a key with an exact op, values bound by name."""
     text = "SELECT * FROM name_changes WHERE id > :after AND op = :op"
     return queries.parameterized_scan(spark, text, "name_changes", _t(spark, folder, "name_changes"),
@@ -290,94 +290,94 @@ GROUP BY lower(trim(c.op))
 """
 
 
-def sql_query_rows(spark, folder, query: str = SQL_QUERY_DEFAULT, params: dict | None = None):
+def sql_query_rows(spark: SparkSession, folder: str, query: str = SQL_QUERY_DEFAULT, params: dict | None = None) -> DataFrame:
     """Caller SELECT text over the registered tables with bound values."""
     tables = {name: _t(spark, folder, name) for name in NAME_TABLES}
     values = {"since": _dt.datetime(2026, 1, 1)} if params is None else params
     return queries.sql_query_rows(spark, query, tables, values)
 
 
-def key_bounds(spark, folder):
+def key_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Least and greatest source key."""
     return key_range.key_bounds(_t(spark, folder, "name_source"))
 
 
-def row_counts(spark, folder):
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every table."""
     return profile.row_counts({name: _t(spark, folder, name) for name in NAME_TABLES})
 
 
-def key_range_buckets(spark, folder, width: int | None = 1_000_000, fraction: float | None = None):
+def key_range_buckets(spark: SparkSession, folder: str, width: int | None = 1_000_000, fraction: float | None = None) -> DataFrame:
     """Rows per equal-width key range."""
     return ranges.key_range_buckets(_t(spark, folder, "name_source"), "id", width, fraction)
 
 
-def key_gap_report(spark, folder):
+def key_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of missing keys between present keys."""
     return ranges.key_gaps(_t(spark, folder, "name_source"))
 
 
-def letter_counts_by_bucket(spark, folder, width: int = 1_000_000):
+def letter_counts_by_bucket(spark: SparkSession, folder: str, width: int = 1_000_000) -> DataFrame:
     """Per key range: rows and lowercase 'h' occurrences."""
     return ranges.letter_counts_by_bucket(_t(spark, folder, "name_source"), width=width)
 
 
 # ---- names -----------------------------------------------------------------
 
-def column_profile(spark, folder):
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs, distinct values and lengths of every source and target column."""
     return profile.column_profile({"name_source": _t(spark, folder, "name_source"),
                                    TARGET: _t(spark, folder, TARGET)})
 
 
-def count_letter(spark, folder, letter: str = "h"):
+def count_letter(spark: SparkSession, folder: str, letter: str = "h") -> DataFrame:
     """Per source row, the count of one character."""
     return profile.count_letter(_t(spark, folder, "name_source"), letter)
 
 
-def filter_positive_counts(spark, folder):
+def filter_positive_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows whose name holds lowercase 'h'."""
     return profile.positive_h_counts(_t(spark, folder, "name_source"))
 
 
-def letter_histogram(spark, folder):
+def letter_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each code point across all names."""
     return profile.letter_histogram(_t(spark, folder, "name_source"))
 
 
-def name_length_histogram(spark, folder):
+def name_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per name length."""
     return profile.name_length_histogram(_t(spark, folder, "name_source"))
 
 
-def top_names(spark, folder, k: int = 20):
+def top_names(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent exact names."""
     return profile.top_names(_t(spark, folder, "name_source"), k)
 
 
-def normalized_name_duplicates(spark, folder):
+def normalized_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Names that differ only in case, surrounding spaces or composition."""
     return profile.normalized_name_duplicates(_t(spark, folder, "name_source"))
 
 
-def split_name_words(spark, folder):
+def split_name_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word of each name."""
     return profile.split_name_words(_t(spark, folder, "name_source"))
 
 
-def upper_case_names(spark, folder):
+def upper_case_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each name in full upper case."""
     return profile.upper_case_names(_t(spark, folder, "name_source"))
 
 
-def non_ascii_names(spark, folder):
+def non_ascii_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names with characters outside ASCII."""
     return profile.non_ascii_names(_t(spark, folder, "name_source"))
 
 
 # ---- sketches and samples --------------------------------------------------
 
-def approx_distinct_names(spark, folder):
+def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct names in the source and the change feed."""
     parts = [sketches.approx_distinct(_t(spark, folder, name), "first_name")
              .select(F.lit(name).alias("table_name"), F.col("approx_distinct").cast("bigint"))
@@ -385,44 +385,44 @@ def approx_distinct_names(spark, folder):
     return parts[0].unionAll(parts[1])
 
 
-def approx_hot_keys(spark, folder):
+def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys taking a large share of the change feed, from one bounded-memory pass."""
     return sketches.heavy_hitters(_t(spark, folder, "name_changes"))
 
 
-def sample_source_rows(spark, folder, fraction: float = 0.01, seed: int = 42):
+def sample_source_rows(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of source rows."""
     return sketches.sample_rows(_t(spark, folder, "name_source"), fraction, seed)
 
 
-def approx_name_length_quantiles(spark, folder):
+def approx_name_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of name length."""
     return sketches.approx_length_quantiles(_t(spark, folder, "name_source"))
 
 
-def approx_changes_per_day(spark, folder):
+def approx_changes_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct changes per arrival day."""
     return sketches.approx_changes_per_day(_t(spark, folder, "name_changes"))
 
 
 # ---- run log ---------------------------------------------------------------
 
-def run_log_summary(spark, folder):
+def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: outcomes, rows written and key reached."""
     return runlog.run_log_summary(_t(spark, folder, "copy_runs"))
 
 
-def stopped_runs(spark, folder):
+def stopped_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that never finished, with their restart key."""
     return runlog.stopped_runs(_t(spark, folder, "copy_runs"))
 
 
-def copy_run_throughput(spark, folder):
+def copy_run_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per second of finished copy runs per job."""
     return runlog.copy_run_throughput(_t(spark, folder, "copy_runs"))
 
 
-def copy_backlog(spark, folder):
+def copy_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """What the next incremental copy would take: rows above the watermark, fitting or not."""
     runs = _t(spark, folder, "copy_runs")
     watermark = runlog.copy_watermark(runs)
@@ -437,6 +437,6 @@ def copy_backlog(spark, folder):
     ).select(watermark.alias("watermark"), "n_pending", "n_fitting", "n_rejected", "first_key", "last_key")
 
 
-def run_duration_stats(spark, folder):
+def run_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Duration statistics of finished runs per job and status."""
     return runlog.run_duration_stats(_t(spark, folder, "copy_runs"))
