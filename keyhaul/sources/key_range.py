@@ -82,6 +82,13 @@ def scan_key_ranges(df: DataFrame, key: str = "id", n_ranges: int | None = None,
     return reduce(DataFrame.unionAll, parts)
 
 
+def jdbc_range_predicates(key: str, lo: int, hi: int, n_ranges: int, quote: str = '"') -> list[str]:
+    """One WHERE clause per half-open key range covering ``[lo, hi]``; bounds are integers we computed."""
+    qkey = f"{quote}{key}{quote}"
+    return [f"{qkey} >= {int(s)}" + ("" if e is None else f" AND {qkey} < {int(e)}")
+            for s, e in plan_ranges(int(lo), int(hi), n_ranges)]
+
+
 def read_jdbc_key_ranges(spark: SparkSession, url: str, table: str, key: str = "id",
                          n_ranges: int = 8, properties: dict[str, str] | None = None,
                          quote: str = '"') -> DataFrame:
@@ -98,7 +105,5 @@ def read_jdbc_key_ranges(spark: SparkSession, url: str, table: str, key: str = "
     row = spark.read.jdbc(url, bounds_sql, properties=props).first()
     if row is None or row[0] is None:
         return spark.read.jdbc(url, table, properties=props).where(F.lit(False))
-    lo, hi = int(row[0]), int(row[1])
-    predicates = [f"{qkey} >= {s}" + ("" if e is None else f" AND {qkey} < {e}")
-                  for s, e in plan_ranges(lo, hi, n_ranges)]
+    predicates = jdbc_range_predicates(key, int(row[0]), int(row[1]), n_ranges, quote)
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)

@@ -27,10 +27,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def register_tables(spark: SparkSession, folder: str, names=NAME_TABLES) -> list[str]:
-    """Register each table of ``folder`` as a temporary view under its own name."""
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
-    return list(names)

@@ -207,3 +207,12 @@ def test_equal_count_ranges_with_repeated_keys(spark):
     expected = [(k, ordered[k * total // 10], ordered[(k + 1) * total // 10 - 1],
                  (k + 1) * total // 10 - k * total // 10) for k in range(10)]
     assert got == expected
+
+
+def test_jdbc_range_predicates_are_half_open_and_cover_the_span():
+    from keyhaul.sources.key_range import jdbc_range_predicates
+
+    assert jdbc_range_predicates("id", 0, 9, 3) == [
+        '"id" >= 0 AND "id" < 4', '"id" >= 4 AND "id" < 8', '"id" >= 8']
+    assert jdbc_range_predicates("id", 7, 7, 4) == ['"id" >= 7']
+    assert jdbc_range_predicates("id", -(2 ** 63), 2 ** 63 - 1, 2)[-1] == '"id" >= 0'
