@@ -137,7 +137,13 @@ def name_history_versions(changes: DataFrame, block_unit: str = "hour",
 
 
 def state_as_of(changes: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
-    """Every id's name as of ``as_of``: the last valid change at or before it, deletes absent."""
+    """Every id's name as of ``as_of``: the last valid change at or before it, deletes absent.
+
+    ``as_of`` is a wall-clock instant, like the feed's timestamps; a
+    ``datetime`` is taken as written, whatever the session's time zone.
+    """
+    if isinstance(as_of, _dt.datetime):
+        as_of = as_of.replace(tzinfo=None).isoformat(sep=" ")
     cutoff = F.lit(as_of).cast("timestamp_ntz")
     w = (valid_changes(changes).where(F.col("changed_at") <= cutoff)
          .groupBy("id").agg(winner().alias("w")))

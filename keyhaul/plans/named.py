@@ -285,7 +285,7 @@ def parameterized_scan(spark: SparkSession, folder: str, after: int = 299000, op
 SQL_QUERY_DEFAULT = """
 SELECT lower(trim(c.op)) AS op, count(*) AS n_changes, count(DISTINCT c.id) AS n_keys
 FROM name_changes c
-WHERE c.changed_at >= :since
+WHERE c.changed_at >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY lower(trim(c.op))
 """
 
@@ -293,7 +293,7 @@ GROUP BY lower(trim(c.op))
 def sql_query_rows(spark: SparkSession, folder: str, query: str = SQL_QUERY_DEFAULT, params: dict | None = None) -> DataFrame:
     """Caller SELECT text over the registered tables with bound values."""
     tables = {name: _t(spark, folder, name) for name in NAME_TABLES}
-    values = {"since": _dt.datetime(2026, 1, 1)} if params is None else params
+    values = {"since": "2026-01-01 00:00:00"} if params is None else params
     return queries.sql_query_rows(spark, query, tables, values)
 
 
