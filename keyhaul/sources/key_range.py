@@ -67,7 +67,10 @@ def scan_key_ranges(df: DataFrame, key: str = "id", n_ranges: int | None = None,
 
     Over files every range scan plans a task per file split and skips the
     row groups outside its range, so a few ranges (``FILE_RANGES`` by
-    default) are enough: parallelism already comes from the splits.
+    default) are enough: parallelism already comes from the splits. The
+    skipping needs files written in key order (as appends of a serial key
+    are); for a table that is not, each range reads every row group, and
+    ``n_ranges=1`` avoids reading it more than once.
     """
     bounds = key_bounds(df, key).first()
     if bounds is None or bounds.min_key is None:
