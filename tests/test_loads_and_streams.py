@@ -228,3 +228,21 @@ def test_command_line_runs_a_job_into_a_new_folder(spark, data_dir, scratch):
     assert [r.rank for r in got] == [1, 2, 3]
     with pytest.raises(Exception):
         main(["top_changed_keys", os.path.join(data_dir, "sf0.001"), f"{scratch}/top"])
+
+
+def test_hot_key_alerts_find_a_burst(spark, scratch):
+    # A made-up feed: key 42 changes 25 times between 10:20 and 10:29, key 7 only 19 times.
+    t = dt.datetime(2026, 3, 8, 10, 20)
+    burst = [(i, 42, "update", f"n{i}", t + dt.timedelta(seconds=20 * i), t + dt.timedelta(seconds=20 * i + 1))
+             for i in range(25)]
+    calm = [(100 + i, 7, "update", "c", t + dt.timedelta(seconds=25 * i), t + dt.timedelta(seconds=25 * i + 1))
+            for i in range(19)]
+    rows = burst + calm + [burst[3]]
+    src = f"{scratch}/feed"
+    spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.parquet(src)
+    run = jobs.StreamRun(checkpoint=f"{scratch}/cp", out_dir=f"{scratch}/out")
+    stream = jobs.read_stream(spark, src, CHANGE_SCHEMA).where(F.col("id").isNotNull())
+    jobs.window_counts_stream(stream, run, "10 minutes", by=["id"]).awaitTermination()
+    final = jobs.final_window_counts(spark, run.out_dir, ["id"])
+    alerts = {tuple(r) for r in final.where("n_changes >= 20").collect()}
+    assert alerts == {(dt.datetime(2026, 3, 8, 10, 20), 42, 25)}
