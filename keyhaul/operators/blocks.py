@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyhaul.functions.keys import floor_div
-
 def ntz_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
 
@@ -91,10 +89,18 @@ def with_time_blocks(df: DataFrame, by: list[str], ts: str, unit: str = "hour",
             .drop("_step"))
 
 
-def key_block(key: str | Column, size: int) -> Column:
-    """Bucket of an integer key holding at most ``size`` distinct keys."""
-    key = F.col(key) if isinstance(key, str) else key
-    return floor_div(key, F.lit(int(size)))
+def with_rank_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, out: str = "_block") -> DataFrame:
+    """Add ``out``: the number of the key range a row falls in, ranges holding about
+    ``rows_per_block`` rows each and numbered in key order.
+
+    Range partitioning samples the keys, so the ranges follow the data
+    whatever its distribution (dense, sparse or clustered); equal keys share
+    a range. The number of ranges is rows / ``rows_per_block``, so a summary
+    with one row per range stays small.
+    """
+    n = df.count()
+    parts = max(1, -(-n // int(rows_per_block)))
+    return df.repartitionByRange(parts, key).withColumn(out, F.spark_partition_id().cast("bigint"))
 
 
 def prior_max(df: DataFrame, by: list[str], order: str, value: str, block: str,

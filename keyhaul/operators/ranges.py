@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from keyhaul.functions.keys import floor_div, floor_div_diff
 from keyhaul.functions.letters import h_count
-from keyhaul.operators.blocks import key_block, next_row
+from keyhaul.operators.blocks import next_row, with_rank_blocks
 from keyhaul.sources.key_range import key_bounds
 
-# Keys per block for ordered passes over a key column; a block never holds
-# more rows than this when keys are distinct.
-KEY_BLOCK_SIZE = 1 << 16
+# Rows per key range in ordered passes over a key column.
+ROWS_PER_BLOCK = 1_000_000
 
 _DEC = "decimal(38,0)"
 
@@ -80,15 +79,16 @@ def letter_counts_by_bucket(df: DataFrame, key: str = "id", name: str = "first_n
                  F.coalesce(F.sum(h), F.lit(0)).cast("bigint").alias("h_total")))
 
 
-def key_gaps(df: DataFrame, key: str = "id", block_size: int = KEY_BLOCK_SIZE) -> DataFrame:
+def key_gaps(df: DataFrame, key: str = "id", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Every run of missing keys between present keys: ``gap_start, gap_end, n_missing``.
 
-    Each distinct key is paired with the next greater key. Keys are cut into
-    blocks of ``block_size`` consecutive values, so no task orders more than
-    ``block_size`` keys; only the per-block first keys are ordered globally.
+    Each distinct key is paired with the next greater key. The distinct keys
+    are range-partitioned into blocks of about ``rows_per_block`` keys; a
+    window pairs keys inside each block, and only the first key of each
+    block is ordered across blocks.
     """
-    keys = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k")).distinct()
-            .withColumn("_block", key_block("k", block_size)))
+    keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k")).distinct()
+    keys = with_rank_blocks(keys, "k", rows_per_block)
     paired = next_row(keys, by=[], order=["k"], carry=[], block="_block", out="_next")
     nxt = F.col("_next.k")
     return (paired.where(nxt.isNotNull() & (nxt.cast(_DEC) > F.col("k").cast(_DEC) + 1))
@@ -97,7 +97,7 @@ def key_gaps(df: DataFrame, key: str = "id", block_size: int = KEY_BLOCK_SIZE) -
 
 
 def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
-                       block_size: int = KEY_BLOCK_SIZE) -> DataFrame:
+                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Cut the ascending keys into ``n`` ranges of equal row counts.
 
     With N keys numbered 0..N-1 in order, range k holds numbers
@@ -105,16 +105,17 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
     ceil((r+1)*n/N) - 1. Rows are first counted per distinct key (combined
     map-side, so a repeated key costs one row per partition), each key gets
     the interval of numbers its rows take, from a window over the distinct
-    keys of its block plus the counts of all earlier blocks, and each key
-    then counts toward every range its interval overlaps.
+    keys of its block (a key range of about ``rows_per_block`` distinct
+    keys, from range partitioning) plus the counts of all earlier blocks,
+    and each key then counts toward every range its interval overlaps.
     """
     if int(n) < 1:
         raise ValueError("n must be at least 1")
     parts = F.lit(int(n))
-    keyed = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
-             .withColumn("_block", key_block("k", block_size))
-             .groupBy("_block", "k").agg(F.count(F.lit(1)).alias("c")))
-    total = keyed.agg(F.sum("c")).scalar()
+    counted = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
+               .groupBy("k").agg(F.count(F.lit(1)).alias("c")))
+    total = counted.agg(F.sum("c")).scalar()
+    keyed = with_rank_blocks(counted, "k", rows_per_block)
     inside = Window.partitionBy("_block").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_before", F.coalesce(F.sum("c").over(inside), F.lit(0)))
     offsets = (keyed.groupBy("_block").agg(F.sum("c").alias("_n"))

@@ -150,7 +150,7 @@ def test_equal_count_ranges_match_sorting(spark, n):
     rnd = random.Random(n)
     keys = rnd.sample(range(-10 ** 6, 10 ** 9), 700)
     df = spark.createDataFrame([(k, None) for k in keys], SCHEMA).repartition(4)
-    got = sorted(tuple(r) for r in ranges.equal_count_ranges(df, n=n, block_size=1 << 20).collect())
+    got = sorted(tuple(r) for r in ranges.equal_count_ranges(df, n=n, rows_per_block=50).collect())
     ordered, total = sorted(keys), len(keys)
     expected = []
     for k in range(n):
@@ -163,7 +163,7 @@ def test_equal_count_ranges_match_sorting(spark, n):
 def test_key_gaps_match_neighbours(spark):
     keys = [1, 2, 3, 7, 8, 20, 20, 21, 100000, 5_000_000_000]
     df = spark.createDataFrame([(k, None) for k in keys] + [(None, "x")], SCHEMA)
-    got = sorted(tuple(r) for r in ranges.key_gaps(df, block_size=16).collect())
+    got = sorted(tuple(r) for r in ranges.key_gaps(df, rows_per_block=3).collect())
     distinct = sorted(set(keys))
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(distinct, distinct[1:]) if b > a + 1]
     assert got == expected
