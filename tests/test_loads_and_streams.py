@@ -246,3 +246,10 @@ def test_hot_key_alerts_find_a_burst(spark, scratch):
     final = jobs.final_window_counts(spark, run.out_dir, ["id"])
     alerts = {tuple(r) for r in final.where("n_changes >= 20").collect()}
     assert alerts == {(dt.datetime(2026, 3, 8, 10, 20), 42, 25)}
+
+
+def test_ensure_table_creates_an_absent_declared_table(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    assert named.ensure_table_and_count(spark, folder, table="name_scratch").first().n_rows == 0
+    assert named.ensure_table_and_count(spark, folder).first().n_rows == spark.read.parquet(
+        f"{folder}/name_target.parquet").count()
