@@ -89,16 +89,18 @@ def with_time_blocks(df: DataFrame, by: list[str], ts: str, unit: str = "hour",
             .drop("_step"))
 
 
-def with_rank_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, out: str = "_block") -> DataFrame:
+def with_rank_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, out: str = "_block",
+                     n_rows: int | None = None) -> DataFrame:
     """Add ``out``: the number of the key range a row falls in, ranges holding about
     ``rows_per_block`` rows each and numbered in key order.
 
     Range partitioning samples the keys, so the ranges follow the data
     whatever its distribution (dense, sparse or clustered); equal keys share
     a range. The number of ranges is rows / ``rows_per_block``, so a summary
-    with one row per range stays small.
+    with one row per range stays small. ``n_rows`` saves a count when the
+    caller already knows it.
     """
-    n = df.count()
+    n = df.count() if n_rows is None else int(n_rows)
     parts = max(1, -(-n // int(rows_per_block)))
     return df.repartitionByRange(parts, key).withColumn(out, F.spark_partition_id().cast("bigint"))
 

@@ -114,8 +114,11 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
     parts = F.lit(int(n))
     counted = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
                .groupBy("k").agg(F.count(F.lit(1)).alias("c")))
-    total = counted.agg(F.sum("c")).scalar()
-    keyed = with_rank_blocks(counted, "k", rows_per_block)
+    sizes = counted.agg(F.count(F.lit(1)).alias("keys"), F.sum("c").alias("rows")).first()
+    if not sizes.keys:
+        return df.sparkSession.createDataFrame([], "range_no int, first_key bigint, last_key bigint, n_rows bigint")
+    total = F.lit(int(sizes.rows))
+    keyed = with_rank_blocks(counted, "k", rows_per_block, n_rows=sizes.keys)
     inside = Window.partitionBy("_block").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_before", F.coalesce(F.sum("c").over(inside), F.lit(0)))
     offsets = (keyed.groupBy("_block").agg(F.sum("c").alias("_n"))

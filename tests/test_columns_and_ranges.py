@@ -216,3 +216,11 @@ def test_jdbc_range_predicates_are_half_open_and_cover_the_span():
         '"id" >= 0 AND "id" < 4', '"id" >= 4 AND "id" < 8', '"id" >= 8']
     assert jdbc_range_predicates("id", 7, 7, 4) == ['"id" >= 7']
     assert jdbc_range_predicates("id", -(2 ** 63), 2 ** 63 - 1, 2)[-1] == '"id" >= 0'
+
+
+def test_range_jobs_on_an_empty_table(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert ranges.equal_count_ranges(empty, n=4).count() == 0
+    assert ranges.adaptive_key_ranges(empty).count() == 0
+    assert ranges.key_gaps(empty).count() == 0
+    assert ranges.key_range_buckets(empty).count() == 0
