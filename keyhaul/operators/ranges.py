@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from keyhaul.functions.keys import floor_div, floor_div_diff
 from keyhaul.functions.letters import h_count
 from keyhaul.operators.blocks import next_row, with_rank_blocks
-from keyhaul.sources.key_range import key_bounds
 
 # Rows per key range in ordered passes over a key column.
 ROWS_PER_BLOCK = 1_000_000
@@ -147,47 +146,46 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
                  F.sum(overlap).cast("bigint").alias("n_rows")))
 
 
-def _halving_counts(span: int, max_depth: int, stop_width: int, emit_start: bool):
-    """A mapInPandas function: per batch, the row count of every node of the
-    halving tree that the batch's rows pass through.
+def _halving_counts(span: int, max_depth: int, max_rows: int):
+    """A mapInPandas function over key-range partitions: the row count of every
+    node of the halving tree below [0, ``span``) that the partition's rows reach.
 
-    Each row carries its key offset ``k`` and the node it starts in
-    (``lo``, ``hi``, ``depth``, as offsets from the least key; the root is
-    [0, ``span``) at depth 0). Keys are sorted once; because the tree
-    preserves key order, the rows of one node are a contiguous run at every
-    level, so each level is counted with array comparisons instead of a
-    group-by. A row stops descending in a node no wider than
-    ``stop_width``; the start node itself is emitted only if ``emit_start``.
+    The keys (offsets from the least key) of one range partition are sorted
+    together; because the tree preserves key order, the rows of a node are a
+    contiguous run at every level. A node lying wholly within the
+    partition's least and greatest key holds only this partition's rows, so
+    its count is exact here: rows stop in it as soon as it needs no split.
+    Nodes crossing the partition's edges (at most two per level) continue
+    down, and their partial counts are summed across partitions by Spark.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            batch = batch.sort_values("k", kind="stable")
-            off = batch["k"].to_numpy(dtype=np.int64)
-            node_lo = batch["lo"].to_numpy(dtype=np.int64)
-            node_hi = batch["hi"].to_numpy(dtype=np.int64)
-            depth = batch["depth"].to_numpy(dtype=np.int64)
-            parent_lo, parent_hi = node_lo.copy(), node_hi.copy()
-            frames = []
-            for level in range(max_depth + 1):
-                if level or emit_start:
-                    starts = np.flatnonzero(np.r_[True, node_lo[1:] != node_lo[:-1]])
-                    counts = np.diff(np.r_[starts, off.size])
-                    frames.append(pd.DataFrame({
-                        "depth": depth[starts].astype(np.int32), "lo": node_lo[starts], "hi": node_hi[starts],
-                        "plo": parent_lo[starts], "phi": parent_hi[starts], "n": counts.astype(np.int64)}))
-                wide = (node_hi - node_lo) > max(1, stop_width)
-                if not wide.any():
-                    break
-                off, node_lo, node_hi, depth = off[wide], node_lo[wide], node_hi[wide], depth[wide] + 1
-                parent_lo, parent_hi = node_lo, node_hi
-                mid = node_lo + (node_hi - node_lo) // 2
-                left = off < mid
-                node_lo, node_hi = np.where(left, node_lo, mid), np.where(left, mid, node_hi)
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
+        parts = [b["k"].to_numpy(dtype=np.int64) for b in batches]
+        off = np.sort(np.concatenate(parts)) if parts else np.empty(0, dtype=np.int64)
+        if off.size == 0:
+            return
+        low, high = off[0], off[-1]
+        node_lo = np.zeros(off.size, dtype=np.int64)
+        node_hi = np.full(off.size, span, dtype=np.int64)
+        parent_lo, parent_hi = node_lo.copy(), node_hi.copy()
+        frames = []
+        for depth in range(max_depth + 1):
+            starts = np.flatnonzero(np.r_[True, node_lo[1:] != node_lo[:-1]])
+            counts = np.diff(np.r_[starts, off.size])
+            frames.append(pd.DataFrame({
+                "depth": np.full(starts.size, depth, dtype=np.int32), "lo": node_lo[starts],
+                "hi": node_hi[starts], "plo": parent_lo[starts], "phi": parent_hi[starts],
+                "n": counts.astype(np.int64)}))
+            inside = (node_lo >= low) & (node_hi - 1 <= high)
+            go = ((node_hi - node_lo) > 1) & (~inside | (np.repeat(counts, counts) > max_rows))
+            if not go.any():
+                break
+            off, node_lo, node_hi = off[go], node_lo[go], node_hi[go]
+            parent_lo, parent_hi = node_lo, node_hi
+            mid = node_lo + (node_hi - node_lo) // 2
+            left = off < mid
+            node_lo, node_hi = np.where(left, node_lo, mid), np.where(left, mid, node_hi)
+        yield pd.concat(frames, ignore_index=True)
 
     return run
 
@@ -195,60 +193,39 @@ def _halving_counts(span: int, max_depth: int, stop_width: int, emit_start: bool
 _NODE_SCHEMA = "depth int, lo bigint, hi bigint, plo bigint, phi bigint, n bigint"
 
 
-def _node_counts(rows: DataFrame, fn) -> DataFrame:
-    return (rows.mapInPandas(fn, _NODE_SCHEMA)
-            .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")))
-
-
-def adaptive_key_ranges(df: DataFrame, max_rows: int = 50_000, key: str = "id") -> DataFrame:
+def adaptive_key_ranges(df: DataFrame, max_rows: int = 50_000, key: str = "id",
+                        rows_per_partition: int = 2_000_000) -> DataFrame:
     """Halve key ranges until none holds more than ``max_rows`` rows (or is one key wide).
 
     The tree starts at [min_key, max_key + 1) and splits [lo, hi) at
-    floor((lo + hi) / 2). Each partition walks its rows down the tree with
-    vectorised numpy and emits, per batch, the row count of every node
-    visited; Spark sums the counts per node. A node can only need splitting
-    when its parent did, so the final ranges are the nodes that need no
-    split and whose parent did (or the root), found with one join on the
-    node table.
-
-    Rows stop descending in nodes no wider than ``max_rows``: with distinct
-    keys such a node cannot hold more rows than that, so the walk ends about
-    log2(max_rows) levels above the leaves and emits few nodes. Repeated
-    keys can still overfill such a node; its rows are found with an
-    equi-join on ``max_rows``-wide key blocks (a node spans at most two)
-    and walked on from that node in a second pass. Only non-empty ranges are
-    returned.
+    floor((lo + hi) / 2). The keys are range-partitioned into partitions of
+    about ``rows_per_partition`` rows, and each partition walks its keys down
+    the tree with vectorised numpy, stopping as soon as a node lying within
+    the partition needs no split (its count there is exact); Spark sums the
+    counts per node. The work therefore follows the final ranges, not the
+    key span, for dense, sparse or repeated keys alike. A node can only need
+    splitting when its parent did, so the final ranges are the nodes that
+    need no split and whose parent did (or the root), found with one join on
+    the node table. Only non-empty ranges are returned.
     """
     if int(max_rows) < 1:
         raise ValueError("max_rows must be at least 1")
     spark = df.sparkSession
-    width = int(max_rows)
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
-    bounds = key_bounds(keys, "k").first()
+    bounds = keys.agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     schema = "range_start bigint, range_end bigint, n_rows bigint"
-    if bounds is None or bounds.min_key is None:
+    if bounds is None or bounds.lo is None:
         return spark.createDataFrame([], schema)
-    lo, span = int(bounds.min_key), int(bounds.max_key) - int(bounds.min_key) + 1
+    lo, span = int(bounds.lo), int(bounds.hi) - int(bounds.lo) + 1
     if span >= 1 << 63:
         raise ValueError("the key span must be below 2**63")
     depth = max(0, (span - 1).bit_length())
-    offsets = keys.select((F.col("k") - F.lit(lo)).alias("k"))
-    roots = offsets.select("k", F.lit(0).cast("bigint").alias("lo"), F.lit(span).cast("bigint").alias("hi"),
-                           F.lit(0).alias("depth"))
+    partitions = max(1, -(-int(bounds.n) // int(rows_per_partition)))
+    offsets = keys.select((F.col("k") - F.lit(lo)).alias("k")).repartitionByRange(partitions, "k")
+    nodes = (offsets.mapInPandas(_halving_counts(span, depth, int(max_rows)), _NODE_SCHEMA)
+             .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")))
     wide = (F.col("hi") - F.col("lo")) > 1
-    nodes = _node_counts(roots, _halving_counts(span, depth, width, emit_start=True))
-    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(width)) & wide).checkpoint()
-    overfull = nodes.where(F.col("split") & ((F.col("hi") - F.col("lo")) <= F.lit(width)))
-    if not overfull.isEmpty():
-        blocks = F.array_distinct(F.array(floor_div(F.col("lo"), F.lit(width)),
-                                          floor_div(F.col("hi") - 1, F.lit(width))))
-        spans = overfull.select("lo", "hi", "depth", F.explode(blocks).alias("_b"))
-        inside = (offsets.withColumn("_b", floor_div(F.col("k"), F.lit(width)))
-                  .join(spans, on="_b")
-                  .where((F.col("k") >= F.col("lo")) & (F.col("k") < F.col("hi")))
-                  .select("k", "lo", "hi", "depth"))
-        deeper = _node_counts(inside, _halving_counts(span, depth, 1, emit_start=False))
-        nodes = nodes.unionByName(deeper.withColumn("split", (F.col("n_rows") > F.lit(width)) & wide))
+    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide)
     parents = nodes.where("split").select(
         (F.col("depth") + 1).alias("depth"), F.col("lo").alias("plo"), F.col("hi").alias("phi"))
     under_split = nodes.where(~F.col("split") & (F.col("depth") > 0)).join(

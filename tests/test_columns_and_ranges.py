@@ -140,7 +140,7 @@ def test_adaptive_ranges_match_recursive_halving(spark, seed):
     rnd = random.Random(seed)
     keys = [rnd.randint(-1000, 5000) for _ in range(600)] + [42] * 30 + [3_000_000_000 + i for i in range(5)]
     df = spark.createDataFrame([(k, None) for k in keys], SCHEMA).repartition(3)
-    got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=25).collect())
+    got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=25, rows_per_partition=90).collect())
     assert got == _halving(keys, 25)
     assert sum(r[2] for r in got) == len(keys)
 
@@ -182,10 +182,11 @@ def test_random_names_are_repeatable_and_uniform(spark):
     assert other != {n for i, n in a if i <= 200}
 
 
-@pytest.mark.parametrize("keys,max_rows", [([5] * 100, 10), ([1, 2, 3] * 40 + [10 ** 6], 30), (list(range(200)), 7)])
+@pytest.mark.parametrize("keys,max_rows", [([5] * 100, 10), ([1, 2, 3] * 40 + [10 ** 6], 30), (list(range(200)), 7),
+                                           ([random.Random(9).randrange(-(2 ** 62), 2 ** 62) for _ in range(300)], 4)])
 def test_adaptive_ranges_edge_keys(spark, keys, max_rows):
     df = spark.createDataFrame([(k, None) for k in keys], SCHEMA).repartition(2)
-    got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=max_rows).collect())
+    got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=max_rows, rows_per_partition=17).collect())
     assert got == _halving(keys, max_rows)
 
 
