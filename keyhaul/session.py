@@ -45,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
-            # DataFrame.checkpoint() writes below the context's folder.
+            # Keep the context in step, so checkpoint() in callers writes there too.
             spark.sparkContext.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
