@@ -48,3 +48,11 @@ def test_ordered_passes_partition_by_block(spark, small):
     plan = physical(named.late_change_report(spark, small))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_block" in line for line in windows)
+
+
+def test_sketches_shuffle_summaries_not_rows(spark, small):
+    per_day = physical(named.approx_changes_per_day(spark, small))
+    assert "hashpartitioning(change_id" not in per_day and "partial_approx_count_distinct" in per_day
+    hot = physical(named.approx_hot_keys(spark, small))
+    first_exchange = hot.index("Exchange")
+    assert "MapInPandas" in hot[first_exchange:]
