@@ -35,13 +35,16 @@ def sql_query_rows(spark: SparkSession, query: str, tables: dict[str, DataFrame]
                    params: dict[str, Any] | None = None) -> DataFrame:
     """Run SELECT text over ``tables`` (registered under their names) with bound values.
 
-    The result keeps the column names the query gives. It is lazy, like any
-    DataFrame.
+    The text runs as a subquery, so anything but a query (including a
+    statement hidden behind a WITH clause) fails to parse instead of
+    running. The result keeps the column names the query gives. It is lazy,
+    like any DataFrame.
     """
     check_read_only(query)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(query, args=dict(params or {}))
+    body = query.strip().rstrip(";").strip()
+    return spark.sql(f"SELECT * FROM (\n{body}\n) AS caller_query", args=dict(params or {}))
 
 
 def parameterized_scan(spark: SparkSession, query: str, table: str, df: DataFrame,

@@ -118,6 +118,8 @@ def test_sql_text_is_read_only_and_values_are_bound(spark):
     df = spark.createDataFrame(SOURCE, "id bigint, first_name string")
     with pytest.raises(ValueError):
         sql_query_rows(spark, "DROP TABLE t", {"t": df})
+    with pytest.raises(Exception):
+        sql_query_rows(spark, "WITH x AS (SELECT 1 AS a) INSERT INTO t SELECT * FROM x", {"t": df})
     # A made-up injection attempt: it must bind as a plain value.
     hostile = "ok' OR '1'='1"
     got = sql_query_rows(spark, "SELECT * FROM t WHERE first_name = :name AND id > :lower_bound",
