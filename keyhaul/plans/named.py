@@ -70,6 +70,11 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return ch.late_changes(_t(spark, folder, "name_changes"))
 
 
+def change_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of change numbers missing from the feed, to tell lost deliveries from skipped numbers."""
+    return ranges.key_gaps(_t(spark, folder, "name_changes"), key="change_id")
+
+
 def change_op_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day, distinct changes per normalised op, invalid ops together."""
     return ch.op_mix_by_day(_t(spark, folder, "name_changes"))
