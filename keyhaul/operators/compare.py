@@ -96,3 +96,19 @@ def duplicate_rows(target: DataFrame) -> DataFrame:
 def distinct_rows(target: DataFrame) -> DataFrame:
     """Each distinct row once."""
     return target.distinct()
+
+
+def version_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows removed and added between two versions of a keyless table, compared as bags.
+
+    One row per distinct (id, first_name) whose count changed: how many
+    copies were removed and how many added. Both versions are tagged and
+    grouped once, so no join is needed and NULLs compare equal.
+    """
+    b = before.select(F.col("id").cast("bigint").alias("id"), "first_name", F.lit(1).alias("b"), F.lit(0).alias("a"))
+    a = after.select(F.col("id").cast("bigint").alias("id"), "first_name", F.lit(0).alias("b"), F.lit(1).alias("a"))
+    counts = b.unionByName(a).groupBy("id", "first_name").agg(F.sum("b").alias("nb"), F.sum("a").alias("na"))
+    return (counts.where(F.col("nb") != F.col("na"))
+            .select("id", "first_name",
+                    F.greatest(F.col("nb") - F.col("na"), F.lit(0)).cast("bigint").alias("n_removed"),
+                    F.greatest(F.col("na") - F.col("nb"), F.lit(0)).cast("bigint").alias("n_added")))

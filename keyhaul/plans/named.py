@@ -105,6 +105,12 @@ def orphan_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ch.orphan_changes(_t(spark, folder, "name_changes"), _t(spark, folder, TARGET))
 
 
+def target_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the merge of the change feed would remove from and add to the target, as a bag diff."""
+    target = _t(spark, folder, TARGET)
+    return compare.version_diff(target, ch.apply_changes(target, _t(spark, folder, "name_changes")))
+
+
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Keys and target rows per action that merging the change feed would take."""
     return ch.merge_preview(_t(spark, folder, TARGET), _t(spark, folder, "name_changes"))
