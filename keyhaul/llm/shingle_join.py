@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyhaul.session import new_run_dir
@@ -68,17 +68,21 @@ class Shingler:
     def _grow(self, n: int) -> None:
         self.up, self.down = _powers(_ROOT, n), _powers(pow(_ROOT, -1, 1 << 64), n)
 
-    def __call__(self, text: str | None) -> np.ndarray:
+    def words(self, text: str | None) -> np.ndarray:
+        """A 64-bit hash of each word, in order."""
         data = _LOWER[np.frombuffer((text or "").encode(), dtype=np.uint8)]
         while len(data) > len(self.up):
             self._grow(2 * len(self.up))
         edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True]))))
         starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            return np.empty(0, dtype=np.int64)
         # Differences of running sums give each word a polynomial hash that does not depend on its place.
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum((data + np.uint64(1)) * self.up[:len(data)])))
-        words = _scatter((sums[ends] - sums[starts]) * self.down[starts])
+        return _scatter((sums[ends] - sums[starts]) * self.down[starts])
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        words = self.words(text)
+        if not len(words):
+            return np.empty(0, dtype=np.int64)
         size = min(WORDS, len(words))
         total = np.full(len(words) - size + 1, size, dtype=np.uint64)
         for k in range(size):
@@ -207,8 +211,7 @@ def _fragments(docs: DataFrame) -> DataFrame:
         return [{"doc": key, "n": len(grams), "fragment": f, "grams": piece}
                 for f, piece in enumerate(np.split(grams, np.searchsorted(grams, bounds)))]
 
-    return docs.mapInArrow(_per_text(make, schema), "doc bigint, n bigint, fragment int, grams array<bigint>") \
-        .dropDuplicates(["doc", "n", "fragment"])
+    return docs.mapInArrow(_per_text(make, schema), "doc bigint, n bigint, fragment int, grams array<bigint>")
 
 
 def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -216,6 +219,12 @@ def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "doc", "left_semi")
 
 
+def _enough(x: str, y: str) -> Column:
+    """Whether two sets can be similar enough if this is the first shingle they share: no more can follow it."""
+    room = F.least(F.col(f"{x}n") - F.col(f"{x}place"), F.col(f"{y}n") - F.col(f"{y}place"))
+    return (100 + PERCENT) * room >= PERCENT * (F.col(f"{x}n") + F.col(f"{y}n"))
+
+
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that are similar enough: partial overlaps per fragment, summed per pair."""
     ends = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
@@ -223,7 +232,8 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     left = pieces.select(F.col("doc").alias("a"), F.col("n").alias("na"), "fragment", F.col("grams").alias("ga"))
     right = pieces.select(F.col("doc").alias("b"), F.col("n").alias("nb"), "fragment", F.col("grams").alias("gb"))
     shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("part"))
+              .select("a", "b", "na", "nb", "fragment", F.size(F.array_intersect("ga", "gb")).alias("part"))
+              .groupBy("a", "b", "na", "nb", "fragment").agg(F.max("part").alias("part"))  # repeated rows count once
               .groupBy("a", "b", "na", "nb").agg(F.sum("part").alias("both")))
     union = F.col("na") + F.col("nb") - F.col("both")
     return shared.where(100 * F.col("both") >= PERCENT * union).select("a", "b").distinct()
@@ -264,14 +274,16 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     nodes = same.where("node is not null").select(F.col("node").alias("doc")).distinct()
     _prefixes(spark, _only(texts, nodes), _frequent(found)).write.parquet(f"{folder}/prefixes")
 
-    prefixes = spark.read.parquet(f"{folder}/prefixes")
+    prefixes = spark.read.parquet(f"{folder}/prefixes").repartition("gram")
+    plain = F.shiftleft(F.col("rare").cast("long"), 40) + F.pmod(F.xxhash64("doc"), F.lit(1 << 40))
     lists = prefixes.groupBy("gram").agg(
-        F.min(F.struct("rare", "doc")).alias("plainest"), F.max("doc").alias("most"), F.min("doc").alias("least"))
-    lists = lists.where("least < most").select("gram", F.col("plainest.doc").alias("head"))
+        *[F.min_by(c, plain).alias(f"head_{c}") for c in ("doc", "n", "place")],
+        F.max("doc").alias("most"), F.min("doc").alias("least")).where("least < most").drop("least", "most")
     prefixes.join(lists, "gram").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    heads = lists.where("doc <> head").select(F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b"))
+    heads = lists.where((F.col("doc") != F.col("head_doc")) & _enough("", "head_")).select(
+        F.least("doc", "head_doc").alias("a"), F.greatest("doc", "head_doc").alias("b"))
     heads.distinct().write.parquet(f"{folder}/heads")
     tried = spark.read.parquet(f"{folder}/heads")
     _links(texts, tried).write.parquet(f"{folder}/links-1")
@@ -283,11 +295,9 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     apart = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = placed.join(apart.select("gram"), "gram")
     x, y = placed.alias("x"), placed.alias("y")
-    # The overlap is at most what follows the first shared shingle in either set.
-    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc") < F.col("y.doc"))
                   & (F.col("x.root") != F.col("y.root"))
-                  & ((100 + PERCENT) * room >= PERCENT * (F.col("x.n") + F.col("y.n")))) \
+                  & _enough("x.", "y.")) \
         .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     rest.write.parquet(f"{folder}/rest")
     rest = spark.read.parquet(f"{folder}/rest")
