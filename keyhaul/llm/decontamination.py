@@ -127,7 +127,11 @@ def find_near(index: DataFrame, terms: list[str], span: int) -> DataFrame:
     begun = near.select("doc", "block", "found", F.explode("found").alias("first")) \
         .where(F.floor(F.col("first.pos") / span) == F.col("block"))
     inside = F.filter("found", lambda x: (x["pos"] >= F.col("first.pos")) & (x["pos"] < F.col("first.pos") + span))
-    ends = [F.array_min(F.transform(F.filter(inside, lambda x, w=w: x["term"] == w), lambda x: x["pos"])) for w in wanted]
+
+    def first_of(term: str) -> Column:
+        return F.array_min(F.transform(F.filter(inside, lambda x: x["term"] == term), lambda x: x["pos"]))
+
+    ends = [first_of(term) for term in wanted]
     end = F.array_max(F.array(*ends))
     complete = F.forall(F.array(*ends), lambda x: x.isNotNull())
     return begun.where(complete).select("doc", F.col("first.pos").alias("pos"), end.alias("end"))
