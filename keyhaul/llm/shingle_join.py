@@ -225,6 +225,17 @@ def _enough(x: str, y: str) -> Column:
     return (100 + PERCENT) * room >= PERCENT * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
+def _plausible(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """The pairs that share enough of their first shingles: beyond those, no more can follow than the sets still hold."""
+    left = lists.select(F.col("doc").alias("a"), "gram", F.col("n").alias("na"))
+    right = lists.select(F.col("doc").alias("b"), "gram", F.col("n").alias("nb"))
+    shared = pairs.join(left, "a").join(right, ["b", "gram"]).groupBy("a", "b", "na", "nb").count()
+    larger = F.greatest("na", "nb")
+    rest = F.ceil(PERCENT * larger / 100) - 1
+    return shared.where((100 + PERCENT) * (F.col("count") + rest) >= PERCENT * (F.col("na") + F.col("nb"))) \
+        .select("a", "b").distinct()
+
+
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that are similar enough: partial overlaps per fragment, summed per pair."""
     ends = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
@@ -286,7 +297,8 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
         F.least("doc", "head_doc").alias("a"), F.greatest("doc", "head_doc").alias("b"))
     heads.distinct().write.parquet(f"{folder}/heads")
     tried = spark.read.parquet(f"{folder}/heads")
-    _links(texts, tried).write.parquet(f"{folder}/links-1")
+    _plausible(tried, lists).write.parquet(f"{folder}/likely-1")
+    _links(texts, spark.read.parquet(f"{folder}/likely-1")).write.parquet(f"{folder}/links-1")
     links = spark.read.parquet(f"{folder}/links-1")
 
     roots = components(spark, links, f"{folder}/first")
@@ -300,7 +312,8 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
                   & _enough("x.", "y.")) \
         .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     rest.write.parquet(f"{folder}/rest")
-    rest = spark.read.parquet(f"{folder}/rest")
+    _plausible(spark.read.parquet(f"{folder}/rest"), lists).write.parquet(f"{folder}/likely-2")
+    rest = spark.read.parquet(f"{folder}/likely-2")
     if not rest.isEmpty():
         _links(texts, rest).write.parquet(f"{folder}/links-2")
         more = spark.read.parquet(f"{folder}/links-2")
