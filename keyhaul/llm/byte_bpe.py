@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Pre-tokens whose ids each Python worker remembers; they are forgotten all at once beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class PerfectHash:
@@ -134,7 +135,7 @@ class Codec:
         piece = word.encode()
         at = self.whole.find(piece)
         ids = [self.ids[at]] if self.words[at] == piece else self.merge(piece)
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""

@@ -26,6 +26,7 @@ SIZE = 512
 UNKNOWN = "und"
 # Training documents per language; the sample is the same in every run.
 PER_LANGUAGE = 1000
+BROADCAST_LANGUAGES = 100_000
 _VECTORS = 4096
 
 
@@ -86,7 +87,8 @@ def learn(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
     shares = sizes.select("lang", F.ceil(F.lit(part * per_language) / F.col("count")).alias("share"))
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
                            F.pmod(F.xxhash64(key), F.lit(part)).alias("draw"))
-    sample = rows.join(shares, "lang").where("draw < share").select("lang", "text")
+    small = sizes.count() <= BROADCAST_LANGUAGES
+    sample = rows.join(F.broadcast(shares) if small else shares, "lang").where("draw < share").select("lang", "text")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler, sums = _profiler(), {}

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,7 +30,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd la
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style noscript template svg math iframe object select option textarea".split())
 HASHES, SIZE, HIDDEN = 2048, 16, 12
-SAMPLE, PAGES = 200, 2500
+SAMPLE, PAGES, TOGETHER = 200, 2500, 32
 
 # Regions of composed pages: tag, and the class or id words it may carry.
 ARTICLE = (("article", ""), ("article", "post"), ("main", ""), ("main", "content"), ("div", "article-body"),
@@ -107,8 +108,9 @@ def read_blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     return parser.blocks
 
 
-def _hashed(words) -> list[int]:
-    return [zlib.crc32(w.encode("utf-8", "replace")) % HASHES for w in words]
+@lru_cache(100_000)
+def _hash(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % HASHES
 
 
 class Labeller:
@@ -123,7 +125,9 @@ class Labeller:
             self.w[way] = rng.normal(0, 1 / math.sqrt(wide + HIDDEN), (wide + HIDDEN, 4 * HIDDEN))
 
     def inputs(self, blocks) -> tuple[list, np.ndarray]:
-        marks = [(_hashed(path), _hashed(text.split())) for path, text, _ in blocks]
+        marks = [(list(map(_hash, path)),
+                  np.fromiter(map(zlib.crc32, text.encode("utf-8", "replace").split(b" ")), np.int64) % HASHES)
+                 for path, text, _ in blocks]
         rows = [np.concatenate((self.w["path"][p].sum(axis=0) if p else np.zeros(SIZE), self.w["word"][t].mean(axis=0),
                                 (math.log(len(text)) / 5, linked / len(text), 1)))
                 for (p, t), (_, text, linked) in zip(marks, blocks, strict=True)]
@@ -142,11 +146,27 @@ class Labeller:
             out[t] = h
         return out, past
 
-    def keep(self, blocks) -> np.ndarray:
-        """The probability of each block to be main text."""
-        _, x = self.inputs(blocks)
-        h = np.hstack([self._read(x, way)[0] for way in ("ahead", "back")])
-        return 1 / (1 + np.exp(-(h @ self.w["out"] + self.w["base"])))
+    def _read_many(self, pages: list[np.ndarray], way: str) -> list[np.ndarray]:
+        """``_read`` for several pages at once, one step for all of them at a time."""
+        turn = slice(None) if way == "ahead" else slice(None, None, -1)
+        wide, longest = pages[0].shape[1], max(map(len, pages))
+        x = np.zeros((longest, len(pages), wide))
+        for n, page in enumerate(pages):
+            x[:len(page), n] = page[turn]
+        w, h, c = self.w[way], np.zeros((len(pages), HIDDEN)), np.zeros((len(pages), HIDDEN))
+        seen, out = x @ w[:wide], np.zeros((longest, len(pages), HIDDEN))
+        for t in range(longest):
+            z = seen[t] + h @ w[wide:]
+            gates = 1 / (1 + np.exp(-z[:, :3 * HIDDEN]))
+            c = gates[:, HIDDEN:2 * HIDDEN] * c + gates[:, :HIDDEN] * np.tanh(z[:, 3 * HIDDEN:])
+            h = out[t] = gates[:, 2 * HIDDEN:] * np.tanh(c)
+        return [out[:len(page), n][turn] for n, page in enumerate(pages)]
+
+    def keep(self, pages: list) -> list[np.ndarray]:
+        """For each page (a list of blocks, not empty) the probability of each block to be main text."""
+        x = [self.inputs(blocks)[1] for blocks in pages]
+        both = zip(self._read_many(x, "ahead"), self._read_many(x, "back"), strict=True)
+        return [1 / (1 + np.exp(-(np.hstack(h) @ self.w["out"] + self.w["base"]))) for h in both]
 
     def slopes(self, blocks, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the log loss, back through both sequences."""
@@ -173,11 +193,15 @@ class Labeller:
             np.add.at(out["word"], words, row[SIZE:2 * SIZE] / len(words))
         return out
 
-    def text(self, html: str | None) -> str:
-        blocks = read_blocks(html)
-        if not blocks:
-            return ""
-        return "\n".join(text for (_, text, _), p in zip(blocks, self.keep(blocks), strict=True) if p >= 0.5)
+    def texts(self, pages: list[str | None]) -> list[str]:
+        """The main text of each page; pages of similar length are read together."""
+        blocks, out = [read_blocks(html) for html in pages], [""] * len(pages)
+        order = sorted((n for n, own in enumerate(blocks) if own), key=lambda n: len(blocks[n]))
+        for start in range(0, len(order), TOGETHER):
+            some = order[start:start + TOGETHER]
+            for n, kept in zip(some, self.keep([blocks[n] for n in some]), strict=True):
+                out[n] = "\n".join(text for (_, text, _), p in zip(blocks[n], kept, strict=True) if p >= 0.5)
+        return out
 
 
 def compose(rng: np.random.Generator, texts: list[str]) -> tuple[list, np.ndarray]:
@@ -245,9 +269,9 @@ def extract(spark: SparkSession, pages: DataFrame, labeller: Labeller, html: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                texts = pa.array([shared.value.text(h.as_py()) for h in part.column(0)], pa.string())
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = pa.array(shared.value.texts(part.column(0).to_pylist()), pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(1), texts], ["row", "text"])
 
     rows = pages.select(F.col(html).alias("html"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))

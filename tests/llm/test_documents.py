@@ -193,8 +193,8 @@ def test_page_text_keeps_the_article_only():
     page = ("<html><body><nav><ul><li><a href=x>Home</a><li><a>About</a></ul></nav><div class='post-body'><h1>A &amp; B</h1>"
             "<p>First  <b>bold</b>\nparagraph of text.<script>x='</p>'</script><p>Second paragraph, with more text.</div>"
             "<div class='comments'><p>Nice article</p></div><form><label>Name</label></form><footer>&copy; me</footer>")
-    assert labeller.text(page) == "A & B\nFirst bold paragraph of text.\nSecond paragraph, with more text."
-    assert labeller.text(None) == labeller.text("") == labeller.text("<script>1</script>") == ""
+    assert labeller.texts([page, "<p>x", None])[0] == "A & B\nFirst bold paragraph of text.\nSecond paragraph, with more text."
+    assert labeller.texts([None, "", "<script>1</script>"]) == ["", "", ""]
 
 
 def test_speakers_are_recovered(spark, monkeypatch):
