@@ -175,8 +175,7 @@ def top_changed_keys(changes: DataFrame, k: int = 20) -> DataFrame:
 def orphan_changes(changes: DataFrame, target: DataFrame) -> DataFrame:
     """Valid updates and deletes whose id matches no row of ``target``."""
     held = target.where(F.col("id").isNotNull()).select(F.col("id").cast("bigint").alias("id")).distinct()
-    aimed = (distinct_changes(valid_changes(changes))
-             .where(F.col("op_norm").isin("update", "delete")))
+    aimed = distinct_changes(valid_changes(changes).where(F.col("op_norm").isin("update", "delete")))
     return (aimed.join(held, on="id", how="left_anti")
             .select("change_id", "id", F.col("op_norm").alias("op")))
 
@@ -201,16 +200,14 @@ def change_failure(max_name_length: int = 1000, names_of_all_ops: bool = False)
 
 def bad_changes(changes: DataFrame, max_name_length: int = 1000) -> DataFrame:
     """Distinct changes that cannot be applied, all columns plus ``reason``."""
-    return (distinct_changes(changes)
-            .withColumn("reason", change_failure(max_name_length))
-            .where(F.col("reason").isNotNull()))
+    failure = change_failure(max_name_length)
+    return distinct_changes(changes.where(failure.isNotNull())).withColumn("reason", failure)
 
 
 def rejected_changes(changes: DataFrame, max_name_length: int = 1000) -> DataFrame:
     """Distinct changes a merge sets aside, all columns plus ``reason``."""
-    return (distinct_changes(changes)
-            .withColumn("reason", change_failure(max_name_length, names_of_all_ops=True))
-            .where(F.col("reason").isNotNull()))
+    failure = change_failure(max_name_length, names_of_all_ops=True)
+    return distinct_changes(changes.where(failure.isNotNull())).withColumn("reason", failure)
 
 
 def applicable_changes(changes: DataFrame, max_name_length: int = 1000) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,50 +51,17 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42, key: str
     return df.where(u < F.lit(float(fraction)))
 
 
-def _misra_gries(capacity: int, key: str):
-    """A mapInPandas function keeping at most ``capacity`` counters per partition.
-
-    Each batch is counted exactly (vectorised), added to the running
-    counters, and whenever more than ``capacity`` counters exist all are
-    lowered by the (capacity+1)-th largest and non-positive ones dropped.
-    A key's counter then undercounts its true frequency by at most
-    n / (capacity + 1) for a partition of n rows. The partition's row count
-    is emitted with a NULL key.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            ids = batch[key].dropna()
-            rows += int(ids.size)
-            if ids.empty:
-                continue
-            counters = counters.add(ids.astype("int64").value_counts(), fill_value=0).astype("int64")
-            if counters.size > capacity:
-                cut = np.partition(counters.to_numpy(), counters.size - capacity - 1)[counters.size - capacity - 1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"id": counters.index.astype("int64"), "est": counters.to_numpy(dtype="int64")})
-        total = pd.DataFrame({"id": pd.array([None], dtype="Int64"), "est": [rows]})
-        yield pd.concat([out.astype({"id": "Int64"}), total], ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str = "id", report_share: float = 0.0075,
-                  error_share: float = 0.001) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str = "id", report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Keys holding a large share of rows, from one bounded-memory pass.
 
-    Each partition keeps a Misra-Gries summary of ``1/error_share`` counters,
-    the summaries are summed per key, and keys whose estimate reaches
-    ``report_share`` of all non-NULL-key rows are reported with the estimate.
-    Estimates undercount by at most ``error_share`` of the rows, so with the
-    defaults every key of share >= 1% is reported and none below 0.5%.
+    One aggregate keeps a summary of ``tracked`` keys and the number of rows
+    with a key. Keys whose estimate reaches ``report_share`` of those rows are
+    reported; estimates are off by a few ten-thousandths of the rows, so with
+    the defaults every key of share >= 1% is reported and none below 0.5%.
     """
-    capacity = int(np.ceil(1.0 / float(error_share)))
-    summaries = df.select(key).mapInPandas(_misra_gries(capacity, key), "id bigint, est bigint")
-    summed = summaries.groupBy("id").agg(F.sum("est").alias("est"))
-    total = summed.where(F.col("id").isNull()).agg(F.max("est")).scalar()
-    return (summed.where(F.col("id").isNotNull() & (F.col("est") >= F.lit(float(report_share)) * total))
-            .select("id", F.col("est").cast("bigint").alias("est_rows")))
+    most = math.ceil(1 / float(report_share))
+    summary = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key}`, {most}, {int(tracked)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (summary.select("total", F.inline("top"))
+            .where(F.col("count") >= F.lit(float(report_share)) * F.col("total"))
+            .select(F.col("item").alias("id"), F.col("count").cast("bigint").alias("est_rows")))

@@ -136,9 +136,11 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
     except Exception:
         log("failed", None, None)
         raise
-    done = fitting.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high")).first()
+    # What the target holds counts, not this read: an adopted partition may lack rows that came since.
+    landed = spark.read.parquet(f"{target_path}/run_id={run_id}")
+    done = landed.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high")).first()
     log("done", done.high if done.high is not None else watermark, int(done.n))
-    return fitting.select(F.col("id").cast("int").alias("id"), "first_name")
+    return landed.select("id", "first_name")
 
 
 def read_run_partitioned(spark: SparkSession, path: str) -> DataFrame:

@@ -27,16 +27,36 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote ``path`` committed all of it.
+
+    A folder that holds data but no ``_SUCCESS`` file was left by a job that
+    stopped while committing: it is neither complete nor safe to add to.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    if "_SUCCESS" in names:
+        return True
+    if any(not name.startswith(("_", ".")) for name in names):
+        raise RuntimeError(f"{path} was only partly committed; move it away and run the job again")
+    return False
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete earlier write is already there.
 
     For outputs named after a unit of work (a run, a micro-batch) that may
     be replayed after a stop: the replay adopts what the earlier attempt
-    committed instead of deleting it. Files of an attempt that never
-    committed are invisible (Spark promotes them only at job commit), so an
-    append over them is safe. Returns whether anything was written.
+    committed instead of deleting it. Files of an attempt that never began to
+    commit are invisible, so a write over them is safe; a partly committed
+    folder raises an error rather than lose or repeat rows. Returns whether
+    anything was written.
     """
-    if table_exists(df.sparkSession, path):
+    if is_complete(df.sparkSession, path):
         return False
     df.write.mode("append").parquet(path)
     return True
