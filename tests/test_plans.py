@@ -54,5 +54,6 @@ def test_sketches_shuffle_summaries_not_rows(spark, small):
     per_day = physical(named.approx_changes_per_day(spark, small))
     assert "hashpartitioning(change_id" not in per_day and "partial_approx_count_distinct" in per_day
     hot = physical(named.approx_hot_keys(spark, small))
-    first_exchange = hot.index("Exchange")
-    assert "MapInPandas" in hot[first_exchange:]
+    # One scan, summarised in each task before its only exchange, without Python.
+    assert hot.count("Exchange") == hot.count("FileScan") == 1 and "Pandas" not in hot
+    assert "partial_" in hot[hot.index("Exchange"):] and "hashpartitioning(id" not in hot
