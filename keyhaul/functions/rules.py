@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,5 +144,11 @@ def cast_to_declared(df: DataFrame, columns: list[DeclaredColumn]) -> DataFrame:
     """
     if len(df.columns) != len(columns):
         raise ValueError(f"{len(df.columns)} columns bind to {len(columns)} declared columns")
-    return df.select(*[F.col(f"`{src}`").cast(c.spark_type).alias(c.name)
+    return df.select(*[F.col(f"`{src}`").cast(c.spark_type).alias(c.name, metadata={"declared": asdict(c)})
                        for src, c in zip(df.columns, columns)])
+
+
+def table_declaration(table: DataFrame) -> list[DeclaredColumn] | None:
+    """The declaration kept with a table's columns, or None if it has none."""
+    kept = [field.metadata.get("declared") for field in table.schema]
+    return [DeclaredColumn(**c) for c in kept] if all(kept) else None

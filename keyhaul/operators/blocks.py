@@ -3,15 +3,14 @@
 A window partitioned by a key sends all of that key's rows to one task; a
 window with no partition at all sends the whole table to one task. Both
 break when a hot key holds a large share of the data. The helpers here cut
-each key's ordered rows into *blocks* (a time bucket or a key bucket) that
-are consistent with the order, so that
+such rows into *blocks* that are consistent with the order, so that
 
 1. inside a block an ordinary window works on a bounded slice, and
 2. across blocks only one summary row per block is ordered, and the summary
    is joined back to the rows of its block.
 
-The block summaries grow with the span of the ordering column divided by
-the block size, not with the number of rows.
+There is one summary row per block. Keys with few rows need no blocks: an
+ordinary window orders them (see ``split_busy_groups``).
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyhaul.session import new_run_dir
+
+
 def ntz_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
 
@@ -68,41 +70,40 @@ def time_block(ts: str | Column, unit: str = "hour") -> Column:
     return ntz_floor(ts, duration_micros(unit))
 
 
-def with_time_blocks(df: DataFrame, by: list[str], ts: str, unit: str = "hour",
-                     max_block_rows: int = 1_000_000, out: str = "_block") -> DataFrame:
-    """Add ``out``: a clock-aligned time bucket of ``ts`` whose width depends on the key.
+def with_order_blocks(df: DataFrame, order: list[str], rows_per_block: int = 1_000_000, out: str = "_block",
+                      n_rows: int | None = None) -> DataFrame:
+    """Add ``out``: the number of the block a row falls in, blocks holding about
+    ``rows_per_block`` rows each and numbered along ``order``.
 
-    Keys (``by``) with at most ``max_block_rows`` rows use ``unit``. A key
-    with n more rows uses a bucket ``max_block_rows / n`` times as wide
-    (at least a millisecond), so a key holding a large share of the table
-    is cut into proportionally more buckets. Such keys are found with one
-    map-side-combined count; there are at most N / ``max_block_rows`` of
-    them, a bound that makes the list safe to broadcast.
-    """
-    base = duration_micros(unit)
-    hot = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > F.lit(int(max_block_rows)))
-           .select(*by, F.greatest(F.lit(1000), F.floor(F.lit(base * int(max_block_rows)) / F.col("_n")))
-                   .cast("bigint").alias("_step")))
-    joined = df.join(F.broadcast(hot), on=by, how="left")
-    return (joined.withColumn(out, ntz_floor(ts, F.coalesce(F.col("_step"), F.lit(base))))
-            .drop("_step"))
-
-
-def with_rank_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, out: str = "_block",
-                     n_rows: int | None = None) -> DataFrame:
-    """Add ``out``: the number of the key range a row falls in, ranges holding about
-    ``rows_per_block`` rows each and numbered in key order.
-
-    Range partitioning samples the keys, so the ranges follow the data
-    whatever its distribution (dense, sparse or clustered); equal keys share
-    a range. The number of ranges is rows / ``rows_per_block``, so a summary
-    with one row per range stays small. ``n_rows`` saves a count when the
-    caller already knows it.
+    Range partitioning samples the rows, so the blocks follow the data
+    whatever its distribution; rows equal in ``order`` share a block. The
+    labelled rows are written once to the shared folder: every reader then
+    sees the same labels, also after an executor is lost, where a second
+    sampling could cut elsewhere. ``n_rows`` saves a count when the caller
+    already knows it (an upper bound will do).
     """
     n = df.count() if n_rows is None else int(n_rows)
     parts = max(1, -(-n // int(rows_per_block)))
-    return df.repartitionByRange(parts, key).withColumn(out, F.spark_partition_id().cast("bigint"))
+    if parts == 1:
+        return df.withColumn(out, F.lit(0).cast("bigint"))
+    path = f"{new_run_dir(df.sparkSession, 'order-blocks')}/rows"
+    df.repartitionByRange(parts, *order).withColumn(out, F.spark_partition_id().cast("bigint")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def split_busy_groups(df: DataFrame, by: list[str], max_rows: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """``df`` as (rows of ordinary groups, rows of busy groups, number of the latter).
+
+    A group is busy when it has more than ``max_rows`` rows, too many to
+    order in one task. There are at most N / ``max_rows`` such groups, which
+    bounds the list that is broadcast. Without any, the second part is None.
+    """
+    busy = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(int(max_rows)))
+    n_busy = busy.agg(F.sum("_n")).first()[0]
+    if not n_busy:
+        return df, None, 0
+    keys = F.broadcast(busy.select(*by))
+    return df.join(keys, by, "left_anti"), df.join(keys, by, "left_semi"), int(n_busy)
 
 
 def prior_max(df: DataFrame, by: list[str], order: str, value: str, block: str,

@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaul.functions.rules import (INT32_MAX, INT32_MIN, is_valid_op, normalized_op)
-from keyhaul.operators.blocks import micros_between, next_row, ntz_micros, prior_max, with_time_blocks
+from keyhaul.operators.blocks import (
+    micros_between,
+    next_row,
+    ntz_micros,
+    prior_max,
+    split_busy_groups,
+    with_order_blocks,
+)
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``, every column unchanged."""
@@ -73,27 +80,37 @@ def first_deliveries(changes: DataFrame, cols=("id", "changed_at")) -> DataFrame
                         F.col("d.received_at").alias("received_at"))
 
 
-def late_changes(changes: DataFrame, block_unit: str = "hour", max_block_rows: int = 1_000_000) -> DataFrame:
+def _arrivals(changes: DataFrame) -> DataFrame:
+    """Each change of an id once, with its first arrival and both times in microseconds."""
+    return (changes.groupBy("id", "change_id").agg(F.min(F.struct("received_at", "changed_at")).alias("_d"))
+            .select("id", "change_id", "_d.received_at", "_d.changed_at")
+            .withColumn("_recv_us", ntz_micros("received_at"))
+            .withColumn("_chg_us", ntz_micros("changed_at")))
+
+
+def late_changes(changes: DataFrame, max_group_rows: int = 1_000_000) -> DataFrame:
     """Changes that arrived after a newer change to the same id had already arrived.
 
     Per id, the greatest ``changed_at`` over changes received strictly
-    earlier is a running maximum in arrival order; it is computed per arrival
-    block (``block_unit`` of ``received_at``, finer for ids with more than
-    ``max_block_rows`` changes) and carried across blocks. Lateness is that
-    maximum minus this change's ``changed_at``.
-
-    The feed is shuffled once, by (id, block): repeated deliveries are
-    identical, so they meet in the same partition and are collapsed there,
-    keeping the first arrival, without a separate shuffle by change id.
+    earlier is a running maximum in arrival order. Lateness is that maximum
+    minus this change's ``changed_at``.
+
+    The feed is shuffled once, by id: repeated deliveries meet in the same
+    partition and are collapsed there. Ids with more than ``max_group_rows``
+    deliveries are first combined to one row per arrival time, and those rows
+    are ordered in blocks, so neither a hot id nor a bulk load under one
+    timestamp lands in one task.
     """
-    d = (with_time_blocks(changes.where(F.col("id").isNotNull()), ["id"], "received_at", block_unit, max_block_rows)
-         .repartition("id", "_block")
-         .groupBy("id", "_block", "change_id")
-         .agg(F.min(F.struct("received_at", "changed_at")).alias("_d"))
-         .select("id", "_block", "change_id", "_d.received_at", "_d.changed_at")
-         .withColumn("_recv_us", ntz_micros("received_at"))
-         .withColumn("_chg_us", ntz_micros("changed_at")))
-    d = prior_max(d, by=["id"], order="_recv_us", value="_chg_us", block="_block", out="_prior_us")
+    rows = changes.where(F.col("id").isNotNull()).select("id", "change_id", "changed_at", "received_at")
+    ordinary, busy, n_busy = split_busy_groups(rows, ["id"], max_group_rows)
+    earlier = Window.partitionBy("id").orderBy("_recv_us").rangeBetween(Window.unboundedPreceding, -1)
+    d = _arrivals(ordinary.repartition("id")).withColumn("_prior_us", F.max("_chg_us").over(earlier))
+    if busy is not None:
+        arrived = _arrivals(busy)
+        times = with_order_blocks(arrived.groupBy("id", "_recv_us").agg(F.max("_chg_us").alias("_top_us")),
+                                  ["id", "_recv_us"], max_group_rows, n_rows=n_busy)
+        prior = prior_max(times, by=["id"], order="_recv_us", value="_top_us", block="_block", out="_prior_us")
+        d = d.unionByName(arrived.join(prior.select("id", "_recv_us", "_prior_us"), ["id", "_recv_us"]))
     return (d.where(F.col("_prior_us") > F.col("_chg_us"))
             .select("change_id", "id", "changed_at", "received_at",
                     (F.col("_prior_us") - F.col("_chg_us")).cast("bigint").alias("lateness_us")))
@@ -117,23 +134,27 @@ def change_lag_by_day(changes: DataFrame) -> DataFrame:
                  F.max(lag_s).cast("double").alias("max_lag_s")))
 
 
-def name_history_versions(changes: DataFrame, block_unit: str = "hour",
-                          max_block_rows: int = 1_000_000) -> DataFrame:
+def name_history_versions(changes: DataFrame, max_group_rows: int = 1_000_000) -> DataFrame:
     """Each insert or update as a version of its id's name with a validity interval.
 
     ``valid_to`` is the ``changed_at`` of the next valid change of the id
     (deletes included) in (changed_at, change_id) order, NULL for the last.
-    Identical repeated deliveries share their block, so one shuffle by
-    (id, block) both collapses them and feeds the ordered pass.
+    One shuffle by id both collapses repeated deliveries and feeds the
+    ordered pass. Ids with more than ``max_group_rows`` deliveries are
+    ordered in blocks along (changed_at, change_id).
     """
-    v = (with_time_blocks(valid_changes(changes), ["id"], "changed_at", block_unit, max_block_rows)
-         .repartition("id", "_block")
-         .dropDuplicates(["id", "_block", "change_id"]))
-    v = next_row(v, by=["id"], order=["changed_at", "change_id"], carry=[], block="_block", out="_next")
+    order = ["changed_at", "change_id"]
+    rows = valid_changes(changes).select("id", *order, "op_norm", "first_name")
+    ordinary, busy, n_busy = split_busy_groups(rows, ["id"], max_group_rows)
+    v = (ordinary.repartition("id").dropDuplicates(["id", "change_id"])
+         .withColumn("valid_to", F.lead("changed_at").over(Window.partitionBy("id").orderBy(*order))))
+    if busy is not None:
+        blocks = with_order_blocks(busy.dropDuplicates(["id", "change_id"]), ["id", *order], max_group_rows,
+                                   n_rows=n_busy)
+        following = next_row(blocks, by=["id"], order=order, carry=[], block="_block", out="_next")
+        v = v.unionByName(following.select(*rows.columns, F.col("_next.changed_at").alias("valid_to")))
     return (v.where(F.col("op_norm").isin("insert", "update"))
-            .select("change_id", "id", "first_name",
-                    F.col("changed_at").alias("valid_from"),
-                    F.col("_next.changed_at").alias("valid_to")))
+            .select("change_id", "id", "first_name", F.col("changed_at").alias("valid_from"), "valid_to"))
 
 
 def state_as_of(changes: DataFrame, as_of: _dt.datetime | str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from keyhaul.functions.keys import floor_div, floor_div_diff
 from keyhaul.functions.letters import h_count
-from keyhaul.operators.blocks import next_row, with_rank_blocks
+from keyhaul.operators.blocks import next_row, with_order_blocks
+from keyhaul.session import new_run_dir
 
 # Rows per key range in ordered passes over a key column.
 ROWS_PER_BLOCK = 1_000_000
@@ -87,7 +88,7 @@ def key_gaps(df: DataFrame, key: str = "id", rows_per_block: int = ROWS_PER_BLOC
     block is ordered across blocks.
     """
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k")).distinct()
-    keys = with_rank_blocks(keys, "k", rows_per_block)
+    keys = with_order_blocks(keys, ["k"], rows_per_block)
     paired = next_row(keys, by=[], order=["k"], carry=[], block="_block", out="_next")
     nxt = F.col("_next.k")
     return (paired.where(nxt.isNotNull() & (nxt.cast(_DEC) > F.col("k").cast(_DEC) + 1))
@@ -117,7 +118,7 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
     if not sizes.keys:
         return df.sparkSession.createDataFrame([], "range_no int, first_key bigint, last_key bigint, n_rows bigint")
     total = F.lit(int(sizes.rows))
-    keyed = with_rank_blocks(counted, "k", rows_per_block, n_rows=sizes.keys)
+    keyed = with_order_blocks(counted, ["k"], rows_per_block, n_rows=sizes.keys)
     inside = Window.partitionBy("_block").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_before", F.coalesce(F.sum("c").over(inside), F.lit(0)))
     offsets = (keyed.groupBy("_block").agg(F.sum("c").alias("_n"))
@@ -146,45 +147,48 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
                  F.sum(overlap).cast("bigint").alias("n_rows")))
 
 
-def _halving_counts(span: int, max_depth: int, max_rows: int):
+def _halving_counts(first: int, last: int, max_rows: int):
     """A mapInPandas function over key-range partitions: the row count of every
-    node of the halving tree below [0, ``span``) that the partition's rows reach.
-
-    The keys (offsets from the least key) of one range partition are sorted
-    together; because the tree preserves key order, the rows of a node are a
-    contiguous run at every level. A node lying wholly within the
-    partition's least and greatest key holds only this partition's rows, so
-    its count is exact here: rows stop in it as soon as it needs no split.
-    Nodes crossing the partition's edges (at most two per level) continue
-    down, and their partial counts are summed across partitions by Spark.
+    node of the halving tree below [``first``, ``last``] that the partition's rows reach.
+
+    The keys of one range partition are sorted together; because the tree
+    preserves key order, the rows of a node are a contiguous run at every
+    level. A node lying wholly within the partition's least and greatest key
+    holds only this partition's rows, so its count is exact here: rows stop
+    in it as soon as it needs no split. Nodes crossing the partition's edges
+    (at most two per level) continue down, and their partial counts are
+    summed across partitions by Spark. Nodes are kept by their first and last
+    key, and distances are unsigned, so any span of 64-bit keys fits.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b["k"].to_numpy(dtype=np.int64) for b in batches]
-        off = np.sort(np.concatenate(parts)) if parts else np.empty(0, dtype=np.int64)
-        if off.size == 0:
+        keys = np.sort(np.concatenate(parts)) if parts else np.empty(0, dtype=np.int64)
+        if keys.size == 0:
             return
-        low, high = off[0], off[-1]
-        node_lo = np.zeros(off.size, dtype=np.int64)
-        node_hi = np.full(off.size, span, dtype=np.int64)
+        low, high = keys[0], keys[-1]
+        node_lo = np.full(keys.size, first, dtype=np.int64)
+        node_hi = np.full(keys.size, last, dtype=np.int64)
         parent_lo, parent_hi = node_lo.copy(), node_hi.copy()
         frames = []
-        for depth in range(max_depth + 1):
+        for depth in range((last - first).bit_length() + 1):
             starts = np.flatnonzero(np.r_[True, node_lo[1:] != node_lo[:-1]])
-            counts = np.diff(np.r_[starts, off.size])
+            counts = np.diff(np.r_[starts, keys.size])
             frames.append(pd.DataFrame({
                 "depth": np.full(starts.size, depth, dtype=np.int32), "lo": node_lo[starts],
                 "hi": node_hi[starts], "plo": parent_lo[starts], "phi": parent_hi[starts],
                 "n": counts.astype(np.int64)}))
-            inside = (node_lo >= low) & (node_hi - 1 <= high)
-            go = ((node_hi - node_lo) > 1) & (~inside | (np.repeat(counts, counts) > max_rows))
+            inside = (node_lo >= low) & (node_hi <= high)
+            go = (node_hi > node_lo) & (~inside | (np.repeat(counts, counts) > max_rows))
             if not go.any():
                 break
-            off, node_lo, node_hi = off[go], node_lo[go], node_hi[go]
+            keys, node_lo, node_hi = keys[go], node_lo[go], node_hi[go]
             parent_lo, parent_hi = node_lo, node_hi
-            mid = node_lo + (node_hi - node_lo) // 2
-            left = off < mid
-            node_lo, node_hi = np.where(left, node_lo, mid), np.where(left, mid, node_hi)
+            distance = node_hi.view(np.uint64) - node_lo.view(np.uint64)
+            half = distance // np.uint64(2) + distance % np.uint64(2)
+            mid = (node_lo.view(np.uint64) + half).view(np.int64)
+            left = keys < mid
+            node_lo, node_hi = np.where(left, node_lo, mid), np.where(left, mid - 1, node_hi)
         yield pd.concat(frames, ignore_index=True)
 
     return run
@@ -206,36 +210,31 @@ def adaptive_key_ranges(df: DataFrame, max_rows: int = 50_000, key: str = "id",
     key span, for dense, sparse or repeated keys alike. A node can only need
     splitting when its parent did, so the final ranges are the nodes that
     need no split and whose parent did (or the root), found with one join on
-    the node table. Only non-empty ranges are returned.
+    the node table, which is written once so that the walk runs once. Only
+    non-empty ranges are returned; ``range_end`` is NULL where it would pass
+    the greatest 64-bit key.
     """
     if int(max_rows) < 1:
         raise ValueError("max_rows must be at least 1")
     spark = df.sparkSession
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
     bounds = keys.agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    schema = "range_start bigint, range_end bigint, n_rows bigint"
-    if bounds is None or bounds.lo is None:
-        return spark.createDataFrame([], schema)
-    lo, span = int(bounds.lo), int(bounds.hi) - int(bounds.lo) + 1
-    if span >= 1 << 63:
-        raise ValueError("the key span must be below 2**63")
-    depth = max(0, (span - 1).bit_length())
+    if bounds.lo is None:
+        return spark.createDataFrame([], "range_start bigint, range_end bigint, n_rows bigint")
     partitions = max(1, -(-int(bounds.n) // int(rows_per_partition)))
-    offsets = keys.select((F.col("k") - F.lit(lo)).alias("k")).repartitionByRange(partitions, "k")
-    nodes = (offsets.mapInPandas(_halving_counts(span, depth, int(max_rows)), _NODE_SCHEMA)
-             .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")))
-    wide = (F.col("hi") - F.col("lo")) > 1
-    nodes = nodes.withColumn("split", (F.col("n_rows") > F.lit(int(max_rows))) & wide)
+    path = f"{new_run_dir(spark, 'halving-nodes')}/nodes"
+    (keys.repartitionByRange(partitions, "k")
+     .mapInPandas(_halving_counts(int(bounds.lo), int(bounds.hi), int(max_rows)), _NODE_SCHEMA)
+     .groupBy("depth", "lo", "hi", "plo", "phi").agg(F.sum("n").alias("n_rows")).write.parquet(path))
+    nodes = spark.read.parquet(path).withColumn(
+        "split", (F.col("n_rows") > F.lit(int(max_rows))) & (F.col("hi") > F.col("lo")))
     parents = nodes.where("split").select(
         (F.col("depth") + 1).alias("depth"), F.col("lo").alias("plo"), F.col("hi").alias("phi"))
     under_split = nodes.where(~F.col("split") & (F.col("depth") > 0)).join(
         parents, on=["depth", "plo", "phi"], how="left_semi")
     root = nodes.where(~F.col("split") & (F.col("depth") == 0))
-    final = under_split.unionByName(root)
-    origin = F.lit(lo).cast(_DEC)
-    return final.select((origin + F.col("lo")).cast("bigint").alias("range_start"),
-                        (origin + F.col("hi")).try_cast("bigint").alias("range_end"),
-                        F.col("n_rows").cast("bigint"))
+    return under_split.unionByName(root).select(
+        F.col("lo").alias("range_start"), F.try_add("hi", F.lit(1).cast("bigint")).alias("range_end"), "n_rows")
 
 
 def approx_key_quantiles(df: DataFrame, key: str = "id", accuracy: int = 100_000,

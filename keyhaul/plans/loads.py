@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyhaul.functions.letters import h_count
-from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, first_failure
+from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, first_failure, table_declaration
 from keyhaul.operators.changes import apply_changes, bad_changes, rejected_changes
 from keyhaul.operators.compare import distinct_rows
 from keyhaul.operators.profile import letter_report
@@ -197,9 +197,11 @@ def load_declared(spark: SparkSession, source: DataFrame, declared: list[Declare
                   table_path: str, out_dir: str) -> DataFrame:
     """Create the declared table if absent, append fitting rows, set aside the rest.
 
-    Columns bind by position. Returns the appended rows.
+    Columns bind by position. An existing table that was created from a
+    declaration keeps it: rows must fit that one. Returns the appended rows.
     """
     ensure_declared_table(spark, table_path, declared)
+    declared = table_declaration(spark.read.parquet(table_path)) or declared
     read = stage(checked_rows(by_position(source), declared), f"{out_dir}/read")
     fitting = _split_and_load(read, declared, table_path, f"{out_dir}/rejects")
     return cast_to_declared(fitting.select(*ROW_COLUMNS), declared)

@@ -6,7 +6,9 @@ change feed), ``copy_runs`` (run log) and ``declared_columns`` (column
 definitions). Jobs never modify ``folder``. Jobs that write work in a fresh
 run folder below the session's shared ``spark.checkpoint.dir``: a table
 they append to or replace is first staged there, and their outputs (new
-table versions, rejects, reports) are written there.
+table versions, rejects, reports) are written there. Copy jobs take a folder
+``work`` instead for a target that lasts: it is staged there by the first call
+and appended to by every call.
 """
 
 from __future__ import annotations
@@ -128,27 +130,33 @@ def _stage_target(spark: SparkSession, folder: str, run: str, name: str = TARGET
     return stage_copy(spark, table_path(folder, name), f"{run}/{name}")
 
 
-def copy_with_letter_report(spark: SparkSession, folder: str) -> DataFrame:
+def copy_with_letter_report(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Copy the source into a staged target and report 'h' counts from the same read."""
     run = new_run_dir(spark, "copy_with_letter_report")
-    target = _stage_target(spark, folder, run)
+    target = _stage_target(spark, folder, work or run)
     return loads.copy_with_letter_report(_t(spark, folder, "name_source"), _declared(spark, folder),
                                          target, run)
 
 
-def copy_after_key(spark: SparkSession, folder: str, after: int = 299000) -> DataFrame:
+def copy_after_key(spark: SparkSession, folder: str, after: int = 299000,
+                   work: str | None = None) -> DataFrame:
     """Append source rows above a key threshold to a staged target."""
     run = new_run_dir(spark, "copy_after_key")
-    target = _stage_target(spark, folder, run)
+    target = _stage_target(spark, folder, work or run)
     return loads.copy_after_key(_t(spark, folder, "name_source"), _declared(spark, folder), target, run, after)
 
 
-def incremental_copy_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy rows above the last finished run's high key into a staged target and log the run."""
+def incremental_copy_resume(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Copy rows above the last finished run's high key into a staged target and log the run.
+
+    With ``work``, target and run log stay in that folder, and each further
+    call copies only what came since.
+    """
     run = new_run_dir(spark, "incremental_copy_resume")
-    target = f"{run}/{TARGET}"
+    lasting = work.rstrip("/") if work else run
+    target = f"{lasting}/{TARGET}"
     stage_copy(spark, table_path(folder, TARGET), f"{target}/run_id=0")
-    runs = _stage_target(spark, folder, run, "copy_runs")
+    runs = _stage_target(spark, folder, lasting, "copy_runs")
     return loads.incremental_copy(spark, _t(spark, folder, "name_source"), _declared(spark, folder),
                                   target, runs, run)
 

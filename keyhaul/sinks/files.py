@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaul.functions.rules import DeclaredColumn, declared_schema
+from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, declared_schema
 from keyhaul.sources.tables import table_exists
 
 
@@ -46,6 +46,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """The ``_SUCCESS`` files of the complete outputs directly below ``path``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().toString() for f in files.globStatus(pattern) or []]
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete earlier write is already there.
 
@@ -72,15 +80,18 @@ def write_lines(df: DataFrame, path: str) -> None:
 def ensure_declared_table(spark: SparkSession, path: str, columns: list[DeclaredColumn]) -> bool:
     """Create an empty table with the declared columns at ``path`` if none exists.
 
-    An existing table is left untouched. Returns whether it was created.
+    An existing table is left untouched. Lengths and nullability, which
+    Parquet columns do not carry, are kept in the column metadata (see
+    ``table_declaration``). Returns whether it was created.
     """
     if table_exists(spark, path):
         return False
-    spark.createDataFrame([], declared_schema(columns)).write.mode("errorifexists").parquet(path)
+    empty = spark.createDataFrame([], declared_schema(columns))
+    cast_to_declared(empty, columns).write.mode("errorifexists").parquet(path)
     return True
 
 
 def stage_copy(spark: SparkSession, source_path: str, path: str) -> str:
-    """Copy the table at ``source_path`` to ``path`` so a job can append to or replace it."""
-    spark.read.parquet(source_path).write.mode("errorifexists").parquet(path)
+    """Copy the table at ``source_path`` to ``path``, unless an earlier run did, so a job can append to it."""
+    write_once(spark.read.parquet(source_path), path)
     return path

@@ -56,13 +56,33 @@ def range_condition(key: Column, start: int, end: int | None) -> Column:
     return cond
 
 
+def cut_ranges(starts: list[int]) -> list[tuple[int, int | None]]:
+    """Half-open ranges beginning at each distinct key of ``starts``; the last is open above."""
+    starts = sorted(set(starts))
+    return list(zip(starts, [*starts[1:], None]))
+
+
+def balanced_ranges(df: DataFrame, key: str = "id", n_ranges: int = FILE_RANGES) -> list[tuple[int, int | None]]:
+    """At most ``n_ranges`` half-open ranges holding about equally many rows each.
+
+    One aggregate finds the least key and the approximate quantiles between
+    ranges, so a few far keys cannot leave nearly all rows in one range. A key
+    that fills several ranges gets one. No keys give no ranges.
+    """
+    k = F.col(key).cast("bigint")
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = F.percentile_approx(k, shares, 10_000) if shares else F.array().cast("array<bigint>")
+    found = df.agg(F.min(k).alias("least"), cuts.alias("cuts")).first()
+    return [] if found.least is None else cut_ranges([found.least, *found.cuts])
+
+
 def scan_key_ranges(df: DataFrame, key: str = "id", n_ranges: int | None = None,
                     width: int | None = None, keep_null_keys: bool = False) -> DataFrame:
     """Read ``df`` as disjoint key ranges, one filtered scan per range.
 
-    The bounds come from one aggregate over the key column (two values reach
-    the driver). An empty table, or one whose keys are all NULL, gives an
-    empty result with the table's schema. NULL keys are dropped unless
+    Ranges hold about equally many rows, or are ``width`` keys wide if that is
+    given. An empty table, or one whose keys are all NULL, gives an empty
+    result with the table's schema. NULL keys are dropped unless
     ``keep_null_keys`` is set, in which case they are read as one more range.
 
     Over files every range scan plans a task per file split and skips the
@@ -70,26 +90,26 @@ def scan_key_ranges(df: DataFrame, key: str = "id", n_ranges: int | None = None,
     default) are enough: parallelism already comes from the splits. The
     skipping needs files written in key order (as appends of a serial key
     are); for a table that is not, each range reads every row group, and
-    ``n_ranges=1`` avoids reading it more than once.
+    ``n_ranges=1`` reads it exactly once.
     """
-    bounds = key_bounds(df, key).first()
-    if bounds is None or bounds.min_key is None:
-        empty = df.where(F.lit(False))
-        return df.where(F.col(key).isNull()) if keep_null_keys else empty
-    if n_ranges is None and width is None:
-        n_ranges = FILE_RANGES
     k = F.col(key)
-    parts = [df.where(range_condition(k, s, e)) for s, e in plan_ranges(bounds.min_key, bounds.max_key, n_ranges, width)]
+    if width is None and n_ranges == 1:
+        return df if keep_null_keys else df.where(k.isNotNull())
+    if width is None:
+        ranges = balanced_ranges(df, key, int(n_ranges or FILE_RANGES))
+    else:
+        bounds = key_bounds(df, key).first()
+        ranges = [] if bounds.min_key is None else plan_ranges(bounds.min_key, bounds.max_key, width=width)
+    parts = [df.where(range_condition(k, s, e)) for s, e in ranges]
     if keep_null_keys:
         parts.append(df.where(k.isNull()))
-    return reduce(DataFrame.unionAll, parts)
+    return reduce(DataFrame.unionAll, parts) if parts else df.where(F.lit(False))
 
 
-def jdbc_range_predicates(key: str, lo: int, hi: int, n_ranges: int, quote: str = '"') -> list[str]:
-    """One WHERE clause per half-open key range covering ``[lo, hi]``; bounds are integers we computed."""
+def jdbc_range_predicates(key: str, starts: list[int], quote: str = '"') -> list[str]:
+    """One WHERE clause per half-open range beginning at each of ``starts``."""
     qkey = f"{quote}{key}{quote}"
-    return [f"{qkey} >= {int(s)}" + ("" if e is None else f" AND {qkey} < {int(e)}")
-            for s, e in plan_ranges(int(lo), int(hi), n_ranges)]
+    return [f"{qkey} >= {int(s)}" + ("" if e is None else f" AND {qkey} < {int(e)}") for s, e in cut_ranges(starts)]
 
 
 def read_jdbc_key_ranges(spark: SparkSession, url: str, table: str, key: str = "id",
@@ -97,16 +117,17 @@ def read_jdbc_key_ranges(spark: SparkSession, url: str, table: str, key: str = "
                          quote: str = '"') -> DataFrame:
     """Read a JDBC table or ``(subquery) alias`` as one partition per key range.
 
-    The bounds are read with one pushed-down ``min``/``max`` query. Each
-    partition's predicate is an exact half-open range, so unlike
-    ``lowerBound``/``upperBound`` (which only set a stride) the ranges also
-    filter: NULL keys are dropped and nothing outside the span is read.
+    The database cuts its own keys into ``n_ranges`` equal parts (``NTILE``,
+    an index scan where the key is indexed), so each connection carries about
+    the same number of rows. Each partition's predicate is an exact half-open
+    range, so unlike ``lowerBound``/``upperBound`` (which only set a stride)
+    the ranges also filter: NULL keys are dropped.
     """
     props = dict(properties or {})
     qkey = f"{quote}{key}{quote}"
-    bounds_sql = f"(SELECT MIN({qkey}) AS min_key, MAX({qkey}) AS max_key FROM {table}) bounds"
-    row = spark.read.jdbc(url, bounds_sql, properties=props).first()
-    if row is None or row[0] is None:
+    starts_sql = (f"(SELECT MIN(k) AS start_key FROM (SELECT {qkey} AS k, NTILE({int(n_ranges)}) OVER (ORDER BY {qkey}) "
+                  f"AS part FROM {table} WHERE {qkey} IS NOT NULL) keys GROUP BY part) starts")
+    starts = [int(row[0]) for row in spark.read.jdbc(url, starts_sql, properties=props).collect()]
+    if not starts:
         return spark.read.jdbc(url, table, properties=props).where(F.lit(False))
-    predicates = jdbc_range_predicates(key, int(row[0]), int(row[1]), n_ranges, quote)
-    return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    return spark.read.jdbc(url, table, predicates=jdbc_range_predicates(key, starts, quote), properties=props)

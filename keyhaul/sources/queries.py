@@ -49,10 +49,11 @@ def sql_query_rows(spark: SparkSession, query: str, tables: dict[str, DataFrame]
 
 def parameterized_scan(spark: SparkSession, query: str, table: str, df: DataFrame,
                        params: dict[str, Any] | None = None, key: str = "id",
-                       n_ranges: int | None = None) -> DataFrame:
+                       n_ranges: int = 1) -> DataFrame:
     """Run ``query`` over a key-range read of ``df``, registered as ``table``.
 
     The table is read by ``scan_key_ranges`` first, so rows with a NULL key
-    never reach the query; the caller's values then bind by name.
+    never reach the query; the caller's values then bind by name. More than
+    one range only pays for a table stored in key order.
     """
     return sql_query_rows(spark, query, {table: scan_key_ranges(df, key, n_ranges=n_ranges)}, params)

@@ -78,9 +78,9 @@ def test_late_changes_match_pairwise_definition(feed):
             prior = [b[4] for b in group if b[5] < a[5]]
             if prior and max(prior) > a[4]:
                 expected[a[0]] = int((max(prior) - a[4]).total_seconds() * 1_000_000)
-    got = {r.change_id: r.lateness_us for r in ch.late_changes(df, block_unit="hour").collect()}
+    got = {r.change_id: r.lateness_us for r in ch.late_changes(df).collect()}
     assert got == expected and expected
-    finer = {r.change_id: r.lateness_us for r in ch.late_changes(df, block_unit="day", max_block_rows=40).collect()}
+    finer = {r.change_id: r.lateness_us for r in ch.late_changes(df, max_group_rows=40).collect()}
     assert finer == expected
 
 
@@ -96,10 +96,10 @@ def test_name_history_versions(feed):
             if r[2] in ("insert", "update"):
                 expected[r[0]] = (r[1], r[3], r[4], group[i + 1][4] if i + 1 < len(group) else None)
     got = {r.change_id: (r.id, r.first_name, r.valid_from, r.valid_to)
-           for r in ch.name_history_versions(df, block_unit="hour").collect()}
+           for r in ch.name_history_versions(df).collect()}
     assert got == expected
     finer = {r.change_id: (r.id, r.first_name, r.valid_from, r.valid_to)
-             for r in ch.name_history_versions(df, block_unit="day", max_block_rows=40).collect()}
+             for r in ch.name_history_versions(df, max_group_rows=40).collect()}
     assert finer == expected
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyhaul.functions.letters import ASCII_LETTERS, count_char, h_count
 from keyhaul.functions.rules import DeclaredColumn, first_failure
 from keyhaul.operators import profile, ranges
-from keyhaul.sources.key_range import plan_ranges, scan_key_ranges
+from keyhaul.sources.key_range import balanced_ranges, plan_ranges, range_condition, scan_key_ranges
 from keyhaul.sources.synthetic import random_names
 
 NAMES = [(1, "hhh"), (2, "Hh"), (3, ""), (4, None), (5, "a.b"), (6, "😀h😀"), (None, "hat")]
@@ -213,10 +213,32 @@ def test_equal_count_ranges_with_repeated_keys(spark):
 def test_jdbc_range_predicates_are_half_open_and_cover_the_span():
     from keyhaul.sources.key_range import jdbc_range_predicates
 
-    assert jdbc_range_predicates("id", 0, 9, 3) == [
+    assert jdbc_range_predicates("id", [8, 0, 4, 4]) == [
         '"id" >= 0 AND "id" < 4', '"id" >= 4 AND "id" < 8', '"id" >= 8']
-    assert jdbc_range_predicates("id", 7, 7, 4) == ['"id" >= 7']
-    assert jdbc_range_predicates("id", -(2 ** 63), 2 ** 63 - 1, 2)[-1] == '"id" >= 0'
+    assert jdbc_range_predicates("id", [7]) == ['"id" >= 7']
+
+
+def test_ranges_hold_equally_many_rows_despite_a_far_tail(spark):
+    df = spark.range(8000).union(spark.range(2 ** 60, 2 ** 60 + 8)).toDF("id")
+    parts = balanced_ranges(df, "id", 8)
+    counts = [df.where(range_condition(F.col("id"), s, e)).count() for s, e in parts]
+    assert len(parts) == 8 and sum(counts) == 8008 and max(counts) < 1100
+
+
+def test_block_labels_hold_without_shuffle_reuse(spark):
+    df = spark.range(0, 6000, 2).toDF("id").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert ranges.key_gaps(df, rows_per_block=100).count() == 2999
+        assert {r.n_rows for r in ranges.equal_count_ranges(df, n=4, rows_per_block=100).collect()} == {750}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_halving_covers_the_whole_64_bit_span(spark):
+    df = spark.createDataFrame([(-2 ** 63,), (0,), (1,), (2 ** 63 - 1,)], "id bigint")
+    got = sorted(tuple(r) for r in ranges.adaptive_key_ranges(df, max_rows=3).collect())
+    assert got == [(-2 ** 63, 0, 1), (0, None, 3)]
 
 
 def test_range_jobs_on_an_empty_table(spark):

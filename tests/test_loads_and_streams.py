@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from keyhaul.functions.rules import DeclaredColumn
+from keyhaul.functions.rules import DeclaredColumn, table_declaration
 from keyhaul.plans import loads, named
 from keyhaul.sinks.files import ensure_declared_table
 from keyhaul.sources.queries import sql_query_rows
 from keyhaul.streaming import jobs
+from keyhaul.streaming import named as streams
 
 TARGET_COLUMNS = [DeclaredColumn("id", 1, "integer", None, True, False),
                   DeclaredColumn("first_name", 2, "varchar", 1000, True, False)]
@@ -86,6 +87,10 @@ def test_declared_table_is_created_once_and_loads_by_position(spark, scratch):
     source = spark.createDataFrame([(1, "a" * 100), (2, "a" * 101), (None, "n")], "x bigint, y string")
     loaded = loads.load_declared(spark, source, SCRATCH_COLUMNS, path, scratch)
     assert rows(loaded) == Counter([(1, "a" * 100)])
+    assert table_declaration(spark.read.parquet(path)) == SCRATCH_COLUMNS
+    # The table's own declaration holds, whatever a later load brings along.
+    again = loads.load_declared(spark, source, TARGET_COLUMNS, path, f"{scratch}/again")
+    assert rows(again) == Counter([(1, "a" * 100)])
     assert spark.read.parquet(path).schema.simpleString() == "struct<id:int,first_name:string>"
     rejects = {r.id: (r.column_name, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()}
     assert rejects == {2: ("first_name", "too_long"), None: ("id", "null_not_allowed")}
@@ -217,7 +222,8 @@ def test_streaming_apply_and_dedupe_survive_restart(spark, scratch):
     run_once()
     everything = spark.createDataFrame(first + second, CHANGE_SCHEMA)
     expected = rows(apply_changes(base, everything))
-    assert rows(jobs.latest_target(spark, apply_run.out_dir, apply_run.last_batch)) == expected
+    assert rows(jobs.latest_target(
+        spark, apply_run.out_dir, jobs.last_applied_batch(spark, apply_run.out_dir))) == expected
     deduped = spark.read.schema(schema).parquet(f"{scratch}/dedupe/changes")
     assert rows(deduped) == rows(distinct_changes(everything))
 
@@ -255,3 +261,43 @@ def test_ensure_table_creates_an_absent_declared_table(spark, data_dir):
     assert named.ensure_table_and_count(spark, folder, table="name_scratch").first().n_rows == 0
     assert named.ensure_table_and_count(spark, folder).first().n_rows == spark.read.parquet(
         f"{folder}/name_target.parquet").count()
+
+
+def test_jobs_go_on_in_a_lasting_folder(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = named.incremental_copy_resume(spark, folder, work=scratch).count()
+    before = loads.read_run_partitioned(spark, f"{scratch}/name_target").count()
+    assert first > 0 and named.incremental_copy_resume(spark, folder, work=scratch).count() == 0
+    assert loads.read_run_partitioned(spark, f"{scratch}/name_target").count() == before
+    copied = rows(streams.streaming_copy_source(spark, folder, work=scratch))
+    assert copied and rows(streams.streaming_copy_source(spark, folder, work=scratch)) == copied
+
+
+def test_seeded_names_get_new_keys(spark, scratch):
+    path = f"{scratch}/source"
+    old = [(5, "old"), (900, "older")]
+    spark.createDataFrame(old, "id bigint, first_name string").write.parquet(path)
+    loads.seed_names(spark, path, num=500)
+    found = [tuple(r) for r in spark.read.parquet(path).collect()]
+    new = [r for r in found if r not in old]
+    assert len(found) == 502 and len({r[0] for r in new}) == 500 and min(r[0] for r in new) > 900
+    assert all(len(name) == 5 and name.isascii() and name.isalpha() for _, name in new)
+
+
+def test_upper_case_names_match_python(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    source = spark.read.parquet(f"{folder}/name_source.parquet").select("id", "first_name").collect()
+    got = named.upper_case_names(spark, folder)
+    assert rows(got) == Counter((r.id, None if r.first_name is None else r.first_name.upper()) for r in source)
+
+
+def test_watermark_closes_an_hour_and_drops_what_comes_later(spark, scratch):
+    # A made-up feed in three files: two changes in one hour, one far later, then one for the closed hour.
+    t = dt.datetime(2026, 1, 1, 10)
+    for n, hours in enumerate([[0, 0.5], [6], [0.2, 12]]):
+        _write_changes(spark, scratch, f"part-{n}",
+                       [(10 * n + i, 1, "update", "x", t + dt.timedelta(hours=h), t) for i, h in enumerate(hours)])
+        run = jobs.StreamRun(checkpoint=f"{scratch}-progress", out_dir=f"{scratch}-out")
+        jobs.watermarked_counts_stream(jobs.read_stream(spark, f"{scratch}/*", CHANGE_SCHEMA), run).awaitTermination()
+    closed = spark.read.parquet(f"{scratch}-out/hours").select("window_start", "n_changes")
+    assert rows(closed) == Counter([(t, 2), (t + dt.timedelta(hours=6), 1)])

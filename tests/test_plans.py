@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from keyhaul.operators.blocks import split_busy_groups, with_order_blocks
 from keyhaul.plans import named
 from keyhaul.sources.key_range import scan_key_ranges
 from keyhaul.sources.tables import read_table
@@ -44,10 +45,22 @@ def test_key_range_read_does_not_shuffle(spark, small):
     assert "Exchange" not in plan and plan.count("FileScan parquet") == 4
 
 
-def test_ordered_passes_partition_by_block(spark, small):
+def test_busy_keys_are_ordered_in_blocks_of_the_given_size(spark):
+    # Made-up rows: one key holds 5,000 changes.
+    rows = spark.range(6000).selectExpr("if(id < 5000, 1, id) AS id", "id AS change_id", "id % 7 AS at")
+    ordinary, busy, n_busy = split_busy_groups(rows, ["id"], 500)
+    blocks = with_order_blocks(busy, ["id", "at", "change_id"], 500, n_rows=n_busy).groupBy("_block").count().collect()
+    assert ordinary.count() == 1000 and n_busy == 5000
+    assert 9 <= len(blocks) <= 11 and max(b["count"] for b in blocks) < 1000
+
+
+def test_ordinary_keys_are_ordered_in_one_shuffle(spark, small):
     plan = physical(named.late_change_report(spark, small))
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("_block" in line for line in windows)
+    assert plan.count("Exchange") == 1
+
+
+def test_a_scan_with_values_reads_the_feed_once(spark, small):
+    assert physical(named.parameterized_scan(spark, small)).count("FileScan") == 1
 
 
 def test_sketches_shuffle_summaries_not_rows(spark, small):
