@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyhaul.operators.blocks import micros_between, ntz_micros, prior_max, time_block
+from keyhaul.operators.blocks import micros_between, ntz_micros, prior_max, time_block, with_order_blocks
 
 # Jobs that move the copy watermark when they finish.
 COPY_JOBS = ("copy_all", "copy_after_key")
@@ -95,3 +95,39 @@ def copy_run_throughput(runs: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
                  F.sum(seconds).cast("double").alias("seconds"))
             .withColumn("rows_per_s", (F.col("rows_written") / F.col("seconds")).cast("double")))
+
+
+def audit_copies(runs: DataFrame, rows: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Per finished threshold copy: the rows it logged against the rows in its key span.
+
+    ``rows`` holds ``id`` and ``reason`` (NULL where the row fits the target).
+    Spans may overlap, so rows are not matched with runs: the ends of all
+    spans are placed among the ids in key order, running totals give the rows
+    up to each end, and a span's count is the difference of its two totals.
+    """
+    runs = runs.where((F.col("job") == COPY_JOBS[1]) & (normalized_status() == "done")).select(
+        "run_id", "threshold", "high_key", F.col("rows_written").cast("bigint"))
+    ends = runs.select(F.explode(F.array("threshold", "high_key")).alias("k")).where("k is not null").distinct()
+    fits = F.col("reason").isNull().cast("bigint")
+    line = (rows.where("id is not null").select(F.col("id").alias("k"), fits.alias("fit"), (1 - fits).alias("unfit"),
+                                                F.lit(False).alias("is_end"))
+            .unionAll(ends.select("k", F.lit(0), F.lit(0), F.lit(True))))
+    line = with_order_blocks(line, ["k"], rows_per_block)
+    inside = Window.partitionBy("_block").orderBy("k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = line.groupBy("_block").agg(F.sum("fit").alias("a"), F.sum("unfit").alias("b")).select(
+        "_block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in "ab"])
+    totals = (line.select("k", "_block", "is_end", F.sum("fit").over(inside).alias("fit"),
+                          F.sum("unfit").over(inside).alias("unfit")).where("is_end").join(before, "_block")
+              .select("k", (F.col("fit") + F.col("a_before")).alias("fit"),
+                      (F.col("unfit") + F.col("b_before")).alias("unfit")))
+    low, high = (totals.select(F.col("k").alias(end), F.struct("fit", "unfit").alias(name))
+                 for end, name in (("threshold", "low"), ("high_key", "high")))
+
+    def within(column: str) -> Column:
+        return F.when(F.col("high_key") <= F.col("threshold"), F.lit(0)).otherwise(
+            F.col(f"high.{column}") - F.col(f"low.{column}")).cast("bigint")
+
+    return (runs.join(low, "threshold", "left").join(high, "high_key", "left")
+            .select("run_id", "rows_written", within("fit").alias("rows_expected"), within("unfit").alias("rows_unfit"))
+            .withColumn("difference", F.col("rows_written") - F.col("rows_expected")))

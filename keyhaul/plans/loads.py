@@ -14,11 +14,13 @@ column and a reason; nothing is truncated or cast to make it fit.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyhaul.functions.letters import h_count
+from keyhaul.functions.masking import pseudonym
 from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, first_failure, table_declaration
 from keyhaul.operators.changes import apply_changes, bad_changes, rejected_changes
 from keyhaul.operators.compare import distinct_rows
@@ -300,3 +302,13 @@ def dedupe_target(target: DataFrame, out_dir: str) -> DataFrame:
     """Write a target version holding each distinct row once."""
     write_new(distinct_rows(target), f"{out_dir}/name_target")
     return target.sparkSession.read.parquet(f"{out_dir}/name_target")
+
+
+def masked_copy(tables: dict[str, DataFrame], secret: str, out_dir: str) -> DataFrame:
+    """Write each table with its names replaced by pseudonyms; all rows, with the table's name."""
+    masked = []
+    for name, rows in tables.items():
+        hidden = stage(rows.select(F.col("id").cast("bigint").alias("id"), pseudonym("first_name", secret).alias("first_name")),
+                       f"{out_dir}/{name}")
+        masked.append(hidden.select(F.lit(name).alias("table_name"), "id", "first_name"))
+    return reduce(DataFrame.unionAll, masked)

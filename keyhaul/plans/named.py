@@ -14,6 +14,7 @@ and appended to by every call.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from keyhaul.functions.rules import declared_columns
 from keyhaul.operators import changes as ch
 from keyhaul.operators import compare, profile, ranges, runlog, sketches
-from keyhaul.plans import loads
+from keyhaul.plans import databases, loads
 from keyhaul.session import new_run_dir
 from keyhaul.sinks.files import stage_copy
 from keyhaul.sources import key_range, queries
@@ -161,6 +162,34 @@ def incremental_copy_resume(spark: SparkSession, folder: str, work: str | None =
                                   target, runs, run)
 
 
+def masked_copy(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Source and target for a test system: every name hidden, equal names still equal.
+
+    Without ``secret`` a new random one is used, so that nobody can link the
+    copy with another.
+    """
+    tables = {name: _t(spark, folder, name) for name in ("name_source", TARGET)}
+    return loads.masked_copy(tables, secrets.token_hex(32) if secret is None else str(secret),
+                             new_run_dir(spark, "masked_copy"))
+
+
+def load_with_new_keys(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Customers and orders loaded into a target that assigns its own keys, each order kept with its customer.
+
+    The target lies in the run's folder, or in ``work`` to load into it again.
+    """
+    run = new_run_dir(spark, "load_with_new_keys")
+    return databases.load_customers_and_orders(_t(spark, folder, "customer"), _t(spark, folder, "orders"),
+                                               work or f"{run}/target", run)
+
+
+def regional_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """A relational database split into one stand-alone database per region; rows per database and table."""
+    names = ("region", "nation", "customer", "orders", "lineitem", "part", "supplier")
+    return databases.split_by_region({name: _t(spark, folder, name) for name in names},
+                                     new_run_dir(spark, "regional_databases"))
+
+
 def seed_source_names(spark: SparkSession, folder: str, num: int = 100_000, seed: int = 42) -> DataFrame:
     """Append random five-letter names with new keys to a staged source."""
     run = new_run_dir(spark, "seed_source_names")
@@ -431,6 +460,12 @@ def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.run_log_summary(_t(spark, folder, "copy_runs"))
 
 
+def audit_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each finished threshold copy logged against the source rows in its key span."""
+    checked = loads.checked_rows(_t(spark, folder, "name_source"), _declared(spark, folder))
+    return runlog.audit_copies(_t(spark, folder, "copy_runs"), checked)
+
+
 def stopped_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that never finished, with their restart key."""
     return runlog.stopped_runs(_t(spark, folder, "copy_runs"))
