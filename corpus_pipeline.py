@@ -27,8 +27,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least key of each group of near copies."""
-    return shingle_join.keep_one(spark, docs)
+    """The document with the least key of each group of near copies: 80 % of their 5-word shingles are shared."""
+    return shingle_join.keep_one(spark, docs, words=5, percent=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Groups of near-identical documents: an exact Jaccard join on word shingles.
 
-A document is the set of its distinct 4-word shingles, kept as 64-bit hashes.
+A document is the set of its distinct shingles of ``words`` words, kept as
+64-bit hashes. Two documents link if their sets share ``percent`` of their union.
 The join never builds an all-pairs table:
 
 1. Documents with equal sets are one node, so exact copies cost one row each.
@@ -62,7 +63,10 @@ def _scatter(x: np.ndarray) -> np.ndarray:
 class Shingler:
     """Turns texts into sorted arrays of distinct shingle hashes."""
 
-    def __init__(self):
+    def __init__(self, size: int = WORDS):
+        self.size = size
+        # Each place in a shingle has its own odd factor.
+        self.mix = np.concatenate((_MIX, _scatter(np.arange(len(_MIX), size, dtype=np.uint64)) | np.uint64(1)))
         self._grow(1 << 16)
 
     def _grow(self, n: int) -> None:
@@ -83,18 +87,18 @@ class Shingler:
         words = self.words(text)
         if not len(words):
             return np.empty(0, dtype=np.int64)
-        size = min(WORDS, len(words))
+        size = min(self.size, len(words))
         total = np.full(len(words) - size + 1, size, dtype=np.uint64)
         for k in range(size):
-            total += words[k:len(words) - size + 1 + k] * _MIX[k]
+            total += words[k:len(words) - size + 1 + k] * self.mix[k]
         return np.unique(_scatter(total).view(np.int64))
 
 
-def _per_text(make: Callable[[object, np.ndarray], list[dict]], schema: pa.Schema):
+def _per_text(make: Callable[[object, np.ndarray], list[dict]], schema: pa.Schema, words: int):
     """A mapInArrow function over (key, text) that emits the rows ``make`` returns for each shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
+        shingles = Shingler(words)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -105,7 +109,7 @@ def _per_text(make: Callable[[object, np.ndarray], list[dict]], schema: pa.Schem
     return run
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """Per document its set's size and digest; besides, the shingles that many documents of a task hold."""
     schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()), ("gram", pa.int64()),
                         ("seen", pa.int64())])
@@ -131,7 +135,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 held.append(grams)
             return [{"doc": key, "n": len(grams), "digest": digest}]
 
-        for out in _per_text(make, schema)(batches):
+        for out in _per_text(make, schema, words)(batches):
             yield out
             if sum(map(len, held)) > 2_000_000:
                 counted = often(2)
@@ -163,19 +167,20 @@ def _frequent(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return top["gram"].to_numpy(), top["seen"].to_numpy()
 
 
-def _needed(n) -> np.ndarray:
+def _needed(n, percent: int) -> np.ndarray:
     """The least overlap that a set of ``n`` has with any set it links with."""
-    return -(-PERCENT * n // 100)
+    return -(-percent * n // 100)
 
 
-def _prefixes(spark: SparkSession, docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _prefixes(spark: SparkSession, docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], words: int, percent: int
+              ) -> DataFrame:
     """The first shingles of each set in the global order, with their place and how many rare ones the set starts with."""
     shared = spark.sparkContext.broadcast(frequent)
     schema = pa.schema([("gram", pa.int64()), ("doc", pa.int64()), ("n", pa.int32()), ("place", pa.int32()),
                         ("rare", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, (common, seen) = Shingler(), shared.value
+        shingles, (common, seen) = Shingler(words), shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 columns: list[list[np.ndarray]] = [[] for _ in schema]
@@ -189,7 +194,7 @@ def _prefixes(spark: SparkSession, docs: DataFrame, frequent: tuple[np.ndarray,
                     if len(common):
                         at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                         count = np.where(common[at] == grams, seen[at], 0)
-                    keep = n - _needed(n) + 1
+                    keep = n - _needed(n, percent) + 1
                     first = grams[np.lexsort((grams, count))[:keep]]
                     rare = int((count == 0).sum())
                     for column, values in zip(columns, (first, key, n, np.arange(keep), rare), strict=True):
@@ -202,7 +207,7 @@ def _prefixes(spark: SparkSession, docs: DataFrame, frequent: tuple[np.ndarray,
     return docs.mapInArrow(run, "gram bigint, doc bigint, n int, place int, rare int")
 
 
-def _fragments(docs: DataFrame) -> DataFrame:
+def _fragments(docs: DataFrame, words: int) -> DataFrame:
     """Each set cut into ``FRAGMENTS`` ranges of the hash order."""
     schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int64()))])
     bounds = np.linspace(-(2 ** 63), 2 ** 63, FRAGMENTS + 1)[1:-1].astype(np.int64)
@@ -211,7 +216,7 @@ def _fragments(docs: DataFrame) -> DataFrame:
         return [{"doc": key, "n": len(grams), "fragment": f, "grams": piece}
                 for f, piece in enumerate(np.split(grams, np.searchsorted(grams, bounds)))]
 
-    return docs.mapInArrow(_per_text(make, schema), "doc bigint, n bigint, fragment int, grams array<bigint>")
+    return docs.mapInArrow(_per_text(make, schema, words), "doc bigint, n bigint, fragment int, grams array<bigint>")
 
 
 def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -219,27 +224,27 @@ def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "doc", "left_semi")
 
 
-def _enough(x: str, y: str) -> Column:
+def _enough(x: str, y: str, percent: int) -> Column:
     """Whether two sets can be similar enough if this is the first shingle they share: no more can follow it."""
     room = F.least(F.col(f"{x}n") - F.col(f"{x}place"), F.col(f"{y}n") - F.col(f"{y}place"))
-    return (100 + PERCENT) * room >= PERCENT * (F.col(f"{x}n") + F.col(f"{y}n"))
+    return (100 + percent) * room >= percent * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
-def _plausible(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """The pairs that share enough of their first shingles: beyond those, no more can follow than the sets still hold."""
     left = lists.select(F.col("doc").alias("a"), "gram", F.col("n").alias("na"))
     right = lists.select(F.col("doc").alias("b"), "gram", F.col("n").alias("nb"))
     shared = pairs.join(left, "a").join(right, ["b", "gram"]).groupBy("a", "b", "na", "nb").count()
     larger = F.greatest("na", "nb")
-    rest = F.ceil(PERCENT * larger / 100) - 1
-    return shared.where((100 + PERCENT) * (F.col("count") + rest) >= PERCENT * (F.col("na") + F.col("nb"))) \
+    rest = F.ceil(percent * larger / 100) - 1
+    return shared.where((100 + percent) * (F.col("count") + rest) >= percent * (F.col("na") + F.col("nb"))) \
         .select("a", "b").distinct()
 
 
-def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that are similar enough: partial overlaps per fragment, summed per pair."""
     ends = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
-    pieces = _fragments(_only(docs, ends))
+    pieces = _fragments(_only(docs, ends), words)
     left = pieces.select(F.col("doc").alias("a"), F.col("n").alias("na"), "fragment", F.col("grams").alias("ga"))
     right = pieces.select(F.col("doc").alias("b"), F.col("n").alias("nb"), "fragment", F.col("grams").alias("gb"))
     shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -247,7 +252,7 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
               .groupBy("a", "b", "na", "nb", "fragment").agg(F.max("part").alias("part"))  # repeated rows count once
               .groupBy("a", "b", "na", "nb").agg(F.sum("part").alias("both")))
     union = F.col("na") + F.col("nb") - F.col("both")
-    return shared.where(100 * F.col("both") >= PERCENT * union).select("a", "b").distinct()
+    return shared.where(100 * F.col("both") >= percent * union).select("a", "b").distinct()
 
 
 def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
@@ -274,16 +279,17 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
         roots, step = moved.select("doc", "root"), step + 1
 
 
-def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
+                      percent: int = PERCENT) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the least key reachable by links."""
     folder = new_run_dir(spark, "near-copies")
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    _signatures(texts).write.parquet(f"{folder}/sets")
+    _signatures(texts, words).write.parquet(f"{folder}/sets")
     found = spark.read.parquet(f"{folder}/sets")
     sets = found.where("digest is not null").select("doc", "n", "digest")
     same = sets.where("n > 0").groupBy("digest").agg(F.min("doc").alias("node"))
     nodes = same.where("node is not null").select(F.col("node").alias("doc")).distinct()
-    _prefixes(spark, _only(texts, nodes), _frequent(found)).write.parquet(f"{folder}/prefixes")
+    _prefixes(spark, _only(texts, nodes), _frequent(found), words, percent).write.parquet(f"{folder}/prefixes")
 
     prefixes = spark.read.parquet(f"{folder}/prefixes").repartition("gram")
     plain = F.shiftleft(F.col("rare").cast("long"), 40) + F.pmod(F.xxhash64("doc"), F.lit(1 << 40))
@@ -293,12 +299,12 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     prefixes.join(lists, "gram").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    heads = lists.where((F.col("doc") != F.col("head_doc")) & _enough("", "head_")).select(
+    heads = lists.where((F.col("doc") != F.col("head_doc")) & _enough("", "head_", percent)).select(
         F.least("doc", "head_doc").alias("a"), F.greatest("doc", "head_doc").alias("b"))
     heads.distinct().write.parquet(f"{folder}/heads")
     tried = spark.read.parquet(f"{folder}/heads")
-    _plausible(tried, lists).write.parquet(f"{folder}/likely-1")
-    _links(texts, spark.read.parquet(f"{folder}/likely-1")).write.parquet(f"{folder}/links-1")
+    _plausible(tried, lists, percent).write.parquet(f"{folder}/likely-1")
+    _links(texts, spark.read.parquet(f"{folder}/likely-1"), words, percent).write.parquet(f"{folder}/links-1")
     links = spark.read.parquet(f"{folder}/links-1")
 
     roots = components(spark, links, f"{folder}/first")
@@ -309,13 +315,13 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     x, y = placed.alias("x"), placed.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc") < F.col("y.doc"))
                   & (F.col("x.root") != F.col("y.root"))
-                  & _enough("x.", "y.")) \
+                  & _enough("x.", "y.", percent)) \
         .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     rest.write.parquet(f"{folder}/rest")
-    _plausible(spark.read.parquet(f"{folder}/rest"), lists).write.parquet(f"{folder}/likely-2")
+    _plausible(spark.read.parquet(f"{folder}/rest"), lists, percent).write.parquet(f"{folder}/likely-2")
     rest = spark.read.parquet(f"{folder}/likely-2")
     if not rest.isEmpty():
-        _links(texts, rest).write.parquet(f"{folder}/links-2")
+        _links(texts, rest, words, percent).write.parquet(f"{folder}/links-2")
         more = spark.read.parquet(f"{folder}/links-2")
         if not more.isEmpty():
             roots = components(spark, links.union(more), f"{folder}/second")
@@ -325,9 +331,11 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "doc").alias("component_id"))
 
 
-def keep_one(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
+             percent: int = PERCENT) -> DataFrame:
     """One row of each group of near copies, unchanged: one with the least key. Rows without a key or words all stay."""
-    groups = group_near_copies(spark, docs, key, text).where("n_shingles > 0").select(F.col(key).alias("doc"), "component_id")
+    groups = group_near_copies(spark, docs, key, text, words, percent).where("n_shingles > 0") \
+        .select(F.col(key).alias("doc"), "component_id")
     extra = groups.where("doc <> component_id").select("doc").distinct()
     repeated = groups.where("doc = component_id").groupBy("doc").count().where("count > 1").select("doc")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("doc")) \
