@@ -6,9 +6,10 @@ model has the speakers as states; it sees each segment's marker and the shape
 of its lines, and the Viterbi path through the whole conversation gives the
 roles.
 
-Conversations are cut into blocks of ``BLOCK`` turn numbers. A block is first
-reduced to its best scores between speakers at either end, so that a very long
-conversation is decoded exactly without ever lying in one task.
+The ordered rows are cut into blocks of about ``BLOCK`` rows, whatever their
+conversations and turn numbers. Where a conversation spans several blocks, each
+is first reduced to its best scores between speakers at either end, so that a
+very long conversation is decoded exactly without ever lying in one task.
 
 Defined results: rows without text yield one empty message; a missing turn
 number sorts first; rows with the same turn number are ordered by role and
@@ -24,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyhaul.operators.blocks import with_order_blocks
+
 ROLES = ("system", "user", "assistant")
 NAMES = {
     "system": 0, "instructions": 0,
@@ -31,7 +34,7 @@ NAMES = {
     "assistant": 2, "ai": 2, "bot": 2, "agent": 2, "answer": 2, "a": 2,
 }
 MARKER = re.compile(rf"^[ \t]*(?:[#*<|\[]{{0,3}})({'|'.join(sorted(NAMES, key=len, reverse=True))})[*>|\]]{{0,3}}:[*]{{0,2}}[ \t]*", re.I | re.M)
-BLOCK = 500
+BLOCK = 20_000
 # Probabilities of the next speaker, and of the first one.
 NEXT = np.log(np.array([[0.02, 0.90, 0.08], [0.01, 0.09, 0.90], [0.01, 0.90, 0.09]]))
 FIRST = np.log(np.array([0.2, 0.75, 0.05]))
@@ -93,9 +96,11 @@ def _rows(block: pd.DataFrame) -> list[tuple[object, list[tuple[int | None, str]
 def format_chats(talks: DataFrame, conv: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
                  ) -> DataFrame:
     """``conv_id``, ``turn``, ``part``, the recovered ``role`` and the canonical ``rendered`` message."""
-    block = F.coalesce(F.floor(F.col(turn) / BLOCK), F.lit(-1)).cast("bigint")
     rows = talks.select(F.col(conv).cast("bigint").alias("conv_id"), F.col(turn).cast("bigint").alias("turn"),
-                        F.col(role).cast("string").alias("role"), F.col(text).alias("text"), block.alias("block"))
+                        F.col(role).cast("string").alias("role"), F.col(text).alias("text"),
+                        F.monotonically_increasing_id().alias("copy"))
+    # The last column spreads rows that are equal in all others; their order among themselves changes nothing.
+    rows = with_order_blocks(rows, ["conv_id", "turn", "role", "text", "copy"], BLOCK, "block").drop("copy")
     long = rows.groupBy("conv_id").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
     same = rows["conv_id"].eqNullSafe(long["conv_id"])
 

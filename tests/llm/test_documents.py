@@ -20,6 +20,7 @@ from keyhaul.llm import (
     shingle_join,
     transcripts,
 )
+from keyhaul.operators.blocks import with_order_blocks
 from keyhaul.sources.tables import read_table
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -206,6 +207,26 @@ def test_speakers_are_recovered(spark, monkeypatch):
     assert [x[1] for x in got] == ["user", "user", "assistant", "user", "assistant", "user", "assistant"]
 
 
+def test_rows_without_conversation_or_turn_are_spread(spark, monkeypatch):
+    # Made-up chat turns for the test.
+    talk = [(None, i % 3 or None, None, f"Is it {i % 40}?" if i % 2 else "Yes\nit is") for i in range(600)] + [(1, 0, "user", "Hi")]
+    frame = spark.createDataFrame(talk, "conv_id int, turn int, role string, text string").repartition(3)
+
+    def messages():
+        return sorted(map(str, transcripts.format_chats(frame).collect()))
+
+    whole, cut = messages(), []
+
+    def blocks(*args):
+        cut.append(with_order_blocks(*args))
+        return cut[-1]
+
+    monkeypatch.setattr(transcripts, "BLOCK", 50)
+    monkeypatch.setattr(transcripts, "with_order_blocks", blocks)
+    assert messages() == whole and len(whole) == 601
+    assert max(r["count"] for r in cut[0].groupBy("conv_id", "block").count().collect()) <= 100
+
+
 def test_long_conversations_decode_alike_in_blocks():
     rng = np.random.default_rng(3)
     seen = [transcripts.evidence(None if rng.random() < 0.7 else int(rng.integers(3)), "a?" if rng.random() < 0.3 else "b\nc")
