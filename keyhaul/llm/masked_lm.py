@@ -1,20 +1,31 @@
 """Scores documents with a masked language model: how well both sides of each word predict it.
 
-Every word falls into one of ``BUCKETS`` hash buckets, whose counts over all
-documents give the unigram part of the model. Buckets are cut into ``CLASSES``
-of equal mass, frequent ones first. A small network reads the ``SIDE`` words on
-either side of the masked word and predicts its class; with the word's share of
-its class this is a full conditional distribution. A document's score is the sum
-of the logarithms over all its words (pseudo log-likelihood).
-
-The counts cover all documents and their table has a fixed size; the network is
-fitted on at most ``SAMPLE`` documents. Defined results: null and empty texts
-have no words, a sum of 0 and no mean.
+The network reads the ``SIDE`` words on either side of the masked word. Its
+hidden layer is a distribution over ``STATES`` states, and every state has a
+distribution over all words of the corpus:
+
+    P(word | neighbours) = sum over states of P(state | neighbours) * P(word | state)
+
+A document's score is the sum of the logarithms over all its words (pseudo
+log-likelihood).
+
+What the model knows of a word is how often it was seen in each state. These
+counts are a Spark table with rows for every distinct word, so it grows with the
+corpus and is never held as a whole by one process. Documents lie in blocks, and
+a block is sent the rows of its own words only; those of the most frequent words,
+which nearly every block needs, are broadcast instead. Each training pass reads all
+documents, gives each word the state that explains it best, and Spark sums the
+counts of all blocks (hard expectation maximisation).
+
+Defined results: null and empty texts have no words, a sum of 0 and no mean. A
+word that the model has never seen has the probability of one rare word.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,113 +33,205 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyhaul.llm.shingle_join import Shingler
+from keyhaul.session import new_run_dir
 
-BUCKETS, CLASSES, CONTEXTS = 1 << 18, 64, 1 << 12
-SIDE, HIDDEN = 2, 16
-SAMPLE, STEPS, BATCH = 1500, 1500, 512
-PIECE = 1 << 14
-
+STATES, SIDE, PASSES = 16, 2, 2
+BLOCK, PIECE = 1 << 23, 1 << 15  # characters of a block, words scored at once
+FREQUENT = 50_000  # words broadcast at most; changes what is sent, never the result
+PRIOR = 1.0  # occurrences that every word is taken to have had besides, spread over the states like all words
+PLACES = [k for k in range(-SIDE, SIDE + 1) if k]
+COUNTS = pa.schema([("word", pa.int64()), ("state", pa.int32()), ("n", pa.int64())])
 
-def _buckets(shingler: Shingler, text: str | None) -> np.ndarray:
-    return (shingler.words(text) >> np.uint64(20)).astype(np.int64) % BUCKETS
 
-
-def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Occurrences of each bucket in all documents."""
+@dataclass
+class Model:
+    table: DataFrame  # word, state, n
+    frequent: DataFrame  # the most frequent words
+    totals: np.ndarray  # words seen in each state
+    links: np.ndarray  # per place: how often a neighbour's state (row) was seen with the masked word's (column)
+    kinds: int  # distinct words
+
+
+def _lined_up(texts: list[np.ndarray], edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array with ``SIDE`` edges around each, and where each text starts."""
+    gap = np.full(SIDE, edge, np.int64)
+    starts = np.cumsum([SIDE, *[len(t) + SIDE for t in texts]])[:-1]
+    return np.concatenate([gap, *[x for t in texts for x in (t, gap)]]), starts
+
+
+def _counts(known: np.ndarray, codes: np.ndarray, states: np.ndarray) -> pa.Table:
+    """Occurrences per word and state; rows without a word hold the links between neighbours' states."""
+    real = codes < len(known)
+    seen = np.bincount(codes[real] * STATES + states[real], minlength=len(known) * STATES)
+    links = []
+    for place in PLACES:
+        at = np.flatnonzero(real)
+        at = at[real[at + place]]
+        links.append(np.bincount(states[at + place] * STATES + states[at], minlength=STATES ** 2))
+    at, linked = np.flatnonzero(seen), np.concatenate(links)
+    words = pa.concat_arrays([pa.array(known[at // STATES], pa.int64()), pa.nulls(len(linked), pa.int64())])
+    return pa.Table.from_arrays([words, pa.array(np.concatenate((at % STATES, np.arange(len(linked)))), pa.int32()),
+                                 pa.array(np.concatenate((seen[at], linked)), pa.int64())], schema=COUNTS)
+
+
+def in_blocks(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The texts, labelled with their block, and each block's words with the counts that training starts from."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.spark_partition_id().alias("part"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, counts = Shingler(), np.zeros(BUCKETS, np.int64)
+        shingler, held, size, number = Shingler(), [], 0, 0
+
+        def words(block: int) -> Iterator[pa.RecordBatch]:
+            known, codes = np.unique(np.concatenate(held), return_inverse=True)
+            ends = np.cumsum([len(t) for t in held])[:-1]
+            codes, _ = _lined_up(np.split(codes, ends), len(known))
+            # At first a word's state is drawn by the word before it.
+            states = np.append(known.view(np.uint64) >> np.uint64(40), np.uint64(0))[np.roll(codes, 1)] % np.uint64(STATES)
+            found = _counts(known, codes, states.astype(np.int64))
+            word = found["word"].fill_null(0).to_numpy()
+            first = np.append(True, word[1:] != word[:-1])
+            for batch in found.to_batches(max_chunksize=1 << 16):
+                start, n = words.sent, batch.num_rows
+                words.sent += n
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, block)), pa.nulls(n, kind), pa.nulls(n, pa.string()), *batch.columns,
+                     pa.array(first[start:start + n])], names)
+
+        names = ["block", "key", "text", "word", "state", "n", "first"]
+        kind, part = None, 0
         for batch in batches:
-            for content in batch.column(0):
-                found = _buckets(shingler, content.as_py())
-                np.add.at(counts, found, 1)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["bucket", "n"])
-
-    total = docs.select(text).mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[total["bucket"].to_numpy(dtype=np.int64)] = total["n"].to_numpy(dtype=np.int64)
-    return counts
-
-
-class Model:
-    def __init__(self, counts: np.ndarray):
-        mass = counts + 1.0  # a word never seen still has some probability
-        order = np.argsort(-mass, kind="stable")
-        before = np.cumsum(mass[order]) - mass[order]
-        self.classes = np.empty(BUCKETS, np.int64)
-        self.classes[order] = np.minimum(before / mass.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-        self.within = np.log(mass / np.bincount(self.classes, mass, CLASSES)[self.classes]).astype(np.float32)
-        rng = np.random.default_rng(3)
-        # The last context stands for what lies beyond the text.
-        self.context = rng.normal(0, 0.1, (2 * SIDE, CONTEXTS + 1, HIDDEN)).astype(np.float32)
-        self.out = rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32)
-        self.base = np.log(np.maximum(np.bincount(self.classes, mass, CLASSES), 1e-3) / mass.sum()).astype(np.float32)
-
-    def around(self, words: np.ndarray) -> np.ndarray:
-        """The contexts on both sides of each word, never the word itself."""
-        edge = np.full(SIDE, CONTEXTS)
-        padded = np.concatenate((edge, words % CONTEXTS, edge))
-        return np.stack([padded[k:k + len(words)] for k in range(2 * SIDE + 1) if k != SIDE])
-
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(self.context[k].take(around[k], axis=0) for k in range(2 * SIDE)))
-        logits = hidden @ self.out + self.base
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def train(self, texts: list[np.ndarray], steps: int = STEPS) -> None:
-        texts = [t for t in texts if len(t)]
-        if not texts:
-            return
-        around = np.concatenate([self.around(t) for t in texts], axis=1)
-        wanted = self.classes[np.concatenate(texts)]
-        rng = np.random.default_rng(9)
-        for step in range(steps):
-            at, rate = rng.integers(0, len(wanted), BATCH), 0.5 * (1 - step / steps)
-            hidden, logs = self.predict(around[:, at])
-            slope = np.exp(logs)
-            slope[np.arange(BATCH), wanted[at]] -= 1
-            down = slope @ self.out.T * (1 - hidden ** 2)
-            self.out -= rate * hidden.T @ slope / BATCH
-            self.base -= rate * slope.mean(axis=0)
-            for k in range(2 * SIDE):
-                np.add.at(self.context[k], around[k, at], -rate / 16 * down)
-
-    def score(self, words: np.ndarray) -> float:
-        """The summed logarithm of each word's probability given its neighbours."""
-        around, total = self.around(words), 0.0
-        for start in range(0, len(words), PIECE):
-            piece = words[start:start + PIECE]
-            _, logs = self.predict(around[:, start:start + PIECE])
-            total += float(logs[np.arange(len(piece)), self.classes[piece]].sum() + self.within[piece].sum())
-        return total
-
-
-def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> Model:
-    """Count all documents and fit the network on ``sample`` of them, chosen by a hash of their key."""
-    model, shingler = Model(count_words(docs, text)), Shingler()
-    keys = docs.select(key).orderBy(F.xxhash64(key), key).limit(sample).distinct()
-    rows = docs.select(key, F.col(text).alias("content")).join(F.broadcast(keys), key).orderBy(key).collect()
-    model.train([_buckets(shingler, r["content"]) for r in rows])
+            kind, n = batch.schema.field(0).type, batch.num_rows
+            part = batch.column(2)[0].as_py() if n else part
+            blocks = []
+            for content in batch.column(1):
+                content = content.as_py()
+                if size > BLOCK:
+                    words.sent = 0
+                    yield from words((part << 32) + number)
+                    held, size, number = [], 0, number + 1
+                held.append(shingler.words(content).view(np.int64))
+                size += len(content or "") + 1
+                blocks.append((part << 32) + number)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks, pa.int64()), batch.column(0), batch.column(1).cast(pa.string()), pa.nulls(n, pa.int64()),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.bool_())], names)
+        if held:
+            words.sent = 0
+            yield from words((part << 32) + number)
+
+    path = f"{new_run_dir(spark, 'masked-words')}/blocks"
+    rows.mapInArrow(run, f"block bigint, key {rows.schema['key'].dataType.simpleString()}, text string, word bigint, "
+                         "state int, n bigint, first boolean").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _summed(spark: SparkSession, counts: DataFrame) -> Model:
+    """The model that the counts of all blocks add up to."""
+    folder = new_run_dir(spark, "masked-words")
+    counts.groupBy("word", "state").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/table")
+    table = spark.read.parquet(f"{folder}/table")
+    totals, links = np.zeros(STATES), np.zeros(len(PLACES) * STATES ** 2)
+    for row in table.where("word is null and state is not null").collect():
+        links[row["state"]] = row["n"]
+    table = table.where("word is not null")
+    for row in table.groupBy("state").agg(F.sum("n").alias("n")).collect():
+        totals[row["state"]] = row["n"]
+    words = table.groupBy("word").agg(F.sum("n").alias("n"))
+    sizes = words.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
+    held = np.cumsum([row["count"] for row in sizes])
+    fit = int((held <= FREQUENT).sum())
+    least = 2 ** sizes[fit - 1]["power"] if fit else 2 ** 62
+    words.where(F.col("n") >= least).select("word").write.parquet(f"{folder}/frequent")
+    del words
+    # The counts are stored: Spark may drop the shuffle files behind them now, not only when memory runs short.
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return Model(table, spark.read.parquet(f"{folder}/frequent"), totals, links.reshape(len(PLACES), STATES, STATES),
+                 int(held[-1]) if len(held) else 0)
+
+
+class Network:
+    """The model as far as the words of one block need it."""
+
+    def __init__(self, words: pa.Table, totals: np.ndarray, links: np.ndarray, kinds: int):
+        self.known, at = np.unique(words["word"].to_numpy(), return_inverse=True)
+        state, n = (words[c].fill_null(0).to_numpy() for c in ("state", "n"))
+        share = (totals + 1) / (totals + 1).sum()
+        seen = np.bincount(at * STATES + state, n, len(self.known) * STATES).reshape(-1, STATES) + PRIOR * share
+        # One more word than known stands for those never seen.
+        self.given = np.vstack((seen / (totals + PRIOR * (kinds + 1) * share), np.ones(STATES))).astype(np.float32)
+        seen /= seen.sum(axis=1, keepdims=True)
+        self.share, self.hints = np.log(share).astype(np.float32), []
+        for link in links:
+            link = link + np.outer(share, share)
+            # How much more likely the neighbour is beside each state; what lies beyond the text says nothing.
+            hint = np.log(seen @ (link / link.sum(axis=0) / share[:, None]))
+            self.hints.append(np.vstack((hint, np.zeros(STATES))).astype(np.float32))
+
+    def read(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts lined up, where each starts, and per word its best state and the logarithm of its probability."""
+        codes, starts = _lined_up([np.searchsorted(self.known, t) for t in texts], len(self.known))
+        states, logs = np.zeros(len(codes), np.int64), np.zeros(len(codes))
+        for a in range(SIDE, len(codes) - SIDE, PIECE):
+            b = min(a + PIECE, len(codes) - SIDE)
+            hidden = self.share + sum(h.take(codes[a + p:b + p], axis=0) for p, h in zip(PLACES, self.hints, strict=True))
+            hidden = np.exp(hidden - hidden.max(axis=1, keepdims=True))
+            both = hidden * self.given.take(codes[a:b], axis=0)
+            states[a:b] = both.argmax(axis=1)
+            logs[a:b] = np.log(both.sum(axis=1) / hidden.sum(axis=1))
+        logs[codes == len(self.known)] = 0
+        return codes, starts, states, logs
+
+
+def _per_block(blocks: DataFrame, model: Model, make, schema: str) -> DataFrame:
+    """``make`` applied to each block's keys, its texts' words and the network for them."""
+    totals, links, kinds = model.totals, model.links, model.kinds
+    frequent = F.broadcast(model.frequent)
+    common = blocks.sparkSession.sparkContext.broadcast(model.table.join(frequent, "word").select(*COUNTS.names).toArrow())
+    # One row per word, with count and state in one number each: every block that holds the word is sent a copy.
+    packed = model.table.join(frequent, "word", "left_anti").groupBy("word") \
+        .agg(F.collect_list(F.col("n") * STATES + F.col("state")).alias("packed"))
+    words = blocks.where("first and word is not null").select(F.col("block").alias("of"), "word") \
+        .join(frequent, "word", "left_anti").join(packed, "word", "left")
+
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        shingler = Shingler()
+        found = [shingler.words(t.as_py()).view(np.int64) for t in texts["text"]]
+        tables = [common.value.cast(COUNTS)]
+        if words.num_rows:
+            word, lists = words["word"].to_numpy(), words["packed"].combine_chunks()
+            each, counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), lists.flatten().to_numpy()
+            none = np.zeros(len(word), np.int64)  # words that the model has never seen have no list
+            columns = np.append(word, np.repeat(word, each)), np.append(none, counts % STATES), np.append(none, counts // STATES)
+            tables.append(pa.Table.from_arrays([pa.array(c) for c in columns], COUNTS.names).cast(COUNTS))
+        return make(texts["key"], found, Network(pa.concat_tables(tables), totals, links, kinds))
+
+    texts = blocks.where("first is null").select("block", "key", "text")
+    return texts.groupBy("block").cogroup(words.groupBy("of")).applyInArrow(run, schema)
+
+
+def learn(spark: SparkSession, blocks: DataFrame, passes: int = PASSES) -> Model:
+    """Train on all texts of ``blocks``."""
+
+    def count(keys: pa.ChunkedArray, texts: list[np.ndarray], network: Network) -> pa.Table:
+        codes, _, states, _ = network.read(texts)
+        return _counts(network.known, codes, states)
+
+    model = _summed(spark, blocks.where("first is not null").select("word", "state", "n"))
+    for _ in range(passes):
+        model = _summed(spark, _per_block(blocks, model, count, "word bigint, state int, n bigint"))
     return model
 
 
-def score(spark: SparkSession, docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(blocks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     """Per row: ``key``, ``n_words``, ``log_prob`` and ``mean_log_prob``."""
-    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            sizes, sums = [], []
-            for content in batch.column(1):
-                words = _buckets(shingler, content.as_py())
-                sizes.append(len(words))
-                sums.append(shared.value.score(words))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())],
-                                             [key, "n_words", "log_prob"])
-
-    rows = docs.select(key, text)
-    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, n_words bigint, log_prob double") \
+    def rate(keys: pa.ChunkedArray, texts: list[np.ndarray], network: Network) -> pa.Table:
+        _, starts, _, logs = network.read(texts)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        sums = [float(logs[a:a + n].sum()) for a, n in zip(starts, sizes, strict=True)]
+        return pa.Table.from_arrays([keys, pa.array(sizes), pa.array(sums, pa.float64())], [key, "n_words", "log_prob"])
+
+    kind = blocks.schema["key"].dataType.simpleString()
+    return _per_block(blocks, model, rate, f"`{key}` {kind}, n_words bigint, log_prob double") \
         .withColumn("mean_log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")))

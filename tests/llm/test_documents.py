@@ -178,16 +178,31 @@ def test_quality_of_odd_rows(spark, docs):
 
 
 def test_likelihoods_prefer_the_true_order(spark, data_dir, docs):
-    folder = os.path.join(data_dir, "sf0.01")
-    texts = [r["text"] for r in read_table(spark, folder, "documents").limit(200).collect()]
-    model = masked_lm.learn(read_table(spark, folder, "documents"))
-    rng, shingler = np.random.default_rng(0), shingle_join.Shingler()
-    words = [masked_lm._buckets(shingler, t) for t in texts]
-    assert np.mean([model.score(w) >= model.score(rng.permutation(w)) for w in words]) > 0.6
-    odd = {r["doc_id"]: r for r in masked_lm.score(spark, docs, model).collect()}
+    table = read_table(spark, os.path.join(data_dir, "sf0.01"), "documents")
+    texts = [r["text"] for r in table.limit(200).collect()]
+    model = masked_lm.learn(spark, masked_lm.in_blocks(spark, table))
+    rng = np.random.default_rng(0)
+    mixed = [" ".join(rng.permutation(SPACED.findall(t or ""))) for t in texts]
+    frame = spark.createDataFrame(list(enumerate(texts + mixed)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["log_prob"] for r in masked_lm.score(masked_lm.in_blocks(spark, frame), model).collect()}
+    assert np.mean([got[i] >= got[i + len(texts)] for i in range(len(texts))]) > 0.6
+    odd = masked_lm.score(masked_lm.in_blocks(spark, docs), model).collect()
+    assert len(odd) == len(TEXTS) + 1
+    odd = {r["doc_id"]: r for r in odd}
     assert odd[0]["n_words"] == 0 and odd[0]["mean_log_prob"] is None and odd[5]["log_prob"] < 0
 
 
+def test_equally_frequent_words_are_told_apart_by_context(spark):
+    # Made-up sentences: "red" and "sour" are equally frequent, each with its own neighbours.
+    texts = ["one two red three four", "five six sour seven eight"] * 2000
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    model = masked_lm.learn(spark, masked_lm.in_blocks(spark, frame))
+    assert model.kinds == 10 and model.totals.sum() == 5 * len(texts)
+    asked = spark.createDataFrame([(0, texts[0]), (1, "one two sour three four")], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["log_prob"] for r in masked_lm.score(masked_lm.in_blocks(spark, asked), model).collect()}
+    assert got[0] > got[1] + 1
+
+
 def test_page_text_keeps_the_article_only():
     # Made-up pages for the test.
     labeller = page_text.fit(["Some words of a longer paragraph that people read, with a comma.", "Home", "About us"], pages=1200)
