@@ -70,6 +70,15 @@ def time_block(ts: str | Column, unit: str = "hour") -> Column:
     return ntz_floor(ts, duration_micros(unit))
 
 
+# Column metadata of block numbers that are all the same: nothing needs to be carried between blocks then.
+ONE_BLOCK = "one_block"
+
+
+def is_one_block(df: DataFrame, block: str) -> bool:
+    """Whether ``with_order_blocks`` found that all rows of ``df`` fit in one block."""
+    return df.schema[block].metadata.get(ONE_BLOCK, False)
+
+
 def with_order_blocks(df: DataFrame, order: list[str], rows_per_block: int = 1_000_000, out: str = "_block",
                       n_rows: int | None = None) -> DataFrame:
     """Add ``out``: the number of the block a row falls in, blocks holding about
@@ -85,7 +94,7 @@ def with_order_blocks(df: DataFrame, order: list[str], rows_per_block: int = 1_0
     n = df.count() if n_rows is None else int(n_rows)
     parts = max(1, -(-n // int(rows_per_block)))
     if parts == 1:
-        return df.withColumn(out, F.lit(0).cast("bigint"))
+        return df.select("*", F.lit(0).cast("bigint").alias(out, metadata={ONE_BLOCK: True}))
     path = f"{new_run_dir(df.sparkSession, 'order-blocks')}/rows"
     df.repartitionByRange(parts, *order).withColumn(out, F.spark_partition_id().cast("bigint")).write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -115,6 +124,8 @@ def prior_max(df: DataFrame, by: list[str], order: str, value: str, block: str,
     decreases as ``order`` increases within a group.
     """
     inside = Window.partitionBy(*by, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    if is_one_block(df, block):
+        return df.withColumn(out, F.max(value).over(inside))
     with_inside = df.withColumn("_inside_max", F.max(value).over(inside))
     summary = (df.groupBy(*by, block).agg(F.max(value).alias("_block_max"))
                .withColumn("_before_max", F.max("_block_max").over(
@@ -136,6 +147,8 @@ def next_row(df: DataFrame, by: list[str], order: list[str], carry: list[str], b
     fields = list(dict.fromkeys([*order, *carry]))
     packed = F.struct(*[F.col(c) for c in fields])
     inside = Window.partitionBy(*by, block).orderBy(*order)
+    if is_one_block(df, block):
+        return df.withColumn(out, F.lead(packed).over(inside))
     with_inside = df.withColumn("_next_inside", F.lead(packed).over(inside))
     firsts = (df.groupBy(*by, block).agg(F.min(packed).alias("_first"))
               .withColumn("_next_block_first", F.lead("_first").over(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyhaul.functions.keys import floor_div, floor_div_diff
 from keyhaul.functions.letters import h_count
-from keyhaul.operators.blocks import next_row, with_order_blocks
+from keyhaul.operators.blocks import is_one_block, next_row, with_order_blocks
 from keyhaul.session import new_run_dir
 
 # Rows per key range in ordered passes over a key column.
@@ -121,12 +121,15 @@ def equal_count_ranges(df: DataFrame, n: int = 16, key: str = "id",
     keyed = with_order_blocks(counted, ["k"], rows_per_block, n_rows=sizes.keys)
     inside = Window.partitionBy("_block").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_before", F.coalesce(F.sum("c").over(inside), F.lit(0)))
-    offsets = (keyed.groupBy("_block").agg(F.sum("c").alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(
-                   Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("_n"))
-    ranked = (keyed.join(offsets, on="_block")
-              .withColumn("_start", F.col("_offset") + F.col("_before"))
+    if is_one_block(keyed, "_block"):
+        keyed = keyed.withColumn("_offset", F.lit(0))
+    else:
+        offsets = (keyed.groupBy("_block").agg(F.sum("c").alias("_n"))
+                   .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                       Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                   .drop("_n"))
+        keyed = keyed.join(offsets, on="_block")
+    ranked = (keyed.withColumn("_start", F.col("_offset") + F.col("_before"))
               .withColumn("_end", F.col("_start") + F.col("c")))
 
     def range_of(rank: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyhaul.operators.blocks import micros_between, ntz_micros, prior_max, time_block, with_order_blocks
+from keyhaul.operators.blocks import is_one_block, micros_between, ntz_micros, prior_max, time_block, with_order_blocks
 
 # Jobs that move the copy watermark when they finish.
 COPY_JOBS = ("copy_all", "copy_after_key")
@@ -114,12 +114,15 @@ def audit_copies(runs: DataFrame, rows: DataFrame, rows_per_block: int = 1_000_0
             .unionAll(ends.select("k", F.lit(0), F.lit(0), F.lit(True))))
     line = with_order_blocks(line, ["k"], rows_per_block)
     inside = Window.partitionBy("_block").orderBy("k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = line.groupBy("_block").agg(F.sum("fit").alias("a"), F.sum("unfit").alias("b")).select(
-        "_block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in "ab"])
-    totals = (line.select("k", "_block", "is_end", F.sum("fit").over(inside).alias("fit"),
-                          F.sum("unfit").over(inside).alias("unfit")).where("is_end").join(before, "_block")
-              .select("k", (F.col("fit") + F.col("a_before")).alias("fit"),
+    totals = line.select("k", "_block", "is_end", F.sum("fit").over(inside).alias("fit"),
+                         F.sum("unfit").over(inside).alias("unfit")).where("is_end")
+    if is_one_block(line, "_block"):
+        totals = totals.select("*", F.lit(0).alias("a_before"), F.lit(0).alias("b_before"))
+    else:
+        earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.join(line.groupBy("_block").agg(F.sum("fit").alias("a"), F.sum("unfit").alias("b")).select(
+            "_block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in "ab"]), "_block")
+    totals = (totals.select("k", (F.col("fit") + F.col("a_before")).alias("fit"),
                       (F.col("unfit") + F.col("b_before")).alias("unfit")))
     low, high = (totals.select(F.col("k").alias(end), F.struct("fit", "unfit").alias(name))
                  for end, name in (("threshold", "low"), ("high_key", "high")))
