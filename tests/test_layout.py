@@ -6,7 +6,7 @@ from pathlib import Path
 
 ROOT = Path(__file__).resolve().parent.parent
 ALLOWED = {"keyhaul", "pyspark", "pandas", "numpy", "pyarrow", "duckdb", "pytest", "hypothesis", "regex", "xxhash",
-           "tiktoken", *sys.stdlib_module_names}
+           "tiktoken", "tokenizers", *sys.stdlib_module_names}
 
 
 def imported_roots(path: Path) -> set[str]:
