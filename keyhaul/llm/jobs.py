@@ -22,6 +22,7 @@ from keyhaul.llm import (
     quality_model,
     quality_rules,
     shingle_join,
+    token_counts,
     transcripts,
 )
 from keyhaul.sources.tables import read_table
@@ -98,3 +99,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its shingle set and the group of near copies it belongs to."""
     return shingle_join.group_near_copies(spark, read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
+    """Per document: its bytes and tokens, and whether the tokens exceed ``limit``."""
+    counter = token_counts.read_counter(vocabulary_path("byte_bpe_50k.json"))
+    return token_counts.count_tokens(spark, read_table(spark, folder, "documents"), counter).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
