@@ -100,6 +100,17 @@ def with_order_blocks(df: DataFrame, order: list[str], rows_per_block: int = 1_0
     return df.sparkSession.read.parquet(path)
 
 
+def with_positions(df: DataFrame, order: list[str], out: str = "position", rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``out``: the row's place along ``order``, from 0; ``order`` should be unique."""
+    rows = with_order_blocks(df, order, rows_per_block)
+    rows = rows.withColumn(out, F.row_number().over(Window.partitionBy("_block").orderBy(*order)).cast("bigint") - 1)
+    if is_one_block(rows, "_block"):
+        return rows.drop("_block")
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_block").count().select("_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(before, "_block").withColumn(out, F.col(out) + F.col("_before")).drop("_block", "_before")
+
+
 def split_busy_groups(df: DataFrame, by: list[str], max_rows: int) -> tuple[DataFrame, DataFrame | None, int]:
     """``df`` as (rows of ordinary groups, rows of busy groups, number of the latter).
 

@@ -9,6 +9,9 @@ from keyhaul.operators.blocks import is_one_block, micros_between, ntz_micros, p
 
 # Jobs that move the copy watermark when they finish.
 COPY_JOBS = ("copy_all", "copy_after_key")
+# Columns of a run log.
+RUN_LOG = ("run_id bigint, job string, threshold bigint, started_at timestamp_ntz, finished_at timestamp_ntz, "
+           "status string, high_key bigint, rows_written bigint")
 
 
 def normalized_status(col: str = "status") -> Column:

@@ -26,8 +26,16 @@ from keyhaul.operators.changes import apply_changes, bad_changes, rejected_chang
 from keyhaul.operators.compare import distinct_rows
 from keyhaul.operators.profile import letter_report
 from keyhaul.operators.ranges import with_bucket
-from keyhaul.operators.runlog import COPY_JOBS, normalized_status
-from keyhaul.sinks.files import append, ensure_declared_table, write_lines, write_new, write_once
+from keyhaul.operators.runlog import COPY_JOBS, RUN_LOG, normalized_status
+from keyhaul.sinks.files import (
+    append,
+    committed_folder,
+    ensure_declared_table,
+    read_units,
+    write_lines,
+    write_new,
+    write_once,
+)
 from keyhaul.sinks.jdbc import append_jdbc, ensure_jdbc_table
 from keyhaul.sources.key_range import scan_key_ranges
 from keyhaul.sources.synthetic import random_names
@@ -103,12 +111,13 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
 
     The watermark is the greatest ``high_key`` of done ``copy_all`` or
     ``copy_after_key`` runs; failed and stopped runs never move it. The
-    target is partitioned by ``run_id``: a run writes its rows to its own
-    partition in one job commit and logs itself afterwards with threshold,
-    times, status, high key and row count. A run stopped at any point has no
-    log row, so its rerun gets the same run id and the same watermark; if
-    the stopped attempt had committed its partition, the rerun adopts it
-    instead of writing the rows again, so rows are neither lost nor repeated.
+    target is one unit of work per run: a run's rows count once an attempt at
+    it is committed, all of them or none, and the run is logged afterwards
+    with threshold, times, status, high key and row count. A run stopped at
+    any point has no log row, so its rerun gets the same run id and the same
+    watermark, and goes on from what the stopped attempt had committed: rows
+    are neither lost nor repeated, and nobody has to clear up. Rows that do
+    not fit go to ``out_dir/rejects``, each once over all runs with that folder.
     """
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     runs = spark.read.parquet(runs_path)
@@ -118,36 +127,53 @@ def incremental_copy(spark: SparkSession, source: DataFrame, declared: list[Decl
         F.max("run_id").alias("last_run")).first()
     watermark, run_id = marks.wm, (marks.last_run or 0) + 1
     job = COPY_JOBS[1] if watermark is not None else COPY_JOBS[0]
-    picked = source if watermark is None else source.where(F.col("id") > F.lit(int(watermark)))
-    read_path = f"{out_dir}/read/run_id={run_id}"
-    write_once(checked_rows(picked, declared), read_path)
-    read = spark.read.parquet(read_path)
-    log_schema = runs.schema
+    unit, log_schema = f"run_id={run_id}", runs.schema
 
     def log(status: str, high_key, rows_written) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = [(run_id, job, watermark, started, now, status, high_key, rows_written)]
         append(spark.createDataFrame(row, log_schema), runs_path)
 
-    fitting = read.where(F.col("reason").isNull())
     try:
-        # Rejects first: a failure is then logged only while no target rows exist.
-        write_once(read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason"),
-                   f"{out_dir}/rejects/run_id={run_id}")
-        write_once(cast_to_declared(fitting.select(*ROW_COLUMNS), declared), f"{target_path}/run_id={run_id}")
+        picked = source if watermark is None else source.where(F.col("id") > F.lit(int(watermark)))
+        read = spark.read.parquet(write_once(checked_rows(picked, declared), f"{out_dir}/read/{unit}"))
+        rejects = read.where(F.col("reason").isNotNull()).select(*ROW_COLUMNS, "column_name", "reason")
+        earlier = read_units(spark, f"{out_dir}/rejects", rejects.schema).select("id")
+        write_once(rejects.join(earlier, "id", "left_anti"), f"{out_dir}/rejects/{unit}")
+        fitting = read.where(F.col("reason").isNull()).select(*ROW_COLUMNS)
+        folder = write_once(cast_to_declared(fitting, declared), f"{target_path}/{unit}")
     except Exception:
-        log("failed", None, None)
+        # Rows that were committed before the failure count: the rerun finds and logs them.
+        if committed_folder(spark, f"{target_path}/{unit}") is None:
+            log("failed", None, None)
         raise
-    # What the target holds counts, not this read: an adopted partition may lack rows that came since.
-    landed = spark.read.parquet(f"{target_path}/run_id={run_id}")
+    # What the target holds counts, not this read: an earlier attempt's rows may lack some that came since.
+    landed = spark.read.parquet(folder)
     done = landed.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high")).first()
     log("done", done.high if done.high is not None else watermark, int(done.n))
     return landed.select("id", "first_name")
 
 
 def read_run_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A target written by ``incremental_copy``: its rows without the ``run_id`` partition column."""
-    return spark.read.parquet(path).drop("run_id")
+    """A target written by ``incremental_copy``: the rows of all its committed runs."""
+    return read_units(spark, path, "id int, first_name string")
+
+
+def copy_new_rows(spark: SparkSession, source: DataFrame, declared: list[DeclaredColumn], work: str) -> DataFrame:
+    """One run of a copy that is repeated as the source grows, into the lasting folder ``work``.
+
+    ``work`` holds the target (``target``), the log of runs (``runs``) and the
+    rows set aside (``rejects``); the first run starts from nothing. Returns the
+    run's log row with ``target_rows``, the rows of the target after it;
+    ``high_key`` is NULL if the run wrote none.
+    """
+    work = work.rstrip("/")
+    log = write_once(spark.createDataFrame([], RUN_LOG), f"{work}/runs")
+    incremental_copy(spark, source, declared, f"{work}/target", log, work)
+    last = spark.read.parquet(log).orderBy(F.desc("run_id")).limit(1)
+    target_rows = read_run_partitioned(spark, f"{work}/target").count()
+    return last.withColumn("high_key", F.when(F.col("rows_written") > 0, F.col("high_key"))).withColumn(
+        "target_rows", F.lit(target_rows).cast("bigint"))
 
 
 def letter_report_lines(source: DataFrame, out_path: str) -> DataFrame:

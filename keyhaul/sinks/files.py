@@ -8,11 +8,17 @@ never to the folder being read, and nothing here deletes existing output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, declared_schema
 from keyhaul.sources.tables import table_exists
 
+# Beginning of the names of the folders that attempts at one unit of work write.
+ATTEMPT = "attempt-"
+
 
 def append(df: DataFrame, path: str) -> None:
     """Append ``df``'s rows to the Parquet folder ``path`` (created if absent)."""
@@ -27,47 +33,55 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the job that wrote ``path`` committed all of it.
+def _success_files(spark: SparkSession, *patterns: str) -> list[tuple[int, str]]:
+    """(time, folder) of every committed write that matches one of ``patterns``, oldest first."""
+    jvm, found = spark.sparkContext._jvm, []
+    for pattern in patterns:
+        marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [(f.getModificationTime(), f.getPath().getParent().toString()) for f in files.globStatus(marks) or []]
+    return sorted(found)
+
+
+def committed_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the rows of the unit of work ``path``; None if no attempt at it was committed.
 
-    A folder that holds data but no ``_SUCCESS`` file was left by a job that
-    stopped while committing: it is neither complete nor safe to add to.
+    That is the first attempt whose ``_SUCCESS`` file is there, or ``path``
+    itself if the rows were written straight into it.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return False
-    names = [f.getPath().getName() for f in files.listStatus(folder)]
-    if "_SUCCESS" in names:
-        return True
-    if any(not name.startswith(("_", ".")) for name in names):
-        raise RuntimeError(f"{path} was only partly committed; move it away and run the job again")
-    return False
-
-
-def written_folders(spark: SparkSession, path: str) -> list[str]:
-    """The ``_SUCCESS`` files of the complete outputs directly below ``path``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [f.getPath().toString() for f in files.globStatus(pattern) or []]
-
-
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a complete earlier write is already there.
-
-    For outputs named after a unit of work (a run, a micro-batch) that may
-    be replayed after a stop: the replay adopts what the earlier attempt
-    committed instead of deleting it. Files of an attempt that never began to
-    commit are invisible, so a write over them is safe; a partly committed
-    folder raises an error rather than lose or repeat rows. Returns whether
-    anything was written.
+    found = _success_files(spark, path, f"{path}/{ATTEMPT}*")
+    return found[0][1] if found else None
+
+
+def committed_units(spark: SparkSession, root: str) -> dict[str, str]:
+    """Per committed unit of work below ``root``, its name and the folder with its rows."""
+    units: dict[str, str] = {}
+    for _, folder in _success_files(spark, f"{root}/*", f"{root}/*/{ATTEMPT}*"):
+        parts = folder.split("/")
+        units.setdefault(parts[-2] if parts[-1].startswith(ATTEMPT) else parts[-1], folder)
+    return units
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the unit of work ``path``, unless an earlier attempt at it was committed.
+
+    For outputs named after a unit of work (a run, a micro-batch) that may be
+    started again after a stop. Every attempt writes a folder of its own below
+    ``path``; Spark adds its ``_SUCCESS`` file last, and readers follow only
+    folders that have one. So an attempt stopped anywhere, halfway through its
+    commit too, leaves nothing that counts, and the next one needs no clearing
+    up. Returns the folder that holds the rows.
     """
-    if is_complete(df.sparkSession, path):
-        return False
-    df.write.mode("append").parquet(path)
-    return True
+    spark = df.sparkSession
+    if committed_folder(spark, path) is None:
+        df.write.mode("errorifexists").parquet(f"{path}/{ATTEMPT}{uuid.uuid4().hex}")
+    return committed_folder(spark, path)
+
+
+def read_units(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
+    """The rows of all committed units of work below ``root``, each unit once."""
+    folders = sorted(committed_units(spark, root).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def write_lines(df: DataFrame, path: str) -> None:
@@ -92,6 +106,5 @@ def ensure_declared_table(spark: SparkSession, path: str, columns: list[Declared
 
 
 def stage_copy(spark: SparkSession, source_path: str, path: str) -> str:
-    """Copy the table at ``source_path`` to ``path``, unless an earlier run did, so a job can append to it."""
-    write_once(spark.read.parquet(source_path), path)
-    return path
+    """Copy the table at ``source_path`` below ``path``, unless an earlier run did; the folder a job can append to."""
+    return write_once(spark.read.parquet(source_path), path)

@@ -4,11 +4,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyhaul.functions.rules import DeclaredColumn
 from keyhaul.operators.changes import distinct_changes, rejected_changes
 from keyhaul.plans import loads
-from keyhaul.sinks.files import write_once
+from keyhaul.sinks.files import committed_folder, read_units, write_once
 from keyhaul.streaming import jobs
 
 CHANGES = ("change_id bigint, id bigint, op string, first_name string, "
@@ -43,13 +44,95 @@ def test_late_files_count_like_early_ones(spark, scratch):
         (r["change_id"], r["reason"]) for r in rejected_changes(everything).collect()} == {(2, "bad_op"), (5, "bad_op")}
 
 
-def test_a_partly_committed_folder_is_not_taken_for_complete(spark, scratch):
-    path = f"{scratch}/out"
-    assert write_once(spark.range(10), path)
-    assert not write_once(spark.range(10), path)
-    os.rename(f"{path}/_SUCCESS", f"{scratch}/kept")  # as after a stop while committing
-    with pytest.raises(RuntimeError, match="partly committed"):
-        write_once(spark.range(10), path)
+DECLARED = [DeclaredColumn("id", 1, "integer", None, True, False), DeclaredColumn("first_name", 2, "varchar", 10, True, False)]
+
+
+def uncommit(folder):
+    """Leave ``folder`` as a job stopped halfway through its commit does: some files, no ``_SUCCESS``."""
+    os.rename(f"{folder}/_SUCCESS", f"{folder}/.moved")
+
+
+def test_a_partly_committed_attempt_does_not_count(spark, scratch):
+    path = f"{scratch}/out/unit"
+    first = write_once(spark.range(10), path)
+    assert write_once(spark.range(99), path) == first == committed_folder(spark, path)
+    uncommit(first.removeprefix("file:"))
+    assert committed_folder(spark, path) is None and read_units(spark, f"{scratch}/out", "id bigint").count() == 0
+    second = write_once(spark.range(10), path)
+    assert second != first and read_units(spark, f"{scratch}/out", "id bigint").count() == 10
+
+
+@pytest.mark.parametrize("stop", ["read", "rejects", "target", "log"])
+def test_a_copy_stopped_anywhere_goes_on_without_help(spark, scratch, monkeypatch, stop):
+    # Made-up rows: some names are too long for the target, and one id is out of its range.
+    everything = [(i, "n" * (i % 12)) for i in range(1, 60)] + [(3_000_000_000, "far")]
+    fits = {r for r in everything if len(r[1]) <= 10 and r[0] < 2 ** 31}
+    arrived = [spark.createDataFrame(everything[:n], "id bigint, first_name string") for n in (20, 40, 60)]
+
+    def run(n):
+        row = loads.copy_new_rows(spark, arrived[n], DECLARED, scratch).first()
+        return row.threshold, row.high_key, row.rows_written, row.target_rows
+
+    assert run(0) == (None, 20, 19, 19)
+    real_write, real_append = loads.write_once, loads.append
+
+    def stopping_write(df, path):
+        folder = real_write(df, path)
+        if f"/{stop}/" in path:
+            uncommit(folder.removeprefix("file:"))
+            raise KeyboardInterrupt
+        return folder
+
+    def stopping_append(df, path):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(loads, "write_once", stopping_write)
+    monkeypatch.setattr(loads, "append", stopping_append)
+    for _ in range(2):  # the first rerun is stopped as well
+        with pytest.raises(KeyboardInterrupt):
+            run(1)
+    monkeypatch.setattr(loads, "write_once", real_write)
+    monkeypatch.setattr(loads, "append", real_append)
+    run(2)  # more rows have arrived since
+    run(2)
+    assert run(2)[2] == 0
+    assert sorted(map(tuple, loads.read_run_partitioned(spark, f"{scratch}/target").collect())) == sorted(fits)
+    aside = read_units(spark, f"{scratch}/rejects", "id bigint, first_name string, column_name string, reason string")
+    assert sorted((r.id, r.first_name) for r in aside.collect()) == sorted(set(everything) - fits)
+
+
+def test_a_failed_copy_leaves_no_rows(spark, scratch):
+    source = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, first_name string")
+    broken = source.withColumn("first_name", F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("first_name")))
+    with pytest.raises(Exception, match="lost"):
+        loads.copy_new_rows(spark, broken, DECLARED, scratch)
+    assert loads.read_run_partitioned(spark, f"{scratch}/target").count() == 0
+    done = loads.copy_new_rows(spark, source, DECLARED, scratch).first()
+    assert (done.run_id, done.rows_written, done.target_rows) == (2, 2, 2)
+
+
+def test_a_stream_stopped_while_committing_a_batch_goes_on(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "a"), (2, "n" * 11)], "id bigint, first_name string").write.parquet(f"{scratch}/in/0")
+    run = jobs.StreamRun(f"{scratch}/progress", f"{scratch}/out")
+
+    def copy():
+        jobs.copy_source_stream(jobs.read_stream(spark, f"{scratch}/in/*", "id bigint, first_name string"), DECLARED, run).awaitTermination()
+
+    real = jobs.write_once
+
+    def stopping(df, path):
+        folder = real(df, path)
+        if "/target/" in path:
+            uncommit(folder.removeprefix("file:"))
+            raise RuntimeError("stopped")
+        return folder
+
+    monkeypatch.setattr(jobs, "write_once", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        copy()
+    monkeypatch.setattr(jobs, "write_once", real)
+    copy()
+    assert [tuple(r) for r in jobs.read_batches(spark, f"{run.out_dir}/target", "id int, first_name string").collect()] == [(1, "a")]
 
 
 def test_rows_added_after_a_stop_are_copied_by_the_next_run(spark, scratch):
