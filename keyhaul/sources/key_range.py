@@ -6,8 +6,7 @@ rows whose key is NULL fail every range test and are dropped. The result does
 not depend on the number or width of ranges.
 
 For JDBC each range is one partition's ``WHERE`` clause. For files each range
-is one filtered scan; the filter is pushed into the Parquet reader, which
-skips row groups whose key statistics fall outside the range.
+is one scan, of the files that hold its keys.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Default number of ranges for a file source (see scan_key_ranges).
+from keyhaul.sources.key_index import FILE, file_ranges, key_index
+
+# Default number of ranges for a table of several files (see scan_key_ranges).
 FILE_RANGES = 4
 
 
@@ -77,32 +78,46 @@ def balanced_ranges(df: DataFrame, key: str = "id", n_ranges: int = FILE_RANGES)
 
 
 def scan_key_ranges(df: DataFrame, key: str = "id", n_ranges: int | None = None,
-                    width: int | None = None, keep_null_keys: bool = False) -> DataFrame:
-    """Read ``df`` as disjoint key ranges, one filtered scan per range.
-
-    Ranges hold about equally many rows, or are ``width`` keys wide if that is
-    given. An empty table, or one whose keys are all NULL, gives an empty
-    result with the table's schema. NULL keys are dropped unless
-    ``keep_null_keys`` is set, in which case they are read as one more range.
-
-    Over files every range scan plans a task per file split and skips the
-    row groups outside its range, so a few ranges (``FILE_RANGES`` by
-    default) are enough: parallelism already comes from the splits. The
-    skipping needs files written in key order (as appends of a serial key
-    are); for a table that is not, each range reads every row group, and
-    ``n_ranges=1`` reads it exactly once.
+                    width: int | None = None, keep_null_keys: bool = False, index: DataFrame | None = None) -> DataFrame:
+    """Read ``df`` as disjoint key ranges, one scan per range.
+
+    By default ranges follow the files of the table: each file belongs to one
+    range, so every row is read once, and files that hold overlapping keys
+    share a range. Which keys a file holds comes from ``index`` (see
+    ``key_index``), or else from one pass over the key column alone; a table
+    of one file needs neither and is one range.
+
+    With ``n_ranges``, ranges hold about equally many rows each wherever the
+    files end; with ``width`` they are that many keys wide. Each of these
+    scans skips the row groups outside its range, but reads again those that
+    reach into several ranges.
+
+    An empty table, or one whose keys are all NULL, gives an empty result with
+    the table's schema. NULL keys are dropped unless ``keep_null_keys`` is set.
     """
     k = F.col(key)
+    keyed = df if keep_null_keys else df.where(k.isNotNull())
+    if width is None and n_ranges is None:
+        if keep_null_keys or len(df.inputFiles()) < 2:
+            return keyed
+        ranges = file_ranges(key_index(df, key) if index is None else index, FILE_RANGES)
+        if len(ranges) == 1:
+            return keyed
+        return _all_of([keyed.where(F.col(FILE).isin(r.files)) for r in ranges], df)
     if width is None and n_ranges == 1:
-        return df if keep_null_keys else df.where(k.isNotNull())
+        return keyed
     if width is None:
-        ranges = balanced_ranges(df, key, int(n_ranges or FILE_RANGES))
+        spans = balanced_ranges(df, key, int(n_ranges))
     else:
         bounds = key_bounds(df, key).first()
-        ranges = [] if bounds.min_key is None else plan_ranges(bounds.min_key, bounds.max_key, width=width)
-    parts = [df.where(range_condition(k, s, e)) for s, e in ranges]
+        spans = [] if bounds.min_key is None else plan_ranges(bounds.min_key, bounds.max_key, width=width)
+    parts = [df.where(range_condition(k, s, e)) for s, e in spans]
     if keep_null_keys:
         parts.append(df.where(k.isNull()))
+    return _all_of(parts, df)
+
+
+def _all_of(parts: list[DataFrame], df: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, parts) if parts else df.where(F.lit(False))
 
 
