@@ -29,6 +29,8 @@ from keyhaul.operators.blocks import (
     split_busy_groups,
     with_order_blocks,
 )
+from keyhaul.operators.rows import flat_map_groups
+
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``, every column unchanged."""
@@ -157,6 +159,40 @@ def name_history_versions(changes: DataFrame, max_group_rows: int = 1_000_000) -
             .select("change_id", "id", "first_name", F.col("changed_at").alias("valid_from"), "valid_to"))
 
 
+BUNDLE = "id bigint, opened_at timestamp_ntz, n_changes bigint, change_id bigint, op string, first_name string"
+
+
+def bundles(minutes: int) -> type:
+    """A procedure that bundles a key's changes: a change opens a bundle, which takes all changes of the next ``minutes``."""
+    length = _dt.timedelta(minutes=int(minutes))
+
+    class Bundles:
+        def __init__(self):
+            self.opened, self.n, self.last = None, 0, None
+
+        def eval(self, change):
+            if self.opened is None or change["changed_at"] - self.opened >= length:
+                yield from self.terminate()
+                self.opened, self.n = change["changed_at"], 0
+            self.n, self.last = self.n + 1, change
+
+        def terminate(self):
+            if self.opened is not None:
+                last = self.last
+                yield last["id"], self.opened, self.n, last["change_id"], last["op"], last["first_name"]
+
+    return Bundles
+
+
+def changes_by_key(changes: DataFrame, procedure: type, schema: str) -> DataFrame:
+    """Run ``procedure`` (see ``flat_map_groups``) over each key's valid changes by (changed_at, change_id).
+
+    Each change comes once, as a row with ``id``, ``change_id``, ``changed_at``, ``op`` (normalised) and ``first_name``.
+    """
+    rows = valid_changes(changes).select("id", "change_id", "changed_at", F.col("op_norm").alias("op"), "first_name")
+    return flat_map_groups(rows.dropDuplicates(["id", "change_id"]), procedure, schema, ["id"], ["changed_at", "change_id"])
+
+
 def state_as_of(changes: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     """Every id's name as of ``as_of``: the last valid change at or before it, deletes absent.
 

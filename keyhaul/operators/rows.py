@@ -1,4 +1,4 @@
-"""Running opaque per-row code that emits any number of rows.
+"""Running opaque code, per row or per group in order, that emits any number of rows.
 
 Prefer column expressions (``select``, ``explode``, ``posexplode``); use
 ``flat_map`` only for code they cannot express. Rows reach Python in Arrow
@@ -14,6 +14,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict, Any], Iterable[dict]], schema: str,
@@ -38,3 +39,16 @@ def flat_map(df: DataFrame, fn: Callable[[dict, Any], Iterable[dict]], schema: s
                 yield pd.DataFrame(tail, columns=columns)
 
     return df.mapInPandas(run, schema)
+
+
+def flat_map_groups(df: DataFrame, procedure: type, schema: str, by: list[str], order: list[str]) -> DataFrame:
+    """Run a procedure over the rows of each ``by`` group, in ``order``.
+
+    ``procedure`` is a class in the form of Spark's table functions: one object
+    per group, whose ``eval(row)`` is called for every row and whose optional
+    ``terminate()`` is called after the last; both may yield any number of
+    tuples with the columns of ``schema``. Since each row may depend on all
+    before it, a group is one task's work; its rows stream through, so memory
+    depends on what the procedure keeps, not on the size of the group.
+    """
+    return F.udtf(procedure, returnType=schema)(df.asTable().partitionBy(*by).orderBy(*order))

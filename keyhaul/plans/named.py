@@ -25,7 +25,7 @@ from keyhaul.operators import compare, profile, ranges, runlog, sketches
 from keyhaul.plans import databases, loads
 from keyhaul.session import new_run_dir
 from keyhaul.sinks.files import stage_copy
-from keyhaul.sources import key_range, queries
+from keyhaul.sources import footers, key_range, queries
 from keyhaul.sources.tables import NAME_TABLES, read_table, table_exists, table_path
 
 TARGET = "name_target"
@@ -93,6 +93,15 @@ def name_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return ch.name_history_versions(_t(spark, folder, "name_changes"))
 
 
+def bundle_key_changes(spark: SparkSession, folder: str, minutes: int = 60, procedure: type | None = None,
+                       schema: str = ch.BUNDLE) -> DataFrame:
+    """Each key's changes in bundles, so that subscribers hear of a busy key once in ``minutes`` at most.
+
+    Another ``procedure``, with the ``schema`` of its rows, can take the place of the bundling.
+    """
+    return ch.changes_by_key(_t(spark, folder, "name_changes"), procedure or ch.bundles(minutes), schema)
+
+
 def state_as_of(spark: SparkSession, folder: str, as_of: str | _dt.datetime = "2026-02-15 00:00:00") -> DataFrame:
     """Every key's name as of an instant, rebuilt from the change feed."""
     return ch.state_as_of(_t(spark, folder, "name_changes"), as_of)
@@ -352,12 +361,12 @@ def sql_query_rows(spark: SparkSession, folder: str, query: str = SQL_QUERY_DEFA
 
 def key_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Least and greatest source key."""
-    return key_range.key_bounds(_t(spark, folder, "name_source"))
+    return footers.footer_key_bounds(spark, table_path(folder, "name_source"))
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every table."""
-    return profile.row_counts({name: _t(spark, folder, name) for name in NAME_TABLES})
+    return profile.row_counts({name: footers.footer_table(spark, table_path(folder, name)) for name in NAME_TABLES})
 
 
 def key_range_buckets(spark: SparkSession, folder: str, width: int | None = 1_000_000, fraction: float | None = None) -> DataFrame:

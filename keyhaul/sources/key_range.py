@@ -27,8 +27,7 @@ def key_bounds(df: DataFrame, key: str = "id") -> DataFrame:
 
     Both are NULL for an empty table or one whose keys are all NULL.
     """
-    k = F.col(key).cast("bigint")
-    return df.agg(F.min(k).alias("min_key"), F.max(k).alias("max_key"))
+    return df.agg(F.min(key).cast("bigint").alias("min_key"), F.max(key).cast("bigint").alias("max_key"))
 
 
 def plan_ranges(lo: int, hi: int, n_ranges: int | None = None,
