@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from keyhaul.functions.letters import h_count
 from keyhaul.functions.masking import pseudonym
 from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, first_failure, table_declaration
+from keyhaul.operators.blocks import ntz_micros
 from keyhaul.operators.changes import apply_changes, bad_changes, rejected_changes
 from keyhaul.operators.compare import distinct_rows
 from keyhaul.operators.profile import letter_report
@@ -37,6 +38,7 @@ from keyhaul.sinks.files import (
     write_once,
 )
 from keyhaul.sinks.jdbc import append_jdbc, ensure_jdbc_table
+from keyhaul.sinks.layout import in_two_columns, with_file_number
 from keyhaul.sources.key_range import scan_key_ranges
 from keyhaul.sources.synthetic import random_names
 from keyhaul.sources.tables import table_exists
@@ -318,6 +320,12 @@ def export_key_ranges(source: DataFrame, out_path: str, width: int = 1_000_000)
     return back.select(*source.columns, F.col("bucket").cast("bigint"))
 
 
+def cluster_changes(changes: DataFrame, out_path: str, files: int = 64) -> DataFrame:
+    """Write the change feed so that a key or a time lies in few files, and read it back with ``file_no``."""
+    write_new(in_two_columns(changes, "id", ntz_micros("changed_at"), files), out_path)
+    return with_file_number(changes.sparkSession.read.parquet(out_path))
+
+
 def ensure_and_count(spark: SparkSession, table_path: str, declared: list[DeclaredColumn]) -> DataFrame:
     """Create the declared table if absent and return its row count."""
     ensure_declared_table(spark, table_path, declared)

@@ -102,6 +102,11 @@ def bundle_key_changes(spark: SparkSession, folder: str, minutes: int = 60, proc
     return ch.changes_by_key(_t(spark, folder, "name_changes"), procedure or ch.bundles(minutes), schema)
 
 
+def cluster_changes(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """The change feed laid out by key and time, each row with the number of its file."""
+    return loads.cluster_changes(_t(spark, folder, "name_changes"), f"{new_run_dir(spark, 'cluster_changes')}/name_changes", files)
+
+
 def state_as_of(spark: SparkSession, folder: str, as_of: str | _dt.datetime = "2026-02-15 00:00:00") -> DataFrame:
     """Every key's name as of an instant, rebuilt from the change feed."""
     return ch.state_as_of(_t(spark, folder, "name_changes"), as_of)
