@@ -25,7 +25,7 @@ from keyhaul.operators import compare, profile, ranges, runlog, sketches
 from keyhaul.plans import databases, loads
 from keyhaul.session import new_run_dir
 from keyhaul.sinks.files import stage_copy
-from keyhaul.sources import footers, key_range, queries
+from keyhaul.sources import footers, key_range, lookalikes, queries
 from keyhaul.sources.tables import NAME_TABLES, read_table, table_exists, table_path
 
 TARGET = "name_target"
@@ -192,6 +192,11 @@ def masked_copy(spark: SparkSession, folder: str, secret: str | None = None) ->
                              new_run_dir(spark, "masked_copy"))
 
 
+def lookalike_names(spark: SparkSession, folder: str, num: int | None = None, seed: int = 42) -> DataFrame:
+    """Invented names that look like the source's, for a test database."""
+    return lookalikes.lookalike_names(spark, _t(spark, folder, "name_source"), new_run_dir(spark, "lookalike_names"), num, int(seed))
+
+
 def load_with_new_keys(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Customers and orders loaded into a target that assigns its own keys, each order kept with its customer.
 
