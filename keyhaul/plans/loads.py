@@ -25,6 +25,7 @@ from keyhaul.functions.rules import DeclaredColumn, cast_to_declared, first_fail
 from keyhaul.operators.blocks import ntz_micros
 from keyhaul.operators.changes import apply_changes, bad_changes, rejected_changes
 from keyhaul.operators.compare import distinct_rows
+from keyhaul.operators.merging import merged_rows, merged_states, two_way_states
 from keyhaul.operators.profile import letter_report
 from keyhaul.operators.ranges import with_bucket
 from keyhaul.operators.runlog import COPY_JOBS, RUN_LOG, normalized_status
@@ -212,6 +213,20 @@ def apply_name_changes(target: DataFrame, changes: DataFrame, out_dir: str) -> D
     return spark.read.parquet(f"{out_dir}/name_target")
 
 
+def two_way_merge(source: DataFrame, target: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
+    """Merge a source and a change feed that both moved on since ``target`` was copied.
+
+    Writes the merged table to ``out_dir/merged``, where ids in conflict stay as
+    in ``target``, and these ids with the states of all three sides to
+    ``out_dir/conflicts``. Returns the changed ids with their outcome.
+    """
+    states = stage(two_way_states(source, target, changes), f"{out_dir}/states")
+    merged = merged_states(states)
+    write_new(states.where(F.col("outcome") == "conflict").drop("outcome"), f"{out_dir}/conflicts")
+    write_new(merged_rows(target, merged), f"{out_dir}/merged")
+    return merged
+
+
 def sync_target_to_source(source: DataFrame, declared: list[DeclaredColumn], out_dir: str) -> DataFrame:
     """Write a target version holding exactly the fitting source rows, each once."""
     spark = source.sparkSession

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyhaul.functions.rules import declared_columns
 from keyhaul.operators import changes as ch
-from keyhaul.operators import compare, profile, ranges, runlog, sketches
+from keyhaul.operators import compare, merging, profile, ranges, runlog, sketches
 from keyhaul.plans import databases, loads
 from keyhaul.session import new_run_dir
 from keyhaul.sinks.files import stage_copy
@@ -248,6 +248,17 @@ def apply_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return loads.apply_name_changes(_t(spark, folder, TARGET), _t(spark, folder, "name_changes"), run)
 
 
+def two_way_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that the source or the change feed changed since the last copy, merged, conflicts set apart."""
+    return loads.two_way_merge(_t(spark, folder, "name_source"), _t(spark, folder, TARGET), _t(spark, folder, "name_changes"),
+                               new_run_dir(spark, "two_way_merge"))
+
+
+def letter_report_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's rows and 'h' counts at the end of each day, as the change feed is merged into it."""
+    return merging.letter_report_by_day(_t(spark, folder, TARGET), _t(spark, folder, "name_changes"))
+
+
 def sync_target_to_source(spark: SparkSession, folder: str) -> DataFrame:
     """A target version holding exactly the fitting source rows."""
     run = new_run_dir(spark, "sync_target_to_source")
