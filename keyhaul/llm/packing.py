@@ -5,27 +5,69 @@ pieces of each task are sorted by length and put, longest first, where they
 fit best: a segment tree over the free space counts open rows by what they have
 left and finds the smallest remainder that is large enough in O(log length).
 
-A packed row holds its ids as one binary array, the cumulative lengths of its
-segments and positions that restart with each segment, which is what attention
-kernels for variable lengths take. Defined results: null and empty texts have
+A packed row is one row of an id matrix: its ids as one binary array of fixed
+width, filled up with a padding id, the cumulative lengths of its segments, whose
+last says where padding begins, and positions that restart with each segment,
+which is what attention kernels for variable lengths take. Defined results: null and empty texts have
 no ids and appear in no row; repeated rows are packed as often as they occur.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaul.llm.byte_bpe import Codec
+from keyhaul.llm.byte_bpe import REMEMBERED, Codec
 
 LENGTH = 2048
 # Ids that a task gathers before it packs them; documents of one round share rows.
 ROUND = 4_000_000
 
 
+# Bytes up to which a pre-token is merged by looking through all of its pairs; it has too few for a heap to pay off.
+SHORT = 48
+
+
+class Encoder:
+    """Gives the ids that ``codec`` gives, faster where most pre-tokens are short and new."""
+
+    def __init__(self, codec: Codec):
+        self.codec, self.known = codec, {}
+
+    def merge(self, piece: bytes) -> list[int]:
+        """The ids of a pre-token: its pair of lowest rank, the leftmost on ties, is merged until none is left."""
+        find, none = self.codec.ranks.get, 1 << 32
+        cuts = list(range(len(piece) + 1))
+        pairs = [find(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (low := min(pairs)) < none:
+            i = pairs.index(low)
+            del cuts[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = find(piece[cuts[i]:cuts[i + 2]], none)
+            if i:
+                pairs[i - 1] = find(piece[cuts[i - 1]:cuts[i + 1]], none)
+        return [self.codec.ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _resolve(self, word: str) -> bytes:
+        piece = word.encode()
+        whole = self.codec.ranks.get(piece)
+        ids = [whole] if whole is not None else self.merge(piece) if len(piece) <= SHORT else self.codec.merge(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        words, known = self.codec.split.findall(text), self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = self._resolve(word)
+        return b"".join(map(known.__getitem__, words))
+
+
 class SpaceTree:
     """Open rows by free space; each inner node knows whether any row below it is open."""
 
@@ -76,16 +118,18 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
 
 
 def pack(spark: SparkSession, docs: DataFrame, codec: Codec, key: str = "doc_id", text: str = "text",
-         length: int = LENGTH) -> DataFrame:
+         length: int = LENGTH, padding: int | None = None) -> DataFrame:
     """Rows of ``doc_ids``, ``starts`` (each segment's offset in its document), ``ids``, ``cu_seqlens`` and ``positions``.
 
-    ``ids`` are unsigned 32-bit and ``positions`` unsigned 16-bit integers, little-endian; rows are not padded.
+    ``ids`` are ``length`` unsigned 32-bit and ``positions`` as many unsigned 16-bit integers, little-endian. Places
+    that no document fills have the id ``padding``, by default the first one beyond the vocabulary, and position 0.
     """
     if not 0 < length <= 1 << 16:
         raise ValueError("a row holds 1 to 65,536 ids")
     shared = spark.sparkContext.broadcast(codec)
     schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("ids", pa.binary()),
                         ("cu_seqlens", pa.list_(pa.int32())), ("positions", pa.binary())])
+    fill = struct.pack("<I", max(codec.ids) + 1 if padding is None else padding)
     ramp = np.arange(length, dtype="<u2").tobytes()
 
     def packed(pieces: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -95,18 +139,19 @@ def pack(spark: SparkSession, docs: DataFrame, codec: Codec, key: str = "doc_id"
             for row in rows[start:start + 512]:
                 own = [pieces[i] for i in row]
                 sizes = [len(ids) // 4 for _, _, ids in own]
+                free = length - sum(sizes)
                 for column, value in zip(columns, (
-                        [d for d, _, _ in own], [s for _, s, _ in own], b"".join(ids for _, _, ids in own),
-                        np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), b"".join(ramp[:2 * n] for n in sizes)),
+                        [d for d, _, _ in own], [s for _, s, _ in own], b"".join(ids for _, _, ids in own) + fill * free,
+                        np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), b"".join(ramp[:2 * n] for n in sizes) + bytes(2 * free)),
                         strict=True):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held = [], 0
+        pieces, held, encoder = [], 0, Encoder(shared.value)
         for batch in batches:
             for doc, content in zip(batch.column(0), batch.column(1), strict=True):
-                ids = shared.value.encode(content.as_py() or "")
+                ids = encoder.encode(content.as_py() or "")
                 pieces += [(doc.as_py(), at // 4, ids[at:at + 4 * length]) for at in range(0, len(ids), 4 * length)]
                 held += len(ids) // 4
                 if held > ROUND:

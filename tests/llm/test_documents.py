@@ -140,7 +140,8 @@ def test_packed_rows_hold_every_id_once(spark, docs):
     pieces = collections.defaultdict(list)
     for r in packing.pack(spark, docs.dropDuplicates(["doc_id"]), codec, length=64).collect():
         ids, ends, places = np.frombuffer(r["ids"], "<u4"), r["cu_seqlens"], np.frombuffer(r["positions"], "<u2")
-        assert len(ids) == len(places) == ends[-1] <= 64
+        assert len(ids) == len(places) == 64 >= ends[-1]
+        assert set(ids[ends[-1]:]) <= {max(codec.ids) + 1} and not places[ends[-1]:].any()
         for doc, start, a, b in zip(r["doc_ids"], r["starts"], ends, ends[1:], strict=False):
             assert places[a:b].tolist() == list(range(b - a))
             pieces[doc].append((start, ids[a:b].tobytes()))
@@ -148,6 +149,31 @@ def test_packed_rows_hold_every_id_once(spark, docs):
         i: codec.encode(t) for i, t in enumerate(TEXTS) if t}
 
 
+def test_packing_encodes_like_the_codec():
+    codec = byte_bpe.read_codec(jobs.vocabulary_path())
+    encoder, rng = packing.Encoder(codec), np.random.default_rng(4)
+    words = ["".join(map(chr, rng.choice([97, 98, 101, 110, 116, 228, 0x4E2D], rng.integers(1, 30)))) for _ in range(3000)]
+    for text in [*filter(None, TEXTS), " ".join(words), "ab" * 400]:
+        assert encoder.encode(text) == codec.encode(text)
+
+
+def test_best_fit_matches_a_plain_search():
+    rng = np.random.default_rng(8)
+    for length in (1, 7, 64):
+        sizes = rng.integers(1, length + 1, 200).tolist()
+        free: list[int] = []
+        for size in sorted(sizes, reverse=True):
+            left = min((space for space in free if space >= size), default=None)
+            if left is None:
+                free.append(length)
+                left = length
+            free.remove(left)
+            free.append(left - size)
+        rows = packing.best_fit(sizes, length)
+        assert sorted(i for row in rows for i in row) == list(range(200))
+        assert sorted(length - sum(sizes[i] for i in row) for row in rows) == sorted(free)
+
+
 def test_best_fit_takes_the_smallest_sufficient_space():
     assert sorted(map(sorted, packing.best_fit([6, 5, 4, 3, 2], 10))) == [[0, 2], [1, 3, 4]]
     assert packing.best_fit([], 10) == []
