@@ -38,6 +38,9 @@ class Encoder:
     def __init__(self, codec: Codec):
         self.codec, self.known = codec, {}
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self.codec,)  # what it remembers stays with each Python worker, for all of its tasks
+
     def merge(self, piece: bytes) -> list[int]:
         """The ids of a pre-token: its pair of lowest rank, the leftmost on ties, is merged until none is left."""
         find, none = self.codec.ranks.get, 1 << 32
@@ -126,7 +129,7 @@ def pack(spark: SparkSession, docs: DataFrame, codec: Codec, key: str = "doc_id"
     """
     if not 0 < length <= 1 << 16:
         raise ValueError("a row holds 1 to 65,536 ids")
-    shared = spark.sparkContext.broadcast(codec)
+    shared = spark.sparkContext.broadcast(Encoder(codec))
     schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("ids", pa.binary()),
                         ("cu_seqlens", pa.list_(pa.int32())), ("positions", pa.binary())])
     fill = struct.pack("<I", max(codec.ids) + 1 if padding is None else padding)
@@ -148,10 +151,10 @@ def pack(spark: SparkSession, docs: DataFrame, codec: Codec, key: str = "doc_id"
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held, encoder = [], 0, Encoder(shared.value)
+        pieces, held = [], 0
         for batch in batches:
             for doc, content in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoder.encode(content.as_py() or "")
+                ids = shared.value.encode(content.as_py() or "")
                 pieces += [(doc.as_py(), at // 4, ids[at:at + 4 * length]) for at in range(0, len(ids), 4 * length)]
                 held += len(ids) // 4
                 if held > ROUND:
