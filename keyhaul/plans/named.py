@@ -176,9 +176,10 @@ def incremental_copy_resume(spark: SparkSession, folder: str, work: str | None =
                                   target, runs, run)
 
 
-def copy_new_rows(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def copy_new_rows(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """One run of a recurring copy of the source into the target that lasts in ``work``; the run's log row."""
-    return loads.copy_new_rows(spark, _t(spark, folder, "name_source"), _declared(spark, folder), work)
+    return loads.copy_new_rows(spark, _t(spark, folder, "name_source"), _declared(spark, folder),
+                               work or new_run_dir(spark, "copy_new_rows"))
 
 
 def masked_copy(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
