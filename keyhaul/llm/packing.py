@@ -19,56 +19,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaul.llm.byte_bpe import REMEMBERED, Codec
+from keyhaul.llm.byte_bpe import Codec
 
 LENGTH = 2048
 # Ids that a task gathers before it packs them; documents of one round share rows.
 ROUND = 4_000_000
-
-
-# Bytes up to which a pre-token is merged by looking through all of its pairs; it has too few for a heap to pay off.
-SHORT = 48
+# White space of this length is beyond what the library's search can hold on its stack.
+LONG_SPACE = regex.compile(r"\p{White_Space}{1000}")
 
 
 class Encoder:
-    """Gives the ids that ``codec`` gives, faster where most pre-tokens are short and new."""
+    """Gives the ids that ``codec`` gives, by the tiktoken library; texts with very long white space go to ``codec`` itself."""
 
     def __init__(self, codec: Codec):
-        self.codec, self.known = codec, {}
+        self.codec = codec
+        self.fast = tiktoken.Encoding("packing", pat_str=codec.pattern, mergeable_ranks=codec.ranks, special_tokens={})
 
     def __reduce__(self) -> tuple:
-        return Encoder, (self.codec,)  # what it remembers stays with each Python worker, for all of its tasks
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of a pre-token: its pair of lowest rank, the leftmost on ties, is merged until none is left."""
-        find, none = self.codec.ranks.get, 1 << 32
-        cuts = list(range(len(piece) + 1))
-        pairs = [find(piece[i:i + 2], none) for i in range(len(piece) - 1)]
-        while pairs and (low := min(pairs)) < none:
-            i = pairs.index(low)
-            del cuts[i + 1], pairs[i]
-            if i < len(pairs):
-                pairs[i] = find(piece[cuts[i]:cuts[i + 2]], none)
-            if i:
-                pairs[i - 1] = find(piece[cuts[i - 1]:cuts[i + 1]], none)
-        return [self.codec.ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]
-
-    def _resolve(self, word: str) -> bytes:
-        piece = word.encode()
-        whole = self.codec.ranks.get(piece)
-        ids = [whole] if whole is not None else self.merge(piece) if len(piece) <= SHORT else self.codec.merge(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return Encoder, (self.codec,)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words, known = self.codec.split.findall(text), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._resolve(word)
-        return b"".join(map(known.__getitem__, words))
+        if LONG_SPACE.search(text):
+            return self.codec.encode(text)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 class SpaceTree:

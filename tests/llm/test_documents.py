@@ -153,7 +153,7 @@ def test_packing_encodes_like_the_codec():
     codec = byte_bpe.read_codec(jobs.vocabulary_path())
     encoder, rng = packing.Encoder(codec), np.random.default_rng(4)
     words = ["".join(map(chr, rng.choice([97, 98, 101, 110, 116, 228, 0x4E2D], rng.integers(1, 30)))) for _ in range(3000)]
-    for text in [*filter(None, TEXTS), " ".join(words), "ab" * 400]:
+    for text in [*filter(None, TEXTS), " ".join(words), "ab" * 400, "a" + " \n" * 300_000 + "b", "<|endoftext|>", "a" + " " * 999 + "b", "x" * 200_000]:
         assert encoder.encode(text) == codec.encode(text)
 
 
