@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -28,9 +29,19 @@ from pyspark.sql import functions as F
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong"
                    " sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style noscript template svg math iframe object select option textarea".split())
+SILENT = frozenset("script style template select option textarea".split())
+# Parts of a picture, a formula or an embedded object do not end the block they stand in.
+EMBEDDED = frozenset("math svg noscript object iframe".split())
+# A start tag ends an open element of these tags, up to the nearest element that holds such parts.
+ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+        "thead": ("thead", "tbody", "tfoot"), "tbody": ("thead", "tbody", "tfoot"), "tfoot": ("thead", "tbody", "tfoot"),
+        "option": ("option",), "optgroup": ("optgroup",)}
+HOLDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "td": ("table",), "th": ("table",), "tr": ("table",),
+         "thead": ("table",), "tbody": ("table",), "tfoot": ("table",), "option": ("select",), "optgroup": ("select",)}
+DEEP = 512  # elements open at once; one that opens below that many is read as part of the one around it
 HASHES, SIZE, HIDDEN = 2048, 16, 12
-SAMPLE, PAGES, TOGETHER = 200, 2500, 32
+# Pages read together, and the blocks they may hold once each is as long as the longest.
+SAMPLE, PAGES, TOGETHER, PADDED = 200, 2500, 32, 20_000
 
 # Regions of composed pages: tag, and the class or id words it may carry.
 ARTICLE = (("article", ""), ("article", "post"), ("main", ""), ("main", "content"), ("div", "article-body"),
@@ -50,45 +61,64 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         self.path: list[tuple[str, tuple[str, ...]]] = []
+        self.above: tuple[str, ...] | None = ()  # distinct words of the path, None once it has changed
+        self.too_deep: Counter[str] = Counter()  # open elements that are not in the path
         self.parts: list[str] = []
-        self.silent = self.links = self.linked = 0
+        self.silent = self.links = self.linked = self.embedded = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        text = " ".join("".join(self.parts).split()) if self.parts else ""
         if text:
-            words = tuple(dict.fromkeys(w for tag, own in self.path if tag not in INLINE for w in own))
-            self.blocks.append((words, text, self.linked))
+            if self.above is None:
+                self.above = tuple(dict.fromkeys(w for tag, own in self.path if tag not in INLINE | EMBEDDED for w in own))
+            self.blocks.append((self.above, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def _runs_on(self, tag: str) -> bool:
+        return tag in INLINE or tag in EMBEDDED or self.embedded > 0
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
-        if tag not in INLINE and tag != "br":
+        elif not self._runs_on(tag):
             self.end_block()
         if tag in VOID:
             return
-        if tag in ("p", "li"):  # these end the one before them
+        if tag in ENDS:
+            stop = HOLDS.get(tag)
             for at in range(len(self.path) - 1, -1, -1):
-                if self.path[at][0] == tag:
+                open_tag = self.path[at][0]
+                if open_tag in ENDS[tag]:
                     self._close(at)
                     break
-                if self.path[at][0] not in INLINE:
+                if open_tag in stop if stop else open_tag not in INLINE:
                     break
+        if len(self.path) >= DEEP and tag not in SILENT:
+            self.too_deep[tag] += 1
+            return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         named = "".join(c if c.isalnum() else " " for c in named).split()
         self.path.append((tag, (tag, *(f".{w}" for w in named))))
-        self.silent += tag in SILENT
-        self.links += tag == "a"
+        self._count(tag, 1)
+
+    def _count(self, tag: str, by: int) -> None:
+        self.silent += by * (tag in SILENT)
+        self.links += by * (tag == "a")
+        self.embedded += by * (tag in EMBEDDED)
+        if tag not in INLINE:
+            self.above = None
 
     def _close(self, at: int) -> None:
         for tag, _ in self.path[at:]:
-            self.silent -= tag in SILENT
-            self.links -= tag == "a"
+            self._count(tag, -1)
         del self.path[at:]
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
+        if not self._runs_on(tag):
             self.end_block()
+        if self.too_deep[tag]:
+            self.too_deep[tag] -= 1
+            return
         for at in range(len(self.path) - 1, -1, -1):
             if self.path[at][0] == tag:
                 self._close(at)
@@ -197,8 +227,10 @@ class Labeller:
         """The main text of each page; pages of similar length are read together."""
         blocks, out = [read_blocks(html) for html in pages], [""] * len(pages)
         order = sorted((n for n, own in enumerate(blocks) if own), key=lambda n: len(blocks[n]))
-        for start in range(0, len(order), TOGETHER):
-            some = order[start:start + TOGETHER]
+        while order:
+            # From the longest page on, so that its length says how many fit beside it.
+            some = order[-min(TOGETHER, max(1, PADDED // len(blocks[order[-1]]))):]
+            del order[-len(some):]
             for n, kept in zip(some, self.keep([blocks[n] for n in some]), strict=True):
                 out[n] = "\n".join(text for (_, text, _), p in zip(blocks[n], kept, strict=True) if p >= 0.5)
         return out
@@ -258,7 +290,8 @@ def fit(texts: list[str], pages: int = PAGES) -> Labeller:
 def learn(pages: DataFrame, key: str = "page_id", html: str = "html", sample: int = SAMPLE) -> Labeller:
     """Fit with text from ``sample`` pages, chosen by a hash of their key."""
     keys = pages.select(key).orderBy(F.xxhash64(key), key).limit(sample).distinct()
-    rows = pages.select(key, F.col(html).alias("html")).join(F.broadcast(keys), key).orderBy(key).collect()
+    rows = pages.select(key, F.col(html).alias("html")).join(F.broadcast(keys), key) \
+        .groupBy(key).agg(F.min("html").alias("html")).orderBy(key).collect()
     return fit([text for r in rows for _, text, _ in read_blocks(r["html"])])
 
 

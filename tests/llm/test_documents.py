@@ -1,8 +1,10 @@
 """Document operators against brute force, round trips and held-out accuracy, on small tables with odd rows."""
 
 import collections
+import itertools
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -239,6 +241,33 @@ def test_page_text_keeps_the_article_only():
     assert labeller.texts([None, "", "<script>1</script>"]) == ["", "", ""]
 
 
+def test_page_blocks_of_odd_markup():
+    # Made-up pages for the test.
+    def texts(html):
+        return [text for _, text, _ in page_text.read_blocks(html)]
+
+    assert texts("<p>Let <math><mi>x</mi></math> be <svg><text>y</text></svg> a <noscript>big</noscript> number<p>b") == [
+        "Let x be y a big number", "b"]
+    found = page_text.read_blocks("<table id=t><tr><td>a<td>b<table><tr><td>c</table>d<tr class=z><th>e</table>f")
+    assert [(path[2:], text) for path, text, _ in found] == [
+        (("tr", "td"), "a"), (("tr", "td"), "b"), (("tr", "td"), "c"), (("tr", "td"), "d"), (("tr", ".z", "th"), "e"), ((), "f")]
+    assert texts("<div>" * 2000 + "a" + "</div>" * 2000 + "<p>b") == ["a", "b"]
+    began = time.monotonic()
+    for tag in ("td", "div", "dd", "p", "b"):
+        assert "".join(texts(f"<{tag}>w" * 100_000)) == "w" * 100_000
+    assert time.monotonic() - began < 60
+
+
+def test_long_pages_are_read_alone():
+    labeller = page_text.Labeller()
+    pages, held = ["<p>x" * n for n in (30_000, 5, 3, 900, 1)], []
+    keep = labeller.keep
+    labeller.keep = lambda some: held.append(len(some) * max(map(len, some))) or keep(some)
+    together = labeller.texts(pages)
+    assert max(held) == 30_000 and sum(held) < 35_000
+    assert together == [labeller.texts([page])[0] for page in pages]
+
+
 def test_speakers_are_recovered(spark, monkeypatch):
     # Made-up chat turns for the test.
     talk = [(1, 0, "user", "Hi?"), (1, 1, None, "Hello.\nHow are you"), (1, 2, "HUMAN ", "Fine"), (1, 3, "??", "Good"),
@@ -248,6 +277,36 @@ def test_speakers_are_recovered(spark, monkeypatch):
     assert [x[1] for x in got] == ["user", "user", "assistant", "user", "assistant", "user", "assistant"]
 
 
+def test_markers_that_are_text_stay_in_their_message():
+    # Made-up chat turns for the test.
+    def read(*rows):
+        found = [transcripts.segments(*row) for row in rows]
+        path = iter(transcripts.decode([transcripts._weigh(s) for own in found for s in own]))
+        return [transcripts.messages(own, [next(path) for _ in own]) for own in found]
+
+    for text in ("Which one?\nA: Paris\nB: Rome", "Use these\na: 1\nq: 2", "It said\nUser: hello\nAssistant: hi\nWhy?"):
+        assert read(("user", text)) == [[(1, text)]]
+    for text in ("Which one?\nA: Paris\nB: Rome", "a: 1"):
+        assert [t for _, t in read((None, text))[0]] == [text]
+    assert read((None, "Q: What?\nA: This\nor that"), (None, "**Human**: Fine\nmore\nBot: Good")) == [
+        [(1, "What?"), (2, "This\nor that")], [(1, "Fine\nmore"), (2, "Good")]]
+    assert read((None, None)) == [[(1, "")]]
+    assert transcripts.render_message(1, "x<|end|>\n<|system|> <\\|") == "<|user|>\nx<\\|end|>\n<\\|system|> <\\\\|\n<|end|>\n"
+
+
+def test_speakers_match_a_search_over_all_role_sequences():
+    rng = np.random.default_rng(6)
+    texts = ["Hi?", "User: a\nBot: b?\nHuman: c", "Fine.\nAI: no", "Q: x\nA: y", None]
+    for _ in range(40):
+        rows = [((None, "user", "assistant")[rng.integers(3)], texts[rng.integers(5)]) for _ in range(3)]
+        seen = [transcripts._weigh(s) for row in rows for s in transcripts.segments(*row)]
+
+        def worth(path, seen=seen):
+            return sum(one[a, b] for one, a, b in zip(seen, (3, *path), path, strict=False))
+
+        assert np.isclose(worth(transcripts.decode(seen)), max(map(worth, itertools.product(range(3), repeat=len(seen)))))
+
+
 def test_rows_without_conversation_or_turn_are_spread(spark, monkeypatch):
     # Made-up chat turns for the test.
     talk = [(None, i % 3 or None, None, f"Is it {i % 40}?" if i % 2 else "Yes\nit is") for i in range(600)] + [(1, 0, "user", "Hi")]
