@@ -80,8 +80,8 @@ def chat_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how well a masked language model predicts each word from its neighbours."""
-    blocks = masked_lm.in_blocks(spark, read_table(spark, folder, "documents"))
-    return masked_lm.score(blocks, masked_lm.learn(spark, blocks))
+    docs = read_table(spark, folder, "documents")
+    return masked_lm.score(spark, docs, masked_lm.learn(spark, docs))
 
 
 def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,29 +1,24 @@
 """Scores documents with a masked language model: how well both sides of each word predict it.
 
-The network reads the ``SIDE`` words on either side of the masked word. Its
-hidden layer is a distribution over ``STATES`` states, and every state has a
-distribution over all words of the corpus:
-
-    P(word | neighbours) = sum over states of P(state | neighbours) * P(word | state)
-
-A document's score is the sum of the logarithms over all its words (pseudo
-log-likelihood).
-
-What the model knows of a word is how often it was seen in each state. These
-counts are a Spark table with rows for every distinct word, so it grows with the
-corpus and is never held as a whole by one process. Documents lie in blocks, and
-a block is sent the rows of its own words only; those of the most frequent words,
-which nearly every block needs, are broadcast instead. Each training pass reads all
-documents, gives each word the state that explains it best, and Spark sums the
-counts of all blocks (hard expectation maximisation).
+A network reads the ``SIDE`` words on either side of the masked word and gives a
+probability to every word of the corpus. Its output has two levels: one of
+``GROUPS`` groups, then one of the group's ``GROUPS`` members. A frequent word is a
+member by itself. Rarer words share members and divide a member's probability by
+their counts. A document's score is the sum of the logarithms over all its words
+(pseudo log-likelihood).
+
+The counts of all distinct words are a Spark table that grows with the corpus; only
+the ``LISTED`` most frequent words are held in memory, others are joined. The network
+is trained on every word of all documents: in each pass every task takes gradient
+steps from the same start, and Spark averages their weights.
 
 Defined results: null and empty texts have no words, a sum of 0 and no mean. A
-word that the model has never seen has the probability of one rare word.
+word that the model has never seen counts as seen once. Repeated rows get equal
+scores. An empty table gives a model that knows no words.
 """
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,203 +30,251 @@ from pyspark.sql import functions as F
 from keyhaul.llm.shingle_join import Shingler
 from keyhaul.session import new_run_dir
 
-STATES, SIDE, PASSES = 16, 2, 2
-BLOCK, PIECE = 1 << 23, 1 << 15  # characters of a block, words scored at once
-FREQUENT = 50_000  # words broadcast at most; changes what is sent, never the result
-PRIOR = 1.0  # occurrences that every word is taken to have had besides, spread over the states like all words
+GROUPS, SIZE, SIDE, PASSES = 64, 16, 2, 1
+MEMBERS = GROUPS ** 2
+SHARED = MEMBERS // 4  # members that rarer words share
+LISTED = 200_000  # words sent to all executors with their counts; changes what is sent, never the result
+STEP, RATE, CALM = 1 << 15, 0.15, 1.0  # words of a gradient step at most, its size, and what it is damped by at first
+HIGHEST = 60.0  # odds beyond e to the power of this are equal
 PLACES = [k for k in range(-SIDE, SIDE + 1) if k]
-COUNTS = pa.schema([("word", pa.int64()), ("state", pa.int32()), ("n", pa.int64())])
+SHAPES = {"near": (MEMBERS + 1, SIZE), "place": (len(PLACES), SIZE), "group": (GROUPS, SIZE), "group_base": (GROUPS,),
+          "member": (GROUPS, GROUPS, SIZE), "member_base": (GROUPS, GROUPS)}
+
+
+@dataclass
+class Words:
+    """The most frequent words, by hash."""
+
+    known: np.ndarray
+    code: np.ndarray  # the member each belongs to
+    share: np.ndarray  # logarithm of its part of the member
+    rest: np.ndarray  # the same per shared member for a word seen once
+
+    def read(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per word its member, its share there, and whether its count is still to be multiplied in."""
+        low = words & (SHARED - 1)
+        code, share = _spread(MEMBERS - SHARED + low), self.rest[low]
+        if not len(self.known):
+            return code, share, np.ones(len(words), bool)
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        listed = self.known[at] == words
+        return np.where(listed, self.code[at], code), np.where(listed, self.share[at], share), ~listed
 
 
 @dataclass
 class Model:
-    table: DataFrame  # word, state, n
-    frequent: DataFrame  # the most frequent words
-    totals: np.ndarray  # words seen in each state
-    links: np.ndarray  # per place: how often a neighbour's state (row) was seen with the masked word's (column)
-    kinds: int  # distinct words
-
-
-def _lined_up(texts: list[np.ndarray], edge: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array with ``SIDE`` edges around each, and where each text starts."""
-    gap = np.full(SIDE, edge, np.int64)
-    starts = np.cumsum([SIDE, *[len(t) + SIDE for t in texts]])[:-1]
-    return np.concatenate([gap, *[x for t in texts for x in (t, gap)]]), starts
-
-
-def _counts(known: np.ndarray, codes: np.ndarray, states: np.ndarray) -> pa.Table:
-    """Occurrences per word and state; rows without a word hold the links between neighbours' states."""
-    real = codes < len(known)
-    seen = np.bincount(codes[real] * STATES + states[real], minlength=len(known) * STATES)
-    links = []
-    for place in PLACES:
-        at = np.flatnonzero(real)
-        at = at[real[at + place]]
-        links.append(np.bincount(states[at + place] * STATES + states[at], minlength=STATES ** 2))
-    at, linked = np.flatnonzero(seen), np.concatenate(links)
-    words = pa.concat_arrays([pa.array(known[at // STATES], pa.int64()), pa.nulls(len(linked), pa.int64())])
-    return pa.Table.from_arrays([words, pa.array(np.concatenate((at % STATES, np.arange(len(linked)))), pa.int32()),
-                                 pa.array(np.concatenate((seen[at], linked)), pa.int64())], schema=COUNTS)
-
-
-def in_blocks(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The texts, labelled with their block, and each block's words with the counts that training starts from."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.spark_partition_id().alias("part"))
+    counts: DataFrame  # word, n
+    words: Words
+    weights: np.ndarray
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, held, size, number = Shingler(), [], 0, 0
-
-        def words(block: int) -> Iterator[pa.RecordBatch]:
-            known, codes = np.unique(np.concatenate(held), return_inverse=True)
-            ends = np.cumsum([len(t) for t in held])[:-1]
-            codes, _ = _lined_up(np.split(codes, ends), len(known))
-            # At first a word's state is drawn by the word before it.
-            states = np.append(known.view(np.uint64) >> np.uint64(40), np.uint64(0))[np.roll(codes, 1)] % np.uint64(STATES)
-            found = _counts(known, codes, states.astype(np.int64))
-            word = found["word"].fill_null(0).to_numpy()
-            first = np.append(True, word[1:] != word[:-1])
-            for batch in found.to_batches(max_chunksize=1 << 16):
-                start, n = words.sent, batch.num_rows
-                words.sent += n
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, block)), pa.nulls(n, kind), pa.nulls(n, pa.string()), *batch.columns,
-                     pa.array(first[start:start + n])], names)
-
-        names = ["block", "key", "text", "word", "state", "n", "first"]
-        kind, part = None, 0
-        for batch in batches:
-            kind, n = batch.schema.field(0).type, batch.num_rows
-            part = batch.column(2)[0].as_py() if n else part
-            blocks = []
-            for content in batch.column(1):
-                content = content.as_py()
-                if size > BLOCK:
-                    words.sent = 0
-                    yield from words((part << 32) + number)
-                    held, size, number = [], 0, number + 1
-                held.append(shingler.words(content).view(np.int64))
-                size += len(content or "") + 1
-                blocks.append((part << 32) + number)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks, pa.int64()), batch.column(0), batch.column(1).cast(pa.string()), pa.nulls(n, pa.int64()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.bool_())], names)
-        if held:
-            words.sent = 0
-            yield from words((part << 32) + number)
-
-    path = f"{new_run_dir(spark, 'masked-words')}/blocks"
-    rows.mapInArrow(run, f"block bigint, key {rows.schema['key'].dataType.simpleString()}, text string, word bigint, "
-                         "state int, n bigint, first boolean").write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _summed(spark: SparkSession, counts: DataFrame) -> Model:
-    """The model that the counts of all blocks add up to."""
-    folder = new_run_dir(spark, "masked-words")
-    counts.groupBy("word", "state").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/table")
-    table = spark.read.parquet(f"{folder}/table")
-    totals, links = np.zeros(STATES), np.zeros(len(PLACES) * STATES ** 2)
-    for row in table.where("word is null and state is not null").collect():
-        links[row["state"]] = row["n"]
-    table = table.where("word is not null")
-    for row in table.groupBy("state").agg(F.sum("n").alias("n")).collect():
-        totals[row["state"]] = row["n"]
-    words = table.groupBy("word").agg(F.sum("n").alias("n"))
-    sizes = words.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
-    held = np.cumsum([row["count"] for row in sizes])
-    fit = int((held <= FREQUENT).sum())
-    least = 2 ** sizes[fit - 1]["power"] if fit else 2 ** 62
-    words.where(F.col("n") >= least).select("word").write.parquet(f"{folder}/frequent")
-    del words
-    # The counts are stored: Spark may drop the shuffle files behind them now, not only when memory runs short.
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-    return Model(table, spark.read.parquet(f"{folder}/frequent"), totals, links.reshape(len(PLACES), STATES, STATES),
-                 int(held[-1]) if len(held) else 0)
+
+def _spread(rank: np.ndarray) -> np.ndarray:
+    """Members by rank, so that every group has frequent and rare ones."""
+    return rank % GROUPS * GROUPS + rank // GROUPS
 
 
 class Network:
-    """The model as far as the words of one block need it."""
-
-    def __init__(self, words: pa.Table, totals: np.ndarray, links: np.ndarray, kinds: int):
-        self.known, at = np.unique(words["word"].to_numpy(), return_inverse=True)
-        state, n = (words[c].fill_null(0).to_numpy() for c in ("state", "n"))
-        share = (totals + 1) / (totals + 1).sum()
-        seen = np.bincount(at * STATES + state, n, len(self.known) * STATES).reshape(-1, STATES) + PRIOR * share
-        # One more word than known stands for those never seen.
-        self.given = np.vstack((seen / (totals + PRIOR * (kinds + 1) * share), np.ones(STATES))).astype(np.float32)
-        seen /= seen.sum(axis=1, keepdims=True)
-        self.share, self.hints = np.log(share).astype(np.float32), []
-        for link in links:
-            link = link + np.outer(share, share)
-            # How much more likely the neighbour is beside each state; what lies beyond the text says nothing.
-            hint = np.log(seen @ (link / link.sum(axis=0) / share[:, None]))
-            self.hints.append(np.vstack((hint, np.zeros(STATES))).astype(np.float32))
-
-    def read(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The texts lined up, where each starts, and per word its best state and the logarithm of its probability."""
-        codes, starts = _lined_up([np.searchsorted(self.known, t) for t in texts], len(self.known))
-        states, logs = np.zeros(len(codes), np.int64), np.zeros(len(codes))
-        for a in range(SIDE, len(codes) - SIDE, PIECE):
-            b = min(a + PIECE, len(codes) - SIDE)
-            hidden = self.share + sum(h.take(codes[a + p:b + p], axis=0) for p, h in zip(PLACES, self.hints, strict=True))
-            hidden = np.exp(hidden - hidden.max(axis=1, keepdims=True))
-            both = hidden * self.given.take(codes[a:b], axis=0)
-            states[a:b] = both.argmax(axis=1)
-            logs[a:b] = np.log(both.sum(axis=1) / hidden.sum(axis=1))
-        logs[codes == len(self.known)] = 0
-        return codes, starts, states, logs
-
-
-def _per_block(blocks: DataFrame, model: Model, make, schema: str) -> DataFrame:
-    """``make`` applied to each block's keys, its texts' words and the network for them."""
-    totals, links, kinds = model.totals, model.links, model.kinds
-    frequent = F.broadcast(model.frequent)
-    common = blocks.sparkSession.sparkContext.broadcast(model.table.join(frequent, "word").select(*COUNTS.names).toArrow())
-    # One row per word, with count and state in one number each: every block that holds the word is sent a copy.
-    packed = model.table.join(frequent, "word", "left_anti").groupBy("word") \
-        .agg(F.collect_list(F.col("n") * STATES + F.col("state")).alias("packed"))
-    words = blocks.where("first and word is not null").select(F.col("block").alias("of"), "word") \
-        .join(frequent, "word", "left_anti").join(packed, "word", "left")
-
-    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        shingler = Shingler()
-        found = [shingler.words(t.as_py()).view(np.int64) for t in texts["text"]]
-        tables = [common.value.cast(COUNTS)]
-        if words.num_rows:
-            word, lists = words["word"].to_numpy(), words["packed"].combine_chunks()
-            each, counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), lists.flatten().to_numpy()
-            none = np.zeros(len(word), np.int64)  # words that the model has never seen have no list
-            columns = np.append(word, np.repeat(word, each)), np.append(none, counts % STATES), np.append(none, counts // STATES)
-            tables.append(pa.Table.from_arrays([pa.array(c) for c in columns], COUNTS.names).cast(COUNTS))
-        return make(texts["key"], found, Network(pa.concat_tables(tables), totals, links, kinds))
-
-    texts = blocks.where("first is null").select("block", "key", "text")
-    return texts.groupBy("block").cogroup(words.groupBy("of")).applyInArrow(run, schema)
-
-
-def learn(spark: SparkSession, blocks: DataFrame, passes: int = PASSES) -> Model:
-    """Train on all texts of ``blocks``."""
-
-    def count(keys: pa.ChunkedArray, texts: list[np.ndarray], network: Network) -> pa.Table:
-        codes, _, states, _ = network.read(texts)
-        return _counts(network.known, codes, states)
-
-    model = _summed(spark, blocks.where("first is not null").select("word", "state", "n"))
-    for _ in range(passes):
-        model = _summed(spark, _per_block(blocks, model, count, "word bigint, state int, n bigint"))
-    return model
+    """The weights, all in one array, and what follows from them."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.w = weights, self.views(weights)
+
+    @staticmethod
+    def views(flat: np.ndarray) -> dict[str, np.ndarray]:
+        ends = np.cumsum([np.prod(s) for s in SHAPES.values()])
+        return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(flat, ends[:-1]), strict=True)}
+
+    def read(self, codes: np.ndarray, at: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """Log-probabilities of the members at ``at``; adds the gradients of their negative sum to ``slopes``."""
+        w = self.w
+        beside = [codes[at + p] for p in PLACES]
+        near = [w["near"].take(c, axis=0) for c in beside]
+        hidden = np.tanh(sum(x * g for x, g in zip(near, w["place"], strict=True)))
+        group, member = np.divmod(codes[at], GROUPS)
+        back, ones, ones_too = np.zeros_like(hidden), np.ones(GROUPS, np.float32), np.ones(len(at), np.float32)
+        spots = np.arange(len(at)) * GROUPS
+
+        def softmax(rows, right: np.ndarray, out: np.ndarray, base: np.ndarray, names: tuple[str, str], of=...) -> np.ndarray:
+            own = hidden[rows]
+            odds = own @ out.T
+            odds += base
+            np.minimum(odds, HIGHEST, out=odds)
+            right = right + spots[:len(right)]
+            logs = odds.ravel()[right]
+            np.exp(odds, out=odds)
+            total = odds @ ones
+            logs -= np.log(total)
+            if slopes is not None:
+                odds /= total[:, None]
+                odds.ravel()[right] -= 1
+                slopes[names[0]][of] += odds.T @ own
+                slopes[names[1]][of] += ones_too[:len(right)] @ odds
+                back[rows] += odds @ out
+            return logs
+
+        logs = softmax(slice(None), group, w["group"], w["group_base"], ("group", "group_base"))
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        for g in np.flatnonzero(np.diff(ends)):
+            rows = order[ends[g]:ends[g + 1]]
+            logs[rows] += softmax(rows, member[rows], w["member"][g], w["member_base"][g], ("member", "member_base"), g)
+        if slopes is not None:
+            back *= 1 - hidden ** 2
+            for n, x in enumerate(near):
+                slopes["place"][n] += (back * x).sum(axis=0)
+            beside, back = np.concatenate(beside), back.T.astype(np.float64)
+            for k in range(SIZE):
+                slopes["near"][:, k] += np.bincount(beside, np.outer(w["place"][:, k], back[k]).ravel(), MEMBERS + 1)
+        return logs
+
+
+def lined_up(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array with ``SIDE`` edges around each, and where their words are."""
+    gap = np.full(SIDE, MEMBERS)
+    codes = np.concatenate([gap, *[x for t in texts for x in (t, gap)]])
+    return codes, np.flatnonzero(codes != MEMBERS)
+
+
+def _count(docs: DataFrame) -> DataFrame:
+    """Occurrences of each distinct word, added up within each task first."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, held, size = Shingler(), [], 0
 
-def score(blocks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
-    """Per row: ``key``, ``n_words``, ``log_prob`` and ``mean_log_prob``."""
+        def counted() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n, pa.int64())], ["word", "n"])
 
-    def rate(keys: pa.ChunkedArray, texts: list[np.ndarray], network: Network) -> pa.Table:
-        _, starts, _, logs = network.read(texts)
-        sizes = np.array([len(t) for t in texts], np.int64)
-        sums = [float(logs[a:a + n].sum()) for a, n in zip(starts, sizes, strict=True)]
-        return pa.Table.from_arrays([keys, pa.array(sizes), pa.array(sums, pa.float64())], [key, "n_words", "log_prob"])
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(shingler.words(text.as_py()).view(np.int64))
+                size += len(held[-1])
+                if size > 4_000_000:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
+
+    return docs.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _start(counts: DataFrame) -> tuple[Words, np.ndarray]:
+    """The frequent words, and weights by which every word is as likely as it is frequent."""
+    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).toArrow()
+    word, n = (top[c].to_numpy().astype(np.int64) for c in ("word", "n"))
+    single = min(MEMBERS - SHARED, len(word))
+    totals = np.ones(MEMBERS)
+    totals[:single] += n[:single]
+    rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame(top.slice(0, single).select(["word"]))), "word", "left_anti") \
+        if single else counts
+    for row in rare.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("low")).agg(F.sum("n").alias("n")).collect():
+        totals[MEMBERS - SHARED + row["low"]] += row["n"]
+    rest = -np.log(totals[MEMBERS - SHARED:])
+    low, alone = word & (SHARED - 1), np.arange(len(word)) < single
+    code = _spread(np.where(alone, np.arange(len(word)), MEMBERS - SHARED + low))
+    share = np.where(alone, 0, np.log(np.maximum(n, 1)) + rest[low])
+    order = np.argsort(word)
+    rng, weights = np.random.default_rng(7), np.zeros(sum(int(np.prod(s)) for s in SHAPES.values()), np.float32)
+    w = Network.views(weights)
+    for name, width in (("near", 0.1), ("place", 1), ("group", 0.1), ("member", 0.1)):
+        w[name][:] = rng.normal(0, width, w[name].shape)
+    grouped = np.zeros(MEMBERS)
+    grouped[_spread(np.arange(MEMBERS))] = totals
+    w["member_base"][:] = np.log(grouped).reshape(GROUPS, GROUPS)
+    w["group_base"][:] = np.log(grouped.reshape(GROUPS, GROUPS).sum(axis=1))
+    return Words(word[order], code[order], share[order], rest), weights
+
+
+def descend(network: Network, texts: Iterator[np.ndarray]) -> int:
+    """Gradient steps over all ``texts``, short ones first; returns the number of words."""
+    slopes = np.zeros_like(network.weights)
+    views, squares, seen, step = Network.views(slopes), np.full_like(slopes, CALM), 0, 256
+    held: list[np.ndarray] = []
+
+    def learn() -> None:
+        nonlocal seen, step
+        codes, at = lined_up(held)
+        while len(at):
+            part, at = at[:step], at[step:]
+            slopes[:] = 0
+            network.read(codes, part, views)
+            np.add(squares, slopes ** 2, out=squares)
+            network.weights[:] -= RATE * slopes / np.sqrt(squares)
+            seen, step = seen + len(part), min(2 * step, STEP)
+
+    size = 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= STEP:
+            learn()
+            held, size = [], 0
+    learn()
+    return seen
+
+
+def learn(spark: SparkSession, docs: DataFrame, text: str = "text", passes: int = PASSES) -> Model:
+    """Count the words of all texts and train the network on them."""
+    texts = docs.select(F.col(text).alias("text"))
+    path = f"{new_run_dir(spark, 'masked-words')}/counts"
+    _count(texts).write.parquet(path)
+    counts = spark.read.parquet(path)
+    words, weights = _start(counts)
+    for _ in range(passes):
+        shared = spark.sparkContext.broadcast((words, weights))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            (words, weights), shingler = shared.value, Shingler()
+            network = Network(weights.copy())
+            seen = descend(network, (words.read(shingler.words(t.as_py()).view(np.int64))[0] for b in batches for t in b.column(0)))
+            if seen:
+                for start in range(0, len(weights), 1 << 16):
+                    part = pa.array([network.weights[start:start + (1 << 16)]], pa.list_(pa.float32()))
+                    yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([seen]), part], ["start", "seen", "part"])
+
+        # One row per weight and task: however many tasks there are, no group is held as a whole.
+        each = texts.mapInArrow(run, "start bigint, seen bigint, part array<float>") \
+            .select("start", "seen", F.posexplode("part").alias("at", "weight"))
+        mean = each.groupBy((F.col("start") + F.col("at")).alias("at")).agg(
+            (F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight")).toArrow()
+        if mean.num_rows:
+            weights = np.zeros_like(weights)
+            weights[mean["at"].to_numpy()] = mean["weight"].to_numpy()
+    return Model(counts, words, weights)
+
+
+def score(spark: SparkSession, docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: ``key``, ``n_words``, ``log_prob`` and ``mean_log_prob``."""
+    shared = spark.sparkContext.broadcast((model.words, model.weights))
+    names = ["key", "n_words", "sum", "others"]
 
-    kind = blocks.schema["key"].dataType.simpleString()
-    return _per_block(blocks, model, rate, f"`{key}` {kind}, n_words bigint, log_prob double") \
-        .withColumn("mean_log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (words, weights), shingler = shared.value, Shingler()
+        network = Network(weights)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                found = [shingler.words(t.as_py()).view(np.int64) for t in part.column(1)]
+                sizes = np.array([len(t) for t in found])
+                ends = np.cumsum(sizes)
+                every = np.concatenate(found)
+                code, logs, other = words.read(every)
+                codes, at = lined_up(np.split(code, ends[:-1]))
+                for a in range(0, len(at), STEP):
+                    logs[a:a + STEP] += network.read(codes, at[a:a + STEP])
+                sums = np.diff(np.concatenate(([0], np.cumsum(logs)))[np.concatenate(([0], ends))])
+                others = [every[e - n:e][other[e - n:e]] for e, n in zip(ends, sizes, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(sums),
+                                                  pa.array(others, pa.list_(pa.int64()))], names)
+
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    path = f"{new_run_dir(spark, 'masked-words')}/sums"
+    rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, n_words bigint, sum double, others array<bigint>") \
+        .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    sums = spark.read.parquet(path)
+    more = sums.select("row", F.explode("others").alias("word")).join(model.counts, "word") \
+        .groupBy("row").agg(F.sum(F.log("n")).alias("more"))
+    total = F.col("sum") + F.coalesce("more", F.lit(0.0))
+    return sums.join(more, "row", "left").select(
+        F.col("key").alias(key), "n_words", total.alias("log_prob"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_prob"))

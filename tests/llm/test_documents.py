@@ -208,26 +208,75 @@ def test_quality_of_odd_rows(spark, docs):
 def test_likelihoods_prefer_the_true_order(spark, data_dir, docs):
     table = read_table(spark, os.path.join(data_dir, "sf0.01"), "documents")
     texts = [r["text"] for r in table.limit(200).collect()]
-    model = masked_lm.learn(spark, masked_lm.in_blocks(spark, table))
+    model = masked_lm.learn(spark, table)
     rng = np.random.default_rng(0)
     mixed = [" ".join(rng.permutation(SPACED.findall(t or ""))) for t in texts]
     frame = spark.createDataFrame(list(enumerate(texts + mixed)), "doc_id bigint, text string")
-    got = {r["doc_id"]: r["log_prob"] for r in masked_lm.score(masked_lm.in_blocks(spark, frame), model).collect()}
+    got = {r["doc_id"]: r["log_prob"] for r in masked_lm.score(spark, frame, model).collect()}
     assert np.mean([got[i] >= got[i + len(texts)] for i in range(len(texts))]) > 0.6
-    odd = masked_lm.score(masked_lm.in_blocks(spark, docs), model).collect()
+    odd = masked_lm.score(spark, docs, model).collect()
     assert len(odd) == len(TEXTS) + 1
     odd = {r["doc_id"]: r for r in odd}
     assert odd[0]["n_words"] == 0 and odd[0]["mean_log_prob"] is None and odd[5]["log_prob"] < 0
 
 
+def test_likelihoods_match_a_direct_calculation(spark, docs, monkeypatch):
+    monkeypatch.setattr(masked_lm, "LISTED", 20)  # so that some words are joined
+    model = masked_lm.learn(spark, docs)
+    counts = {r["word"]: r["n"] for r in model.counts.collect()}
+    alone = {w: r for r, w in enumerate(sorted(counts, key=lambda w: (-counts[w], w))[:20])}
+    size, groups, first = masked_lm.SIDE, masked_lm.GROUPS, masked_lm.MEMBERS - masked_lm.SHARED
+    w, sharing = masked_lm.Network.views(model.weights.astype(float)), collections.Counter()
+    for word, n in counts.items():
+        sharing[word % masked_lm.SHARED] += n * (word not in alone)
+
+    def chance(values, at):
+        return values[at] - np.log(np.exp(values).sum())
+
+    for row in masked_lm.score(spark, docs, model).collect():
+        words = shingle_join.Shingler().words(TEXTS[row["doc_id"]]).view(np.int64).tolist()[:300]
+        if row["n_words"] > len(words):
+            continue
+        ranks = [alone.get(x, first + x % masked_lm.SHARED) for x in words]
+        codes = [masked_lm.MEMBERS] * size + [r % groups * groups + r // groups for r in ranks] + [masked_lm.MEMBERS] * size
+        total = 0
+        for i, word in enumerate(words, size):
+            hidden = np.tanh(sum(w["near"][codes[i + p]] * w["place"][k] for k, p in enumerate(masked_lm.PLACES)))
+            g, m = divmod(codes[i], groups)
+            total += chance(w["group"] @ hidden + w["group_base"], g) + chance(w["member"][g] @ hidden + w["member_base"][g], m)
+            total += 0 if word in alone else np.log(counts[word] / (sharing[word % masked_lm.SHARED] + 1))
+        assert row["n_words"] == len(words) and np.isclose(row["log_prob"], total, rtol=1e-4, atol=1e-3)
+
+
+def test_network_slopes_match_small_changes():
+    rng = np.random.default_rng(5)
+    weights = rng.normal(0, 0.5, sum(int(np.prod(s)) for s in masked_lm.SHAPES.values()))
+    codes, at = masked_lm.lined_up([rng.integers(0, 200, 30), rng.integers(0, 200, 3)])
+    slopes = np.zeros_like(weights)
+    masked_lm.Network(weights).read(codes, at, masked_lm.Network.views(slopes))
+    for i in rng.choice(np.flatnonzero(slopes), 40):
+        ends = []
+        for change in (1e-5, -1e-5):
+            moved = weights.copy()
+            moved[i] += change
+            ends.append(-masked_lm.Network(moved).read(codes, at).sum())
+        assert np.isclose((ends[0] - ends[1]) / 2e-5, slopes[i], rtol=1e-3, atol=1e-4)
+
+
+def test_likelihoods_of_an_empty_table(spark, docs):
+    model = masked_lm.learn(spark, docs.limit(0))
+    assert masked_lm.score(spark, docs.limit(0), model).count() == 0
+    assert masked_lm.score(spark, docs, model).count() == len(TEXTS) + 1
+
+
 def test_equally_frequent_words_are_told_apart_by_context(spark):
     # Made-up sentences: "red" and "sour" are equally frequent, each with its own neighbours.
     texts = ["one two red three four", "five six sour seven eight"] * 2000
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    model = masked_lm.learn(spark, masked_lm.in_blocks(spark, frame))
-    assert model.kinds == 10 and model.totals.sum() == 5 * len(texts)
+    model = masked_lm.learn(spark, frame)
+    assert sorted(r["n"] for r in model.counts.collect()) == [len(texts) // 2] * 10
     asked = spark.createDataFrame([(0, texts[0]), (1, "one two sour three four")], "doc_id bigint, text string")
-    got = {r["doc_id"]: r["log_prob"] for r in masked_lm.score(masked_lm.in_blocks(spark, asked), model).collect()}
+    got = {r["doc_id"]: r["log_prob"] for r in masked_lm.score(spark, asked, model).collect()}
     assert got[0] > got[1] + 1
 
 
