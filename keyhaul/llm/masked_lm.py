@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ SHARED = MEMBERS // 4  # members that rarer words share
 LISTED = 200_000  # words sent to all executors with their counts; changes what is sent, never the result
 STEP, RATE, CALM = 1 << 15, 0.15, 1.0  # words of a gradient step at most, its size, and what it is damped by at first
 HIGHEST = 60.0  # odds beyond e to the power of this are equal
+NEAR, TOGETHER = 1 << 11, 1 << 18  # rows and bytes that one array operation works on
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 PLACES = [k for k in range(-SIDE, SIDE + 1) if k]
 SHAPES = {"near": (MEMBERS + 1, SIZE), "place": (len(PLACES), SIZE), "group": (GROUPS, SIZE), "group_base": (GROUPS,),
           "member": (GROUPS, GROUPS, SIZE), "member_base": (GROUPS, GROUPS)}
@@ -86,15 +89,16 @@ class Network:
 
     def read(self, codes: np.ndarray, at: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> np.ndarray:
         """Log-probabilities of the members at ``at``; adds the gradients of their negative sum to ``slopes``."""
-        w = self.w
+        w, order = self.w, np.argsort(codes[at].astype(np.uint16), kind="stable")
+        at = at[order]  # the members of a group lie together
         beside = [codes[at + p] for p in PLACES]
         near = [w["near"].take(c, axis=0) for c in beside]
         hidden = np.tanh(sum(x * g for x, g in zip(near, w["place"], strict=True)))
         group, member = np.divmod(codes[at], GROUPS)
-        back, ones, ones_too = np.zeros_like(hidden), np.ones(GROUPS, np.float32), np.ones(len(at), np.float32)
-        spots = np.arange(len(at)) * GROUPS
+        back, ones = np.zeros_like(hidden), np.ones(GROUPS, hidden.dtype)
+        spots = np.arange(NEAR) * GROUPS
 
-        def softmax(rows, right: np.ndarray, out: np.ndarray, base: np.ndarray, names: tuple[str, str], of=...) -> np.ndarray:
+        def softmax(rows: slice, right: np.ndarray, out: np.ndarray, base: np.ndarray, names: tuple[str, str], of=...) -> np.ndarray:
             own = hidden[rows]
             odds = own @ out.T
             odds += base
@@ -103,21 +107,24 @@ class Network:
             logs = odds.ravel()[right]
             np.exp(odds, out=odds)
             total = odds @ ones
-            logs -= np.log(total)
+            logs = logs - np.log(total)
             if slopes is not None:
-                odds /= total[:, None]
-                odds.ravel()[right] -= 1
-                slopes[names[0]][of] += odds.T @ own
-                slopes[names[1]][of] += ones_too[:len(right)] @ odds
-                back[rows] += odds @ out
+                odds.ravel()[right] -= total
+                part = 1 / total
+                slopes[names[0]][of] += odds.T @ (own * part[:, None])
+                slopes[names[1]][of] += part @ odds
+                back[rows] += (odds @ out) * part[:, None]
             return logs
 
-        logs = softmax(slice(None), group, w["group"], w["group_base"], ("group", "group_base"))
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        logs = np.empty(len(at), hidden.dtype)
+        for start in range(0, len(at), NEAR):  # few enough at once for a processor's cache
+            rows = slice(start, start + NEAR)
+            logs[rows] = softmax(rows, group[rows], w["group"], w["group_base"], ("group", "group_base"))
+        ends = np.searchsorted(group, np.arange(GROUPS + 1))
         for g in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[g]:ends[g + 1]]
-            logs[rows] += softmax(rows, member[rows], w["member"][g], w["member_base"][g], ("member", "member_base"), g)
+            for start in range(ends[g], ends[g + 1], NEAR):
+                rows = slice(start, min(start + NEAR, ends[g + 1]))
+                logs[rows] += softmax(rows, member[rows], w["member"][g], w["member_base"][g], ("member", "member_base"), g)
         if slopes is not None:
             back *= 1 - hidden ** 2
             for n, x in enumerate(near):
@@ -125,7 +132,21 @@ class Network:
             beside, back = np.concatenate(beside), back.T.astype(np.float64)
             for k in range(SIZE):
                 slopes["near"][:, k] += np.bincount(beside, np.outer(w["place"][:, k], back[k]).ravel(), MEMBERS + 1)
-        return logs
+        out = np.empty_like(logs)
+        out[order] = logs
+        return out
+
+
+def hashed(texts: pa.Array, shingler: Shingler) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The texts, some at a time: which rows they are, how many words each has, and a hash of every word."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+        joined = "\n".join(t or "" for t in texts[a:b].to_pylist())
+        space = np.concatenate(([True], SPACE[np.frombuffer(joined.encode(), np.uint8)]))
+        starts = np.flatnonzero(space[:-1] & ~space[1:])
+        ends = np.searchsorted(starts, np.cumsum(sizes[a:b]))
+        yield slice(a, b), np.diff(ends, prepend=0), shingler.words(joined).view(np.int64)
 
 
 def lined_up(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,9 +166,9 @@ def _count(docs: DataFrame) -> DataFrame:
             words, n = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n, pa.int64())], ["word", "n"])
 
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(shingler.words(text.as_py()).view(np.int64))
+        for batch in filter(len, batches):
+            for _, _, words in hashed(batch.column(0), shingler):
+                held.append(words)
                 size += len(held[-1])
                 if size > 4_000_000:
                     yield counted()
@@ -226,7 +247,8 @@ def learn(spark: SparkSession, docs: DataFrame, text: str = "text", passes: int
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             (words, weights), shingler = shared.value, Shingler()
             network = Network(weights.copy())
-            seen = descend(network, (words.read(shingler.words(t.as_py()).view(np.int64))[0] for b in batches for t in b.column(0)))
+            seen = descend(network, (text for batch in filter(len, batches) for _, sizes, every in hashed(batch.column(0), shingler)
+                                     for text in np.split(words.read(every)[0], np.cumsum(sizes)[:-1])))
             if seen:
                 for start in range(0, len(weights), 1 << 16):
                     part = pa.array([network.weights[start:start + (1 << 16)]], pa.list_(pa.float32()))
@@ -251,20 +273,16 @@ def score(spark: SparkSession, docs: DataFrame, model: Model, key: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (words, weights), shingler = shared.value, Shingler()
         network = Network(weights)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                part = batch.slice(start, 64)
-                found = [shingler.words(t.as_py()).view(np.int64) for t in part.column(1)]
-                sizes = np.array([len(t) for t in found])
+        for batch in filter(len, batches):
+            for rows, sizes, every in hashed(batch.column(1), shingler):
                 ends = np.cumsum(sizes)
-                every = np.concatenate(found)
                 code, logs, other = words.read(every)
                 codes, at = lined_up(np.split(code, ends[:-1]))
                 for a in range(0, len(at), STEP):
                     logs[a:a + STEP] += network.read(codes, at[a:a + STEP])
                 sums = np.diff(np.concatenate(([0], np.cumsum(logs)))[np.concatenate(([0], ends))])
                 others = [every[e - n:e][other[e - n:e]] for e, n in zip(ends, sizes, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(sums),
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(sizes, pa.int64()), pa.array(sums),
                                                   pa.array(others, pa.list_(pa.int64()))], names)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
